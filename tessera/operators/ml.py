@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,3 +84,214 @@ def classification_scores(pred: DataFrame, label: str = "label", prediction: str
     hit = (F.col(label) == F.col(prediction)).cast("double")
     return pred.agg(F.count(F.lit(1)).alias("n"), F.avg(hit).alias("accuracy")).withColumn(
         "error", F.lit(1.0) - F.col("accuracy"))
+
+
+# --- feature tables ---------------------------------------------------------------
+
+def complete_rows(df: DataFrame, features: str = "features") -> DataFrame:
+    """Rows whose feature array has no null entry."""
+    return df.filter(~F.exists(features, lambda x: x.isNull() | F.isnan(x)))
+
+
+def with_vector(df: DataFrame, features: str = "features", out: str = "vec",
+                keep: Sequence[int] | None = None) -> DataFrame:
+    return array_to_vector_col(df, features, out, keep)
+
+
+def predictions_table(scored: DataFrame, keys: Sequence[str], prediction: str = "prediction") -> DataFrame:
+    return scored.select(*keys, F.col(prediction).cast("int").alias("prediction"))
+
+
+# --- nearest neighbour -----------------------------------------------------------------
+
+def nearest_neighbour(train: DataFrame, test: DataFrame, keys: Sequence[str], features: str = "features",
+                      label: str = "label", test_rows: int = 64, train_rows: int = 1024) -> DataFrame:
+    """(test keys..., prediction, nearest keys...) by exact Euclidean distance, k = 1.
+
+    Test and train rows are tagged with a cell of a block grid (see
+    :func:`tessera.operators.spectra.grid_cells`); each cogroup cell computes
+    the distances of its test block to its train block with NumPy and keeps
+    only the best train row per test row. A final aggregate picks the best over
+    cells; ties go to the smallest train key.
+    """
+    from tessera.operators.spectra import grid_cells
+    from tessera.session import ship_package
+
+    ship_package(train.sparkSession)
+    keys = list(keys)
+    tr = train.select(*[F.col(k).alias(f"n_{k}") for k in keys], F.col(label).alias("_y"), F.col(features).alias("_x"))
+    te = test.select(*keys, F.col(features).alias("_q"))
+    lt, rt = grid_cells(te, keys, tr, [f"n_{k}" for k in keys], test_rows, train_rows)
+    types = dict(test.select(*keys).dtypes)
+    schema = ", ".join([f"{k} {types[k]}" for k in keys] + ["_d double", "_y int"]
+                       + [f"n_{k} {types[k]}" for k in keys])
+    out_cols = [*keys, "_d", "_y", *[f"n_{k}" for k in keys]]
+
+    def run(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or t.empty:
+            return pd.DataFrame(columns=out_cols)
+        tmat = np.stack(t["_x"].to_numpy()).astype(np.float64)
+        order = np.lexsort([t[f"n_{k}"].to_numpy() for k in reversed(keys)])
+        tmat, tsorted = tmat[order], t.iloc[order].reset_index(drop=True)
+        rows = []
+        for i, qv in enumerate(q["_q"].to_numpy()):
+            d = np.sqrt(((tmat - np.asarray(qv, dtype=np.float64)) ** 2).sum(axis=1))
+            j = int(np.argmin(d))  # first minimum = smallest train key among ties
+            rows.append([*[q[k].iloc[i] for k in keys], float(d[j]), int(tsorted["_y"].iloc[j]),
+                         *[tsorted[f"n_{k}"].iloc[j] for k in keys]])
+        return pd.DataFrame(rows, columns=out_cols)
+
+    cells = lt.groupBy("_lb", "_rb").cogroup(rt.groupBy("_lb", "_rb")).applyInPandas(run, schema)
+    best = cells.groupBy(*keys).agg(F.min(F.struct("_d", *[f"n_{k}" for k in keys], "_y")).alias("_b"))
+    return best.select(*keys, F.col("_b._y").cast("int").alias("prediction"),
+                       *[F.col(f"_b.n_{k}").alias(f"nearest_{k}") for k in keys])
+
+
+# --- linear discriminant ---------------------------------------------------------------
+
+def class_moments(df: DataFrame, features: str = "features", label: str = "label"):
+    """Per class: row count, feature sums and the Gram matrix Σ x xᵀ, summed from per-partition partials.
+
+    Each task folds its rows into one small (d + d²) partial per class; only
+    those partials are aggregated, so the driver receives matrices of
+    feature-count size.
+    """
+    from tessera.session import ship_package
+
+    ship_package(df.sparkSession)
+
+    def partials(batches):
+        acc: dict[int, list] = {}
+        for b in batches:
+            for y, grp in b.groupby("_y"):
+                x = np.stack(grp["_x"].to_numpy()).astype(np.float64)
+                a = acc.setdefault(int(y), [0, 0.0, 0.0])
+                a[0] += len(x)
+                a[1] = a[1] + x.sum(axis=0)
+                a[2] = a[2] + x.T @ x
+        rows = [(y, n, s.tolist(), g.ravel().tolist()) for y, (n, s, g) in acc.items()]
+        yield pd.DataFrame(rows, columns=["label", "n", "s", "g"])
+
+    parts = df.select(F.col(label).alias("_y"), F.col(features).alias("_x")).mapInPandas(
+        partials, "label int, n long, s array<double>, g array<double>")
+    summed = parts.groupBy("label").agg(
+        F.sum("n").alias("n"),
+        F.aggregate(F.collect_list("s"), F.array_repeat(F.lit(0.0), F.size(F.first("s"))),
+                    lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("s"),
+        F.aggregate(F.collect_list("g"), F.array_repeat(F.lit(0.0), F.size(F.first("g"))),
+                    lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("g"))
+    return summed.orderBy("label").collect()
+
+
+def linear_discriminant_model(train: DataFrame, features: str = "features", label: str = "label"):
+    """Weights and intercepts of the pooled-covariance linear discriminant, priors = class shares."""
+    moments = class_moments(train, features, label)
+    total = sum(r["n"] for r in moments)
+    d = len(moments[0]["s"])
+    scatter = np.zeros((d, d))
+    means = {}
+    for r in moments:
+        n, s, g = r["n"], np.asarray(r["s"]), np.asarray(r["g"]).reshape(d, d)
+        mu = s / n
+        means[r["label"]] = (mu, n)
+        scatter += g - n * np.outer(mu, mu)
+    cov = scatter / max(total - len(moments), 1)
+    inv = np.linalg.pinv(cov)
+    model = {}
+    for c, (mu, n) in means.items():
+        w = inv @ mu
+        model[c] = (w, float(-0.5 * mu @ inv @ mu + np.log(n / total)))
+    return model
+
+
+def score_linear(df: DataFrame, model: dict, features: str = "features") -> DataFrame:
+    """Adds ``prediction``: the class with the highest linear score (smallest class on ties), JVM-side."""
+    scores = []
+    for c in sorted(model):
+        w, b = model[c]
+        wl = F.array(*[F.lit(float(v)) for v in w])
+        dot = F.aggregate(F.zip_with(F.col(features), wl, lambda x, y: x * y), F.lit(0.0), lambda a, v: a + v)
+        scores.append(F.struct((dot + F.lit(b)).alias("s"), F.lit(-c).alias("c")))
+    best = F.greatest(*scores) if len(scores) > 1 else scores[0]
+    return df.withColumn("prediction", (-best["c"]).cast("int"))
+
+
+# --- kernel approximation ---------------------------------------------------------------
+
+LANDMARKS = 1024
+
+
+def kernel_landmarks(train: DataFrame, keys: Sequence[str], m: int = LANDMARKS, seed: int = 0,
+                     features: str = "features") -> np.ndarray:
+    """Up to ``m`` training rows chosen by a seeded hash of their keys (a bounded, deterministic sample)."""
+    picked = train.select(features).orderBy(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])).limit(m).collect()
+    return np.asarray([r[0] for r in picked], dtype=np.float64)
+
+
+def _rbf(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
+    d2 = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * a @ b.T
+    return np.exp(-gamma * np.maximum(d2, 0.0))
+
+
+class KernelMap:
+    """Nyström map for the Gaussian kernel exp(-γ|a - b|²) (Williams and Seeger, 2001).
+
+    φ(x) = K(x, L) · K(L, L)^(-1/2) over landmarks L, so φ(a)·φ(b) reproduces the
+    kernel on the span of the landmarks; with every training row a landmark, a
+    linear model on φ is the kernel machine itself. Applied as an Arrow-batched
+    pandas UDF, one matrix product per batch.
+    """
+
+    def __init__(self, landmarks: np.ndarray, gamma: float):
+        self.landmarks = landmarks
+        self.gamma = gamma
+        vals, vecs = np.linalg.eigh(_rbf(landmarks, landmarks, gamma))
+        keep = vals > 1e-10 * max(vals.max(), 1e-300)
+        self.proj = vecs[:, keep] / np.sqrt(vals[keep])
+
+    def transform(self, df: DataFrame, features: str = "features", out: str = "vec") -> DataFrame:
+        from pyspark.ml.functions import array_to_vector
+        from pyspark.sql.functions import pandas_udf
+
+        from tessera.session import ship_package
+
+        ship_package(df.sparkSession)
+        landmarks, gamma, proj = self.landmarks, self.gamma, self.proj
+
+        @pandas_udf("array<double>")
+        def phi(col: pd.Series) -> pd.Series:
+            x = np.stack(col.to_numpy()).astype(np.float64)
+            return pd.Series(list(_rbf(x, landmarks, gamma) @ proj))
+
+        return df.withColumn(out, array_to_vector(phi(F.col(features))))
+
+
+def fit_rbf_svm(train: DataFrame, keys: Sequence[str], c: float, gamma: float, seed: int = 0,
+                label: str = "label", max_iter: int = 100, parallelism: int = 8,
+                kernel: KernelMap | None = None):
+    """Approximate Gaussian-kernel SVM: one-vs-rest linear SVMs on Nyström features.
+
+    sklearn's C (sum of hinge losses + |w|²/2) maps to MLlib's regParam = 1 / (C·n).
+    Returns (kernel map, fitted one-vs-rest model).
+    """
+    from pyspark.ml.classification import LinearSVC, OneVsRest
+
+    kernel = kernel or KernelMap(kernel_landmarks(train, keys, seed=seed), gamma)
+    z = kernel.transform(train).withColumn("_label", F.col(label).cast("double")).select("vec", "_label")
+    z = z.persist()
+    n = z.count()
+    svc = LinearSVC(featuresCol="vec", labelCol="_label", regParam=1.0 / (c * n), maxIter=max_iter,
+                    fitIntercept=True, standardization=False)
+    model = OneVsRest(classifier=svc, featuresCol="vec", labelCol="_label", parallelism=parallelism).fit(z)
+    z.unpersist()
+    return kernel, model
+
+
+def predict_rbf_svm(fitted, df: DataFrame) -> DataFrame:
+    kernel, model = fitted
+    return model.transform(kernel.transform(df))
+
+
+def accuracy(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
+    row = pred.agg(F.avg((F.col(label).cast("double") == F.col(prediction).cast("double")).cast("double"))).first()
+    return float(row[0]) if row[0] is not None else 0.0

@@ -40,7 +40,7 @@ def teen_people_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql("SELECT person_id, name, age, friends FROM people_view WHERE age BETWEEN 13 AND 19")
 
 
-TEEN_PEOPLE_SQL_SQL = "SELECT person_id, name, age, friends FROM people WHERE age BETWEEN 13 AND 19"
+TEEN_PEOPLE_SQL = "SELECT person_id, name, age, friends FROM people WHERE age BETWEEN 13 AND 19"
 
 
 def young_people(spark: SparkSession, data_dir: str) -> DataFrame:
