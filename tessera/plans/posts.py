@@ -16,8 +16,12 @@ POSTS_ONCE_SQL = "posts_once AS (SELECT DISTINCT post_id, ts, lang, text FROM po
 
 
 def unique_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts with redelivered copies removed (copies of a post_id are identical)."""
-    return read_table(spark, data_dir, "posts").dropDuplicates(["post_id"])
+    """(post_id, ts, text) with redelivered copies removed.
+
+    Copies of a post_id are identical rows, so a hash ``distinct`` over the
+    columns used removes them with map-side combine and no sort.
+    """
+    return read_table(spark, data_dir, "posts").select("post_id", "ts", "text").distinct()
 
 
 def word_count_raw(spark: SparkSession, data_dir: str) -> DataFrame:
