@@ -16,7 +16,7 @@ TARGET = 2
 MAX_DEPTH = 10
 
 # Shared oracle fragments: parsed lines, distinct edges, names and vertices.
-LINES_SQL = """
+HERO_GRAPH_CTE = """
 lines AS (
   SELECT string_split_regex(regexp_replace(line, '^\\s+|\\s+$', '', 'g'), '\\s+') AS f FROM hero_links
   WHERE regexp_replace(line, '^\\s+|\\s+$', '', 'g') <> ''),
@@ -54,7 +54,7 @@ def parse_hero_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(_edges(spark, data_dir), output_dir(spark, "hero_graph") + "/edges")
 
 
-PARSE_HERO_GRAPH_SQL = f"WITH {LINES_SQL} SELECT src, dst FROM edges"
+PARSE_HERO_GRAPH_SQL = f"WITH {HERO_GRAPH_CTE} SELECT src, dst FROM edges"
 
 
 def read_hero_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def hero_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HERO_CONNECTION_COUNTS_SQL = f"""
-WITH {LINES_SQL} SELECT CAST(f[1] AS BIGINT) AS id, CAST(SUM(len(f) - 1) AS BIGINT) AS n FROM lines GROUP BY 1
+WITH {HERO_GRAPH_CTE} SELECT CAST(f[1] AS BIGINT) AS id, CAST(SUM(len(f) - 1) AS BIGINT) AS n FROM lines GROUP BY 1
 """
 
 
@@ -88,7 +88,7 @@ def most_popular_hero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOST_POPULAR_HERO_SQL = f"""
-WITH {LINES_SQL},
+WITH {HERO_GRAPH_CTE},
 c AS (SELECT CAST(f[1] AS BIGINT) AS id, CAST(SUM(len(f) - 1) AS BIGINT) AS n FROM lines GROUP BY 1)
 SELECT c.id, names.name, c.n FROM c LEFT JOIN names ON names.id = c.id ORDER BY c.n DESC, c.id DESC LIMIT 1
 """
@@ -103,7 +103,7 @@ def least_popular_heroes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LEAST_POPULAR_HEROES_SQL = f"""
-WITH {LINES_SQL},
+WITH {HERO_GRAPH_CTE},
 c AS (SELECT CAST(f[1] AS BIGINT) AS id, CAST(SUM(len(f) - 1) AS BIGINT) AS n FROM lines GROUP BY 1),
 j AS (SELECT c.id, names.name, c.n FROM c JOIN names ON names.id = c.id)
 SELECT * FROM j WHERE n = (SELECT MIN(n) FROM j)
@@ -119,7 +119,7 @@ def hero_top_degrees(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 
 HERO_TOP_DEGREES_SQL = f"""
-WITH {LINES_SQL},
+WITH {HERO_GRAPH_CTE},
 d AS (SELECT id, COUNT(*) AS degree FROM (SELECT src AS id FROM edges UNION ALL SELECT dst FROM edges) GROUP BY id
       ORDER BY degree DESC, id LIMIT 10)
 SELECT d.id, COALESCE(names.name, 'Nobody') AS name, d.degree FROM d LEFT JOIN names ON names.id = d.id
@@ -133,7 +133,7 @@ def build_hero_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(_vertices(spark, data_dir), out + "/vertices")
 
 
-BUILD_HERO_GRAPH_SQL = f"WITH {LINES_SQL} SELECT id, name FROM vertices"
+BUILD_HERO_GRAPH_SQL = f"WITH {HERO_GRAPH_CTE} SELECT id, name FROM vertices"
 
 
 def degrees_of_separation(spark: SparkSession, data_dir: str, source: int = SOURCE, target: int = TARGET,
@@ -143,7 +143,7 @@ def degrees_of_separation(spark: SparkSession, data_dir: str, source: int = SOUR
 
 
 DEGREES_OF_SEPARATION_SQL = f"""
-WITH RECURSIVE {LINES_SQL},
+WITH RECURSIVE {HERO_GRAPH_CTE},
 reach(id, d) AS (
   SELECT CAST({SOURCE} AS BIGINT), 0
   UNION
@@ -166,7 +166,7 @@ def hero_hop_distances(spark: SparkSession, data_dir: str, source: int = SOURCE,
 
 
 HERO_HOP_DISTANCES_SQL = f"""
-WITH RECURSIVE {LINES_SQL},
+WITH RECURSIVE {HERO_GRAPH_CTE},
 reach(id, d) AS (
   SELECT CAST({SOURCE} AS BIGINT), 0
   UNION
@@ -183,7 +183,7 @@ def hero_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HERO_CONNECTED_COMPONENTS_SQL = f"""
-WITH RECURSIVE {LINES_SQL},
+WITH RECURSIVE {HERO_GRAPH_CTE},
 allv AS (SELECT id FROM ids UNION SELECT id FROM names),
 und AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),
 reach(a, b) AS (SELECT id, id FROM allv UNION SELECT r.a, u.b FROM reach r JOIN und u ON u.a = r.b)
@@ -197,7 +197,7 @@ def hero_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HERO_STRONG_COMPONENTS_SQL = f"""
-WITH RECURSIVE {LINES_SQL},
+WITH RECURSIVE {HERO_GRAPH_CTE},
 reach(a, b) AS (SELECT id, id FROM ids UNION SELECT r.a, e.dst FROM reach r JOIN edges e ON e.src = r.b)
 SELECT r.a AS id, MIN(r.b) AS component FROM reach r JOIN reach q ON q.a = r.b AND q.b = r.a GROUP BY r.a
 """

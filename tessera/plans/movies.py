@@ -17,14 +17,14 @@ SIMILAR_MIN_PAIRS = 50
 SIMILAR_K = 10
 LOOKUP_IDS = [1, 2, 3]
 
-CLEAN_RATINGS_SQL = """
+CLEAN_RATINGS_CTE = """
 clean AS (
   SELECT user_id, item_id, rating, ts FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC, rating DESC) AS rn
     FROM ratings WHERE rating BETWEEN 1 AND 5) WHERE rn = 1)
 """
 
-SIMILARITY_SQL = """
+PAIR_SIMILARITY_CTE = """
 pairs AS (
   SELECT a.item_id AS item1, b.item_id AS item2, a.rating AS r1, b.rating AS r2
   FROM clean a JOIN clean b ON a.user_id = b.user_id AND a.item_id < b.item_id),
@@ -63,7 +63,7 @@ def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(recommend.clean_ratings(raw), f"{out}/clean")
 
 
-INGEST_RATINGS_SQL = f"WITH {CLEAN_RATINGS_SQL} SELECT user_id, item_id, rating, ts FROM clean"
+INGEST_RATINGS_SQL = f"WITH {CLEAN_RATINGS_CTE} SELECT user_id, item_id, rating, ts FROM clean"
 
 
 def ingest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def co_rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CO_RATED_PAIRS_SQL = f"""
-WITH {CLEAN_RATINGS_SQL}
+WITH {CLEAN_RATINGS_CTE}
 SELECT a.user_id, a.item_id AS item1, b.item_id AS item2, a.rating AS r1, b.rating AS r2
 FROM clean a JOIN clean b ON a.user_id = b.user_id AND a.item_id < b.item_id
 """
@@ -145,7 +145,7 @@ def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.item_similarity(_clean(spark, data_dir))
 
 
-ITEM_SIMILARITY_SQL = f"WITH {CLEAN_RATINGS_SQL}, {SIMILARITY_SQL} SELECT item1, item2, score, n_pairs FROM sim"
+ITEM_SIMILARITY_SQL = f"WITH {CLEAN_RATINGS_CTE}, {PAIR_SIMILARITY_CTE} SELECT item1, item2, score, n_pairs FROM sim"
 
 
 def similar_movies(spark: SparkSession, data_dir: str, item: int = SIMILAR_ITEM,
@@ -163,7 +163,7 @@ def similar_movies(spark: SparkSession, data_dir: str, item: int = SIMILAR_ITEM,
 
 
 SIMILAR_MOVIES_SQL = f"""
-WITH {CLEAN_RATINGS_SQL}, {SIMILARITY_SQL},
+WITH {CLEAN_RATINGS_CTE}, {PAIR_SIMILARITY_CTE},
 cand AS (
   SELECT CASE WHEN item1 = {SIMILAR_ITEM} THEN item2 ELSE item1 END AS item_id, score, n_pairs
   FROM sim WHERE (item1 = {SIMILAR_ITEM} OR item2 = {SIMILAR_ITEM})
@@ -187,7 +187,7 @@ def export_similarities_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPORT_SIMILARITIES_TEXT_SQL = f"""
-WITH {CLEAN_RATINGS_SQL}, {SIMILARITY_SQL}
+WITH {CLEAN_RATINGS_CTE}, {PAIR_SIMILARITY_CTE}
 SELECT concat_ws(chr(9), item1::VARCHAR, item2::VARCHAR,
                  coalesce(printf('%.6f', round(score, 6)), 'null'), n_pairs::VARCHAR) AS line
 FROM sim
@@ -237,7 +237,7 @@ def holdout_per_user(spark: SparkSession, data_dir: str, start: int = 1, stop: i
 
 
 HOLDOUT_PER_USER_SQL = f"""
-WITH {CLEAN_RATINGS_SQL}
+WITH {CLEAN_RATINGS_CTE}
 SELECT user_id, item_id, rating, ts,
        CASE WHEN row_number() OVER (PARTITION BY user_id ORDER BY ts, item_id) <= 10
             THEN 'test' ELSE 'train' END AS split
@@ -253,7 +253,7 @@ def contiguous_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 
 CONTIGUOUS_FOLDS_SQL = f"""
-WITH {CLEAN_RATINGS_SQL}
+WITH {CLEAN_RATINGS_CTE}
 SELECT user_id, item_id,
        CAST(ntile(5) OVER (ORDER BY ts, user_id, item_id) - 1 AS INTEGER) AS fold
 FROM clean
@@ -266,7 +266,7 @@ def rank_decayed_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RANK_DECAYED_SUM_SQL = f"""
-WITH {CLEAN_RATINGS_SQL}
+WITH {CLEAN_RATINGS_CTE}
 SELECT user_id, CAST(SUM(GREATEST(rating - rk, 0)) AS BIGINT) AS total FROM (
   SELECT user_id, rating,
          row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, item_id) - 1 AS rk
@@ -281,7 +281,7 @@ def concordant_gap_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONCORDANT_GAP_SUM_SQL = f"""
-WITH {CLEAN_RATINGS_SQL},
+WITH {CLEAN_RATINGS_CTE},
 c AS (SELECT user_id, item_id, rating AS v, CAST(floor(epoch_us(ts) / 1000000) AS BIGINT) AS x FROM clean)
 SELECT u.user_id, CAST(COALESCE(SUM(b.x - a.x), 0) AS BIGINT) AS total
 FROM (SELECT DISTINCT user_id FROM c) u

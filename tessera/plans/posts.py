@@ -12,7 +12,7 @@ from tessera.functions.time import utc_date, utc_text
 from tessera.operators.udf import apply_table_function as run_table_function
 from tessera.sources.tables import read_table
 
-POSTS_ONCE_SQL = "posts_once AS (SELECT DISTINCT post_id, ts, lang, text FROM posts)"
+POSTS_ONCE_CTE = "posts_once AS (SELECT DISTINCT post_id, ts, lang, text FROM posts)"
 
 
 def unique_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def word_count_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WORD_COUNT_RAW_SQL = f"""
-WITH {POSTS_ONCE_SQL}
+WITH {POSTS_ONCE_CTE}
 SELECT word, COUNT(*) AS n FROM (SELECT unnest(string_split(text, ' ')) AS word FROM posts_once)
 WHERE word <> '' GROUP BY word
 """
@@ -47,7 +47,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WORD_COUNT_SQL = f"""
-WITH {POSTS_ONCE_SQL}
+WITH {POSTS_ONCE_CTE}
 SELECT lower(word) AS word, COUNT(*) AS n
 FROM (SELECT unnest(regexp_split_to_array(text, '[^A-Za-z0-9_]+')) AS word FROM posts_once)
 WHERE word <> '' GROUP BY lower(word) ORDER BY n DESC, word
@@ -61,7 +61,7 @@ def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOKENIZE_POSTS_SQL = f"""
-WITH {POSTS_ONCE_SQL},
+WITH {POSTS_ONCE_CTE},
 t AS (SELECT post_id, list_transform(list_filter(regexp_split_to_array(text, '[^A-Za-z0-9_]+'), lambda x: x <> ''),
                                       lambda x: lower(x)) AS w FROM posts_once)
 SELECT post_id, CAST(unnest(range(len(w))) AS INTEGER) AS pos, unnest(w) AS word FROM t
@@ -76,7 +76,7 @@ def short_tokens(spark: SparkSession, data_dir: str, lo: int = 3, hi: int = 4) -
 
 
 SHORT_TOKENS_SQL = f"""
-WITH {POSTS_ONCE_SQL},
+WITH {POSTS_ONCE_CTE},
 t AS (SELECT post_id, list_filter(regexp_split_to_array(text, '[ \\t\\n\\x0B\\f\\r]+'), lambda x: x <> '') AS w FROM posts_once),
 e AS (SELECT post_id, CAST(unnest(range(len(w))) AS INTEGER) AS pos, unnest(w) AS word FROM t)
 SELECT post_id, pos, word FROM e WHERE length(word) BETWEEN 3 AND 4
@@ -100,7 +100,7 @@ def match_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MATCH_DICTIONARY_SQL = f"""
-WITH {POSTS_ONCE_SQL},
+WITH {POSTS_ONCE_CTE},
 d AS (SELECT DISTINCT lower(w) AS w FROM (SELECT unnest(regexp_split_to_array(title, '[^A-Za-z0-9_]+')) AS w FROM movies) WHERE w <> ''),
 p AS (SELECT DISTINCT lower(w) AS word FROM (SELECT unnest(regexp_split_to_array(text, '[^A-Za-z0-9_]+')) AS w FROM posts_once) WHERE w <> '')
 SELECT word, EXISTS (SELECT 1 FROM d WHERE d.w = p.word) AS is_word,

@@ -22,14 +22,14 @@ SERIES = ["rec_day", "label", "channel"]
 RECORDING = ["rec_day", "label"]
 OVERLAPS = list(range(10))
 
-UNPIVOT_SQL = """
+LONG_SIGNAL_CTE = """
 sig AS (
   SELECT rec_day, CAST((c - 1) % 8 AS INTEGER) AS label, CAST((c - 1) // 8 AS INTEGER) AS channel, t,
          CASE WHEN isnan(x) OR isinf(x) THEN NULL ELSE x END AS value
   FROM (SELECT rec_day, t, unnest(v) AS x, unnest(range(1, len(v) + 1)) AS c FROM physio_a))
 """
 
-SEGMENTS_SQL = """
+SEGMENT_ROWS_CTE = """
 n AS (SELECT rec_day, label, channel, MAX(t) + 1 AS n FROM sig GROUP BY ALL),
 seg AS (
   SELECT s.rec_day, s.label, s.channel, CAST(g AS INTEGER) AS seg, CAST(s.t - g * 100 AS INTEGER) AS pos, s.value
@@ -58,7 +58,7 @@ def unpivot_set_a(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(long, output_dir(spark, "set_a_signals"), ["channel"])
 
 
-UNPIVOT_SET_A_SQL = f"WITH {UNPIVOT_SQL} SELECT rec_day, label, channel, t, value FROM sig"
+UNPIVOT_SET_A_SQL = f"WITH {LONG_SIGNAL_CTE} SELECT rec_day, label, channel, t, value FROM sig"
 
 
 def find_non_finite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def segment_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments(spark, data_dir).select("rec_day", "label", "channel", "seg", "pos", "value")
 
 
-SEGMENT_SERIES_SQL = f"WITH {UNPIVOT_SQL}, {SEGMENTS_SQL} SELECT rec_day, label, channel, seg, pos, value FROM seg"
+SEGMENT_SERIES_SQL = f"WITH {LONG_SIGNAL_CTE}, {SEGMENT_ROWS_CTE} SELECT rec_day, label, channel, seg, pos, value FROM seg"
 
 
 def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SERIES_STATS_SQL = f"""
-WITH {UNPIVOT_SQL}, {SEGMENTS_SQL}
+WITH {LONG_SIGNAL_CTE}, {SEGMENT_ROWS_CTE}
 SELECT rec_day, label, channel, seg, AVG(value) AS mean, MEDIAN(value) AS median, MAX(value) AS max,
        MIN(value) AS min, STDDEV_POP(value) AS std, VAR_POP(value) AS var, MAX(value) - MIN(value) AS range,
        CASE WHEN VAR_POP(value) > 0 THEN
@@ -106,7 +106,7 @@ def mean_abs_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEAN_ABS_DIFF_SQL = f"""
-WITH {UNPIVOT_SQL}
+WITH {LONG_SIGNAL_CTE}
 SELECT a.rec_day, a.label, a.channel,
        AVG(abs(a.value - b.value)) FILTER (WHERE b.t = a.t - 1) AS mad1,
        AVG(abs(a.value - b.value)) FILTER (WHERE b.t = a.t - 2) AS mad2
@@ -123,7 +123,7 @@ def zscore_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ZSCORE_SERIES_SQL = f"""
-WITH {UNPIVOT_SQL}
+WITH {LONG_SIGNAL_CTE}
 SELECT rec_day, label, channel, t,
        (value - AVG(value) OVER w) / (STDDEV_POP(value) OVER w + pow(2, -52)) AS z
 FROM sig WINDOW w AS (PARTITION BY rec_day, label, channel)

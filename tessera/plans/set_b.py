@@ -28,7 +28,7 @@ BAND_BINS = 10
 RANGE_LO = 1000
 RANGE_HI = 1010
 
-TAILS_SQL = """
+TAIL_ROWS_CTE = """
 tails AS (
   SELECT b.rec_day, b.channel, CAST(m.k - 1 AS INTEGER) AS label, CAST(b.t - (m.t - 2001) AS INTEGER) AS idx,
          CAST((m.k - 1) * 2001 + b.t - (m.t - 2001) AS INTEGER) AS pos, b.t,
@@ -36,7 +36,7 @@ tails AS (
   FROM physio_b b JOIN day_marks m ON m.rec_day = b.rec_day AND m.k >= 1 AND b.t >= m.t - 2001 AND b.t < m.t)
 """
 
-PIECES_SQL = """
+PIECE_ROWS_CTE = """
 iv AS (SELECT rec_day, k, t AS lo, lead(t) OVER (PARTITION BY rec_day ORDER BY k) AS hi FROM day_marks),
 pieces AS (
   SELECT b.rec_day, b.channel, CAST(iv.k AS INTEGER) AS label, CAST(b.t - iv.lo AS INTEGER) AS "offset", b.t,
@@ -66,7 +66,7 @@ def setb_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(pieces, output_dir(spark, "setb_pieces"), ["channel"])
 
 
-SETB_PIECES_SQL = f'WITH {PIECES_SQL} SELECT rec_day, channel, label, "offset", t, value FROM pieces'
+SETB_PIECES_SQL = f'WITH {PIECE_ROWS_CTE} SELECT rec_day, channel, label, "offset", t, value FROM pieces'
 
 
 def tail_before_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def tail_before_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return tails(spark, data_dir)
 
 
-TAIL_BEFORE_BOUNDARIES_SQL = f"WITH {TAILS_SQL} SELECT rec_day, channel, label, idx, pos, t, value FROM tails"
+TAIL_BEFORE_BOUNDARIES_SQL = f"WITH {TAIL_ROWS_CTE} SELECT rec_day, channel, label, idx, pos, t, value FROM tails"
 
 
 def piece_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def piece_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PIECE_SUMS_SQL = f"""
-WITH {PIECES_SQL}
+WITH {PIECE_ROWS_CTE}
 SELECT rec_day, channel, label AS k, COALESCE(SUM(value), 0.0) AS total, COUNT(*) AS n FROM pieces GROUP BY ALL
 """
 
@@ -138,7 +138,7 @@ def pad_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAD_PIECES_SQL = f"""
-WITH {TAILS_SQL},
+WITH {TAIL_ROWS_CTE},
 frame AS (SELECT DISTINCT rec_day, channel, label FROM tails),
 grid AS (SELECT rec_day, channel, label, CAST(unnest(range(2001)) AS INTEGER) AS idx FROM frame)
 SELECT g.rec_day, g.channel, g.label, g.idx, CASE WHEN t.t IS NULL THEN 0.0 ELSE t.value END AS value
@@ -154,7 +154,7 @@ def level_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LEVEL_FEATURES_SQL = f"""
-WITH {TAILS_SQL}, p AS (SELECT * FROM tails WHERE channel IN ('HR', 'GSR'))
+WITH {TAIL_ROWS_CTE}, p AS (SELECT * FROM tails WHERE channel IN ('HR', 'GSR'))
 SELECT a.rec_day, a.label, a.channel, AVG(a.value) AS mean, AVG(abs(a.value - b.value)) AS mad1
 FROM p a LEFT JOIN p b ON a.rec_day = b.rec_day AND a.label = b.label AND a.channel = b.channel AND b.idx = a.idx - 1
 GROUP BY ALL
@@ -175,7 +175,7 @@ def minmax_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MINMAX_BY_DAY_SQL = f"""
-WITH {TAILS_SQL}
+WITH {TAIL_ROWS_CTE}
 SELECT rec_day, label, idx,
        (value - MIN(value) OVER (PARTITION BY rec_day)) /
        (MAX(value) OVER (PARTITION BY rec_day) - MIN(value) OVER (PARTITION BY rec_day) + pow(2, -52)) AS scaled
@@ -196,7 +196,7 @@ def remove_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REMOVE_BASELINE_SQL = f"""
-WITH {TAILS_SQL}
+WITH {TAIL_ROWS_CTE}
 SELECT rec_day, label, idx, value - AVG(value) OVER (PARTITION BY rec_day, idx) AS residual
 FROM tails WHERE channel = 'RESP'
 """
@@ -209,7 +209,7 @@ def residual_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESIDUAL_FEATURES_SQL = f"""
-WITH {TAILS_SQL},
+WITH {TAIL_ROWS_CTE},
 r AS (SELECT rec_day, label, value - AVG(value) OVER (PARTITION BY rec_day, idx) AS residual FROM tails WHERE channel = 'RESP')
 SELECT rec_day, label, AVG(residual) AS mean, VAR_SAMP(residual) AS var FROM r GROUP BY ALL
 """
