@@ -218,7 +218,7 @@ def score_linear(df: DataFrame, model: dict, features: str = "features") -> Data
 
 # --- kernel approximation ---------------------------------------------------------------
 
-LANDMARKS = 1024
+LANDMARKS = 512
 
 
 def kernel_landmarks(train: DataFrame, keys: Sequence[str], m: int = LANDMARKS, seed: int = 0,
@@ -266,32 +266,156 @@ class KernelMap:
         return df.withColumn(out, array_to_vector(phi(F.col(features))))
 
 
-def fit_rbf_svm(train: DataFrame, keys: Sequence[str], c: float, gamma: float, seed: int = 0,
-                label: str = "label", max_iter: int = 100, parallelism: int = 8,
-                kernel: KernelMap | None = None):
-    """Approximate Gaussian-kernel SVM: one-vs-rest linear SVMs on Nyström features.
+def sum_partials(parts: DataFrame, keys: Sequence[str], col: str = "v", fan_in: int = 64) -> dict:
+    """Element-wise sums of array partials per key, as NumPy arrays on the driver.
 
-    sklearn's C (sum of hinge losses + |w|²/2) maps to MLlib's regParam = 1 / (C·n).
-    Returns (kernel map, fitted one-vs-rest model).
+    Partials come one per task; beyond ``fan_in`` of them they are first summed
+    in Spark by groups, so the driver receives at most ``fan_in`` arrays of
+    model size per key whatever the number of partitions.
+    """
+    def add(a, b):
+        return F.zip_with(a, b, lambda x, y: x + y)
+
+    staged = parts.withColumn("_g", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(fan_in)))
+    grouped = staged.groupBy(*keys, "_g").agg(F.collect_list(col).alias("_l"))
+    grouped = grouped.select(*keys, F.aggregate(F.slice("_l", 2, F.size("_l")), F.col("_l")[0], add).alias(col))
+    out: dict = {}
+    for row in grouped.collect():
+        k = tuple(row[c] for c in keys)
+        arr = np.asarray(row[col], dtype=np.float64)
+        out[k] = out[k] + arr if k in out else arr
+    return out
+
+
+def kernel_moments(df: DataFrame, kernel: KernelMap, group: str | None = None, features: str = "features",
+                   label: str = "label", classes: int = 8) -> dict:
+    """Per group: Gram matrix ΦᵀΦ and ΦᵀY of the kernel features (with a bias column), Y one-vs-rest ±1.
+
+    One distributed pass; each task folds its rows into one (m+1)² + (m+1)·classes
+    partial per group.
     """
-    from pyspark.ml.classification import LinearSVC, OneVsRest
+    from tessera.session import ship_package
+
+    ship_package(df.sparkSession)
+    landmarks, gamma, proj = kernel.landmarks, kernel.gamma, kernel.proj
+    gcol = F.col(group).cast("long") if group else F.lit(0).cast("long")
+
+    def partials(batches):
+        acc: dict[int, np.ndarray] = {}
+        for b in batches:
+            for g, grp in b.groupby("_g"):
+                x = np.stack(grp["_x"].to_numpy()).astype(np.float64)
+                phi = np.hstack([_rbf(x, landmarks, gamma) @ proj, np.ones((len(x), 1))])
+                y = -np.ones((len(x), classes))
+                y[np.arange(len(x)), grp["_y"].to_numpy().astype(int)] = 1.0
+                part = np.concatenate([(phi.T @ phi).ravel(), (phi.T @ y).ravel()])
+                acc[int(g)] = acc[int(g)] + part if int(g) in acc else part
+        yield pd.DataFrame({"g": list(acc), "v": [a.tolist() for a in acc.values()]})
+
+    parts = df.select(gcol.alias("_g"), F.col(label).alias("_y"), F.col(features).alias("_x")).mapInPandas(
+        partials, "g long, v array<double>")
+    sums = sum_partials(parts, ["g"])
+    dim = proj.shape[1] + 1
+    return {k[0]: (v[:dim * dim].reshape(dim, dim), v[dim * dim:].reshape(dim, classes)) for k, v in sums.items()}
+
+
+def ls_svm_solve(gram: np.ndarray, rhs: np.ndarray, c: float) -> np.ndarray:
+    """Weights of the least-squares SVM: (ΦᵀΦ + I/C) w = ΦᵀY, the bias unpenalised."""
+    reg = np.eye(gram.shape[0]) / c
+    reg[-1, -1] = 1e-10
+    return np.linalg.solve(gram + reg, rhs)
+
+
+def kernel_predict(df: DataFrame, kernel: KernelMap, weights: dict, features: str = "features",
+                   group: str | None = None) -> DataFrame:
+    """Adds ``prediction`` (argmax of the one-vs-rest scores) for each row; ``weights`` maps
+    a model key to its (m+1) x classes weight matrix and ``group`` selects the key per row."""
+    from pyspark.sql.functions import pandas_udf
+
+    from tessera.session import ship_package
+
+    ship_package(df.sparkSession)
+    landmarks, gamma, proj = kernel.landmarks, kernel.gamma, kernel.proj
+
+    @pandas_udf("int")
+    def predict(col: pd.Series, key: pd.Series) -> pd.Series:
+        x = np.stack(col.to_numpy()).astype(np.float64)
+        phi = np.hstack([_rbf(x, landmarks, gamma) @ proj, np.ones((len(x), 1))])
+        out = np.empty(len(x), dtype=np.int32)
+        for k in np.unique(key.to_numpy()):
+            rows = key.to_numpy() == k
+            out[rows] = np.argmax(phi[rows] @ weights[int(k)], axis=1)
+        return pd.Series(out)
 
+    key = F.col(group).cast("long") if group else F.lit(0).cast("long")
+    return df.withColumn("prediction", predict(F.col(features), key))
+
+
+def fit_rbf_svm(train: DataFrame, keys: Sequence[str], c: float, gamma: float, seed: int = 0,
+                label: str = "label", kernel: KernelMap | None = None):
+    """Approximate Gaussian-kernel SVM: a least-squares SVM on Nyström features, one vs rest.
+
+    One distributed pass builds ΦᵀΦ and ΦᵀY; the solve is (m+1)-dimensional on the
+    driver. Returns (kernel map, weight matrix).
+    """
     kernel = kernel or KernelMap(kernel_landmarks(train, keys, seed=seed), gamma)
-    z = kernel.transform(train).withColumn("_label", F.col(label).cast("double")).select("vec", "_label")
-    z = z.persist()
-    n = z.count()
-    svc = LinearSVC(featuresCol="vec", labelCol="_label", regParam=1.0 / (c * n), maxIter=max_iter,
-                    fitIntercept=True, standardization=False)
-    model = OneVsRest(classifier=svc, featuresCol="vec", labelCol="_label", parallelism=parallelism).fit(z)
-    z.unpersist()
-    return kernel, model
+    gram, rhs = kernel_moments(train, kernel, label=label)[0]
+    return kernel, ls_svm_solve(gram, rhs, c)
 
 
 def predict_rbf_svm(fitted, df: DataFrame) -> DataFrame:
-    kernel, model = fitted
-    return model.transform(kernel.transform(df))
+    kernel, weights = fitted
+    return kernel_predict(df, kernel, {0: weights})
 
 
 def accuracy(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
     row = pred.agg(F.avg((F.col(label).cast("double") == F.col(prediction).cast("double")).cast("double"))).first()
     return float(row[0]) if row[0] is not None else 0.0
+
+
+def stratified_folds(df: DataFrame, keys: Sequence[str], label: str, k: int, seed: int, name: str = "fold") -> DataFrame:
+    """Adds ``name`` in 0..k-1: within each class, rows in seeded-hash order are dealt to folds in turn.
+
+    Exact stratification without a per-class task: rows are numbered globally in
+    (class, hash) order and each class's first position (one row per class) is
+    subtracted.
+    """
+    from tessera.operators.ordered import global_row_number
+
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in keys]))
+    numbered = global_row_number(hashed, [F.col(label), F.col("_h"), *[F.col(c) for c in keys]], "_pos")
+    first = numbered.groupBy(label).agg(F.min("_pos").alias("_first"))
+    joined = numbered.join(F.broadcast(first), label)
+    return joined.withColumn(name, F.pmod(F.col("_pos") - F.col("_first"), F.lit(k)).cast("int")).drop(
+        "_h", "_pos", "_first")
+
+
+def kernel_hits(df: DataFrame, kernel: KernelMap, weights: dict, group: str | None = None,
+                features: str = "features", label: str = "label") -> dict:
+    """Per (group, model index): (correct predictions, rows), scoring each row with every weight
+    matrix listed for its group in ``weights`` (group -> list of matrices). One pass."""
+    from tessera.session import ship_package
+
+    ship_package(df.sparkSession)
+    landmarks, gamma, proj = kernel.landmarks, kernel.gamma, kernel.proj
+    gcol = F.col(group).cast("long") if group else F.lit(0).cast("long")
+
+    def partials(batches):
+        acc: dict[int, np.ndarray] = {}
+        for b in batches:
+            for g, grp in b.groupby("_g"):
+                x = np.stack(grp["_x"].to_numpy()).astype(np.float64)
+                y = grp["_y"].to_numpy().astype(int)
+                phi = np.hstack([_rbf(x, landmarks, gamma) @ proj, np.ones((len(x), 1))])
+                hits = np.array([(np.argmax(phi @ w, axis=1) == y).sum() for w in weights[int(g)]] + [len(x)],
+                                dtype=np.float64)
+                acc[int(g)] = acc[int(g)] + hits if int(g) in acc else hits
+        yield pd.DataFrame({"g": list(acc), "v": [a.tolist() for a in acc.values()]})
+
+    parts = df.select(gcol.alias("_g"), F.col(label).alias("_y"), F.col(features).alias("_x")).mapInPandas(
+        partials, "g long, v array<double>")
+    out = {}
+    for (g,), v in sum_partials(parts, ["g"]).items():
+        for i, h in enumerate(v[:-1]):
+            out[(g, i)] = (h, v[-1])
+    return out

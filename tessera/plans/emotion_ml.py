@@ -6,13 +6,14 @@ driver only holds parameters and feature-sized matrices.
 
 Where MLlib differs from the classic single-machine learners, the difference is
 stated: trees are limited to depth 30 and bin their split points; the
-Gaussian-kernel SVM is approximated by one-vs-rest linear SVMs on Nyström kernel
+Gaussian-kernel SVM is approximated by a one-vs-rest least-squares SVM on Nyström kernel
 features; the dense network uses sigmoid hidden layers, a softmax output and
 L-BFGS (no dropout) instead of ReLU, dropout and Adam.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,7 +104,11 @@ def linear_discriminant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rbf_svm(spark: SparkSession, data_dir: str, c: float = RBF_C, gamma: float = RBF_GAMMA) -> DataFrame:
-    """Gaussian-kernel SVM (C = 500, γ = 0.1), approximated: one-vs-rest linear SVMs on Nyström features."""
+    """Gaussian-kernel SVM (C = 500, γ = 0.1), approximated: a one-vs-rest least-squares SVM on Nyström features.
+
+    With at most 512 training rows every row is a landmark and the kernel is
+    exact; only the hinge loss is replaced by the squared loss.
+    """
     train, test = split_rows(spark, data_dir)
     fitted = ml.fit_rbf_svm(train, KEYS, c, gamma, seed=SEED)
     return ml.predictions_table(ml.predict_rbf_svm(fitted, test), KEYS)
@@ -215,3 +220,101 @@ def feature_count_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = split_rows(spark, data_dir)
     _, _, curve = elimination_order(train, 1, test)
     return spark.createDataFrame(sorted(curve.items()), "k int, accuracy double")
+
+
+# --- searches -----------------------------------------------------------------------
+
+CV_GAMMAS = [0.01, 0.1, 0.3, 0.5, 0.7]
+CV_CS = [10.0, 100.0, 1000.0]
+CV_FOLDS = 10
+HOLDOUT_CS = [float(c) for c in range(100, 1001, 100)] + [0.1, 1.0, 10.0, 10000.0]
+HOLDOUT_GAMMAS = [round(0.1 * i, 1) for i in range(1, 26)]
+VALID_SHARE = 0.2
+FOREST_TREE_GRID = [64, 100, 200, 300, 400, 500, 600]
+FOREST_DEPTH_GRID = [30, 40, 50, 100]
+FOREST_FOLDS = 5
+
+
+def _ranked(rows: list[tuple], score_index: int) -> list[tuple]:
+    """Append a rank: 1 = best score, ties share the lower rank."""
+    scores = sorted({r[score_index] for r in rows}, reverse=True)
+    better = {s: sum(1 for r in rows if r[score_index] > s) for s in scores}
+    return [(*r, better[r[score_index]] + 1) for r in rows]
+
+
+def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-fold stratified cross-validation of the kernel SVM over γ x C; written as the search record.
+
+    Per γ, one pass builds the Gram matrix of every fold; each fold's model is
+    the total minus its own fold, solved for every C on the driver; a second
+    pass scores every row with its fold's models.
+    """
+    train, _ = split_rows(spark, data_dir)
+    folded = cut_lineage(ml.stratified_folds(train, KEYS, "label", CV_FOLDS, SEED))
+    rows = []
+    for gamma in CV_GAMMAS:
+        kernel = ml.KernelMap(ml.kernel_landmarks(folded, KEYS, seed=SEED), gamma)
+        moments = ml.kernel_moments(folded, kernel, group="fold")
+        total_g = sum(g for g, _ in moments.values())
+        total_r = sum(r for _, r in moments.values())
+        weights = {f: [ml.ls_svm_solve(total_g - g, total_r - r, c) for c in CV_CS] for f, (g, r) in moments.items()}
+        hits = ml.kernel_hits(folded, kernel, weights, group="fold")
+        for i, c in enumerate(CV_CS):
+            accs = [h / n for (f, j), (h, n) in hits.items() if j == i and n > 0]
+            rows.append((c, gamma, float(np.mean(accs)) if accs else 0.0))
+    record = spark.createDataFrame(_ranked(rows, 2), "c double, gamma double, accuracy double, rank int")
+    return write_table(record, output_dir(spark, "grid_search_cv") + "/trials")
+
+
+def _validation_split(train: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """About a fifth of the training recordings, by a seeded hash of (rec_day, label), for validation."""
+    flagged = train.withColumn("_valid", ml.hash_fraction(["rec_day", "label"], SEED + 17) < VALID_SHARE)
+    return flagged.filter(~F.col("_valid")).drop("_valid"), flagged.filter(F.col("_valid")).drop("_valid")
+
+
+def holdout_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel SVM grid scored on one validation holdout; the first best trial wins and is refit on all training rows."""
+    train, test = split_rows(spark, data_dir)
+    fit_part, valid = _validation_split(train)
+    fit_part, valid = cut_lineage(fit_part), cut_lineage(valid)
+    acc: dict[tuple[float, float], float] = {}
+    for gamma in HOLDOUT_GAMMAS:
+        kernel = ml.KernelMap(ml.kernel_landmarks(fit_part, KEYS, seed=SEED), gamma)
+        gram, rhs = ml.kernel_moments(fit_part, kernel)[0]
+        weights = {0: [ml.ls_svm_solve(gram, rhs, c) for c in HOLDOUT_CS]}
+        hits = ml.kernel_hits(valid, kernel, weights)
+        for i, c in enumerate(HOLDOUT_CS):
+            h, n = hits.get((0, i), (0.0, 0.0))
+            acc[(c, gamma)] = float(h / n) if n else 0.0
+    trials = [(c, g) for c in HOLDOUT_CS for g in HOLDOUT_GAMMAS]
+    top = max(acc[t] for t in trials)
+    best = next(t for t in trials if acc[t] == top)
+    rows = [(i, c, g, float(acc[(c, g)]), (c, g) == best) for i, (c, g) in enumerate(trials)]
+    out = output_dir(spark, "holdout_search")
+    fitted = ml.fit_rbf_svm(train, KEYS, best[0], best[1], seed=SEED)
+    write_table(ml.predictions_table(ml.predict_rbf_svm(fitted, test), KEYS), out + "/test_predictions")
+    record = spark.createDataFrame(rows, "trial int, c double, gamma double, accuracy double, best boolean")
+    return write_table(record, out + "/trials")
+
+
+def forest_grid_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold stratified cross-validation of forest size x depth (depth capped at 30, the capped value reported)."""
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    train, _ = split_rows(spark, data_dir)
+    folded = ml.stratified_folds(train, KEYS, "label", FOREST_FOLDS, SEED)
+    data = ml.with_vector(_label_double(folded)).select("vec", "_y", "fold")
+    data = cut_lineage(data)
+    forest = _forest(seed=SEED)
+    configs = sorted({(t, min(d, MAX_DEPTH)) for t in FOREST_TREE_GRID for d in FOREST_DEPTH_GRID})
+    grid = ParamGridBuilder().addGrid(forest.numTrees, [t for t, _ in configs]).build()
+    grid = [{forest.numTrees: t, forest.maxDepth: d} for t, d in configs]
+    evaluator = MulticlassClassificationEvaluator(labelCol="_y", predictionCol="prediction", metricName="accuracy")
+    cv = CrossValidator(estimator=forest, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
+                        numFolds=FOREST_FOLDS, parallelism=4, seed=SEED)
+    metrics = dict(zip(configs, cv.fit(data).avgMetrics))
+    rows = [(t, min(d, MAX_DEPTH), float(metrics[(t, min(d, MAX_DEPTH))])) for t in FOREST_TREE_GRID
+            for d in FOREST_DEPTH_GRID]
+    record = spark.createDataFrame(_ranked(rows, 2), "trees int, max_depth int, accuracy double, rank int")
+    return write_table(record, output_dir(spark, "forest_grid_cv") + "/trials")
