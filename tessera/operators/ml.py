@@ -273,13 +273,20 @@ def sum_partials(parts: DataFrame, keys: Sequence[str], col: str = "v", fan_in:
     in Spark by groups, so the driver receives at most ``fan_in`` arrays of
     model size per key whatever the number of partitions.
     """
+    out: dict = {}
+    if parts.rdd.getNumPartitions() <= fan_in:
+        for row in parts.collect():
+            k = tuple(row[c] for c in keys)
+            arr = np.asarray(row[col], dtype=np.float64)
+            out[k] = out[k] + arr if k in out else arr
+        return out
+
     def add(a, b):
         return F.zip_with(a, b, lambda x, y: x + y)
 
     staged = parts.withColumn("_g", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(fan_in)))
     grouped = staged.groupBy(*keys, "_g").agg(F.collect_list(col).alias("_l"))
     grouped = grouped.select(*keys, F.aggregate(F.slice("_l", 2, F.size("_l")), F.col("_l")[0], add).alias(col))
-    out: dict = {}
     for row in grouped.collect():
         k = tuple(row[c] for c in keys)
         arr = np.asarray(row[col], dtype=np.float64)

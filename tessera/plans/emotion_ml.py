@@ -318,3 +318,165 @@ def forest_grid_cv(spark: SparkSession, data_dir: str) -> DataFrame:
             for d in FOREST_DEPTH_GRID]
     record = spark.createDataFrame(_ranked(rows, 2), "trees int, max_depth int, accuracy double, rank int")
     return write_table(record, output_dir(spark, "forest_grid_cv") + "/trials")
+
+
+# --- network training and searches ------------------------------------------------------
+
+NET_LAYERS = [N_FEATURES, 128, 80, N_CLASSES]
+PATIENCE = 500
+MAX_EPOCHS = 10_000
+RUNS = 10
+SEARCH_EPOCHS = 200
+SEARCH_TRIALS = 10
+SEARCH_REPEATS = 3
+WIDTHS = list(range(8, 33, 4))
+
+
+def network_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows tagged 'fit' or 'valid' (a fifth of the recordings by seeded hash), persisted."""
+    train, _ = split_rows(spark, data_dir)
+    fit, valid = _validation_split(train)
+    tagged = fit.withColumn("role", F.lit("fit")).unionByName(valid.withColumn("role", F.lit("valid")))
+    return cut_lineage(tagged.select("features", "label", "role"))
+
+
+def _early_stopped(spark: SparkSession, data_dir: str, seeds: list[int]):
+    from tessera.operators import nets
+
+    data = network_data(spark, data_dir)
+    models = {i: nets.Net(list(NET_LAYERS), 1e-3, seed) for i, seed in enumerate(seeds)}
+    return models, nets.train(data, models, MAX_EPOCHS, PATIENCE)
+
+
+def early_stopping_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the 52-128-80-8 network (ReLU, softmax, Adam 1e-3, full batch, no dropout) epoch by epoch.
+
+    Stops 500 epochs after the best validation log-loss (at most 10,000 epochs)
+    and restores that epoch's weights, which then score the test rows.
+    """
+    from tessera.operators import nets
+
+    models, hist = _early_stopped(spark, data_dir, [SEED])
+    _, test = split_rows(spark, data_dir)
+    out = output_dir(spark, "early_stopping_fit")
+    write_table(ml.predictions_table(nets.predict(test, models[0]), KEYS), out + "/test_predictions")
+    rows = [(int(e), float(loss), float(acc)) for e, loss, acc in hist[0].epochs]
+    return spark.createDataFrame(rows, "epoch int, val_loss double, val_accuracy double")
+
+
+def summarize_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten early-stopped trainings with different seeds (sharing passes): mean best accuracy and loss."""
+    _, hist = _early_stopped(spark, data_dir, list(range(RUNS)))
+    best_acc = [max(a for _, _, a in h.epochs) for h in hist.values()]
+    best_loss = [min(v for _, v, _ in h.epochs) for h in hist.values()]
+    row = (len(hist), float(np.mean(best_acc)), float(np.mean(best_loss)))
+    return spark.createDataFrame([row], "runs int, mean_best_accuracy double, mean_best_loss double")
+
+
+def _draw(rng: np.random.Generator) -> tuple[list[int], float]:
+    depth = int(rng.integers(2, 5))
+    widths = [int(rng.choice(WIDTHS)) for _ in range(depth)]
+    lr = float(10 ** rng.uniform(-4, -2))
+    return widths, lr
+
+
+def _fit_trials(data: DataFrame, trials: list[tuple[list[int], float]], repeats: int, epochs: int,
+                seed: int) -> list[float]:
+    """Mean final validation accuracy of each trial over ``repeats`` seeds, all models in shared passes."""
+    from tessera.operators import nets
+
+    models = {}
+    for t, (widths, lr) in enumerate(trials):
+        for r in range(repeats):
+            models[t * repeats + r] = nets.Net([N_FEATURES, *widths, N_CLASSES], lr, seed + 1000 * t + r)
+    hist = nets.train(data, models, epochs)
+    return [float(np.nanmean([hist[t * repeats + r].epochs[-1][2] for r in range(repeats)]))
+            for t in range(len(trials))]
+
+
+def random_search(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Seeded random search: 10 trials of depth 2-4, widths 8..32 step 4, log-uniform learning rate; 3 fits each."""
+    rng = np.random.default_rng(seed)
+    trials = [_draw(rng) for _ in range(SEARCH_TRIALS)]
+    scores = _fit_trials(network_data(spark, data_dir), trials, SEARCH_REPEATS, SEARCH_EPOCHS, seed)
+    rows = [(i, w, lr, sc) for i, ((w, lr), sc) in enumerate(zip(trials, scores))]
+    record = spark.createDataFrame(rows, "trial int, layers array<int>, learning_rate double, score double")
+    return write_table(record, output_dir(spark, "random_search") + "/trials")
+
+
+def hyperband_search(spark: SparkSession, data_dir: str, seed: int = SEED, configs: int = 27, eta: int = 3,
+                     min_epochs: int = 9) -> DataFrame:
+    """Successive halving: 27 settings get 9 epochs, the best third continues with three times the budget.
+
+    Survivors keep training from their weights; one row per setting and round
+    with the cumulative epoch budget and the validation accuracy reached.
+    """
+    from tessera.operators import nets
+
+    rng = np.random.default_rng(seed)
+    trials = [_draw(rng) for _ in range(configs)]
+    data = network_data(spark, data_dir)
+    models = {t: nets.Net([N_FEATURES, *w, N_CLASSES], lr, seed + t) for t, (w, lr) in enumerate(trials)}
+    alive, budget, done, rows, rnd = list(models), min_epochs, 0, [], 0
+    while alive:
+        hist = nets.train(data, {t: models[t] for t in alive}, budget - done)
+        scores = {t: hist[t].epochs[-1][2] if hist[t].epochs else 0.0 for t in alive}
+        rows += [(t, trials[t][0], trials[t][1], rnd, budget, float(scores[t])) for t in alive]
+        if len(alive) == 1:
+            break
+        keep = max(1, len(alive) // eta)
+        alive = sorted(alive, key=lambda t: (-scores[t], t))[:keep]
+        done, budget, rnd = budget, budget * eta, rnd + 1
+    record = spark.createDataFrame(rows, "trial int, layers array<int>, learning_rate double, round int, "
+                                         "epochs int, score double")
+    return write_table(record, output_dir(spark, "hyperband_search") + "/trials")
+
+
+def _encode(widths: list[int], lr: float) -> np.ndarray:
+    padded = widths + [0] * (4 - len(widths))
+    return np.array([len(widths) / 4.0, *[w / 32.0 for w in padded], (np.log10(lr) + 4) / 2.0])
+
+
+def _expected_improvement(x_seen: np.ndarray, y_seen: np.ndarray, x_new: np.ndarray, length: float = 0.5,
+                          noise: float = 1e-4) -> np.ndarray:
+    """Gaussian-process (RBF kernel) expected improvement over the trial table."""
+    from math import erf, sqrt
+
+    def k(a, b):
+        d2 = ((a[:, None, :] - b[None, :, :]) ** 2).sum(-1)
+        return np.exp(-d2 / (2 * length ** 2))
+
+    mu0 = y_seen.mean()
+    kss = k(x_seen, x_seen) + noise * np.eye(len(x_seen))
+    kinv = np.linalg.inv(kss)
+    ks = k(x_new, x_seen)
+    mu = mu0 + ks @ kinv @ (y_seen - mu0)
+    var = np.clip(1.0 - np.einsum("ij,jk,ik->i", ks, kinv, ks), 1e-12, None)
+    sd = np.sqrt(var)
+    z = (mu - y_seen.max()) / sd
+    cdf = np.array([0.5 * (1 + erf(v / sqrt(2))) for v in z])
+    pdf = np.exp(-0.5 * z ** 2) / np.sqrt(2 * np.pi)
+    return (mu - y_seen.max()) * cdf + sd * pdf
+
+
+def bayesian_search(spark: SparkSession, data_dir: str, seed: int = SEED, trials: int = 10, initial: int = 4,
+                    repeats: int = 3, epochs: int = 60) -> DataFrame:
+    """Each setting after the first four is the candidate with the highest expected improvement under a
+    Gaussian process fitted to the earlier trials' scores (the trial table is small, so it lives on the driver)."""
+    rng = np.random.default_rng(seed)
+    data = network_data(spark, data_dir)
+    done: list[tuple[list[int], float, float]] = []
+    for t in range(trials):
+        if t < initial:
+            widths, lr = _draw(rng)
+        else:
+            cands = [_draw(rng) for _ in range(200)]
+            xs = np.stack([_encode(d[0], d[1]) for d in done])
+            ys = np.array([d[2] for d in done])
+            ei = _expected_improvement(xs, ys, np.stack([_encode(w, lr) for w, lr in cands]))
+            widths, lr = cands[int(np.argmax(ei))]
+        score = _fit_trials(data, [(widths, lr)], repeats, epochs, seed + t)[0]
+        done.append((widths, lr, score))
+    rows = [(i, w, lr, sc) for i, (w, lr, sc) in enumerate(done)]
+    record = spark.createDataFrame(rows, "trial int, layers array<int>, learning_rate double, score double")
+    return write_table(record, output_dir(spark, "bayesian_search") + "/trials")
