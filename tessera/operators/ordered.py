@@ -87,20 +87,42 @@ def rank_decayed_sum(df: DataFrame, key: str, value: str, name: str = "total") -
     return staged.groupBy(key).agg(F.sum(series).cast("long").alias(name))
 
 
+BUCKET_ROWS = 1_000_000
+
+
+def _bucket_width(df: DataFrame, key: str, x: str, target_rows: int, min_width: int) -> int:
+    """Time-bucket width so that the busiest key's buckets hold about ``target_rows`` rows each."""
+    stats = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(x).alias("_lo"), F.max(x).alias("_hi"))
+             .agg(F.max("_n"), F.min("_lo"), F.max("_hi")).first())
+    n_max, lo, hi = stats
+    if not n_max:
+        return min_width
+    span = int(hi) - int(lo) + 1
+    return max(min_width, -(-span * target_rows // int(n_max)))
+
+
 def concordant_gap_sum(df: DataFrame, key: str, x: str, v: str, levels: Sequence[int] = (1, 2, 3, 4, 5),
-                       bucket: int = 3600, name: str = "total", shift: int = 1_600_000_000) -> DataFrame:
+                       bucket: int | None = None, name: str = "total", shift: int = 1_600_000_000,
+                       target_rows: int = BUCKET_ROWS) -> DataFrame:
     """Per key, sum of (x_j - x_i) over pairs with x_i < x_j and v_i <= v_j.
 
     ``x`` is an integer (whole seconds), ``v`` takes values in ``levels``. Pairs
     in different time buckets are counted from per-bucket, per-level count and
     sum aggregates with a running total over buckets; pairs inside one bucket by
-    a window over that bucket only. ``shift`` is subtracted from x to keep the
-    products small; pair gaps do not change.
+    a window over that bucket only. Without an explicit ``bucket`` width, one
+    small aggregate sizes it so the busiest key's buckets hold about
+    ``target_rows`` rows: small keys stay in one bucket, a hot key is cut by
+    time. ``shift`` is subtracted from x to keep the products small; pair gaps
+    do not change.
     """
     levels = list(levels)
-    base = (df.select(F.col(key), (F.col(x) - F.lit(shift)).alias("_x"), F.col(v).alias("_v"))
-            .groupBy(key, "_x", "_v").agg(F.count(F.lit(1)).alias("_c"))
-            .withColumn("_b", F.floor(F.col("_x") / F.lit(bucket))))
+    if bucket is None:
+        bucket = _bucket_width(df, key, x, target_rows, 3600)
+    # One shuffle on (key, time bucket): the pre-aggregate, the in-bucket window and the
+    # per-bucket level totals below all reuse this partitioning, and a hot key is split by time.
+    rows = (df.select(F.col(key), (F.col(x) - F.lit(shift)).alias("_x"), F.col(v).alias("_v"))
+            .withColumn("_b", F.floor(F.col("_x") / F.lit(bucket))).repartition(key, "_b"))
+    base = rows.groupBy(key, "_b", "_x", "_v").agg(F.count(F.lit(1)).alias("_c"))
 
     # Pairs inside a bucket: earlier rows of the same bucket, by level.
     inside = Window.partitionBy(key, "_b").orderBy("_x").rangeBetween(Window.unboundedPreceding, -1)

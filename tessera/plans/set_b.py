@@ -17,7 +17,7 @@ from tessera.operators import spectra
 from tessera.operators.ranges import count_range_sums as range_sum_counts
 from tessera.operators.relational import position_in
 from tessera.operators.udf import apply_group_function as run_group_function
-from tessera.session import output_dir
+from tessera.session import cut_lineage, output_dir
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import read_table
 
@@ -146,13 +146,17 @@ FROM grid g LEFT JOIN tails t USING (rec_day, channel, label, idx)
 """
 
 
-def level_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean level and unrounded lag-1 mean absolute step of the HR and GSR pieces."""
-    t = tails(spark, data_dir).filter(F.col("channel").isin("HR", "GSR"))
+def _levels(pieces: DataFrame) -> DataFrame:
+    t = pieces.filter(F.col("channel").isin("HR", "GSR"))
     lagged = sg.with_lagged(t, ["rec_day", "label", "channel"], "idx", (1,))
     return lagged.groupBy("rec_day", "label", "channel").agg(F.avg("value").alias("mean"), sg.mad(1).alias("mad1"))
 
 
+def level_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean level and unrounded lag-1 mean absolute step of the HR and GSR pieces."""
+    return _levels(tails(spark, data_dir))
+
+
 LEVEL_FEATURES_SQL = f"""
 WITH {TAIL_ROWS_CTE}, p AS (SELECT * FROM tails WHERE channel IN ('HR', 'GSR'))
 SELECT a.rec_day, a.label, a.channel, AVG(a.value) AS mean, AVG(abs(a.value - b.value)) AS mad1
@@ -183,13 +187,17 @@ FROM tails WHERE channel = 'GSR'
 """
 
 
-def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RESP piece samples minus the day's mean at the same sample index."""
-    t = tails(spark, data_dir, "RESP")
+def _residuals(pieces: DataFrame) -> DataFrame:
+    t = pieces.filter(F.col("channel") == "RESP")
     base = F.avg("value").over(Window.partitionBy("rec_day", "idx"))
     return t.select("rec_day", "label", "idx", (F.col("value") - base).alias("residual"))
 
 
+def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RESP piece samples minus the day's mean at the same sample index."""
+    return _residuals(tails(spark, data_dir, "RESP"))
+
+
 def remove_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """RESP pieces with the day's per-index mean removed."""
     return residuals(spark, data_dir)
@@ -202,10 +210,13 @@ FROM tails WHERE channel = 'RESP'
 """
 
 
+def _residual_moments(res: DataFrame) -> DataFrame:
+    return res.groupBy("rec_day", "label").agg(F.avg("residual").alias("mean"), F.var_samp("residual").alias("var"))
+
+
 def residual_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample variance of each RESP residual piece (f5, f6)."""
-    r = residuals(spark, data_dir)
-    return r.groupBy("rec_day", "label").agg(F.avg("residual").alias("mean"), F.var_samp("residual").alias("var"))
+    return _residual_moments(residuals(spark, data_dir))
 
 
 RESIDUAL_FEATURES_SQL = f"""
@@ -215,10 +226,13 @@ SELECT rec_day, label, AVG(residual) AS mean, VAR_SAMP(residual) AS var FROM r G
 """
 
 
+def _psd(res: DataFrame) -> DataFrame:
+    return spectra.welch_psd(res, ["rec_day", "label"], TAIL, RATE, "idx", "residual")
+
+
 def welch_psd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch power spectral density of each complete RESP residual piece (nfft 2048 at 20 Hz)."""
-    r = residuals(spark, data_dir)
-    return spectra.welch_psd(r, ["rec_day", "label"], TAIL, RATE, "idx", "residual")
+    return _psd(residuals(spark, data_dir))
 
 
 def _band_shares(psd: DataFrame) -> DataFrame:
@@ -234,16 +248,23 @@ def band_power(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def setb_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """f1..f10 per (rec_day, label): HR and GSR levels, RESP residual moments and band shares; written."""
-    lv = level_features(spark, data_dir)
+    """f1..f10 per (rec_day, label): HR and GSR levels, RESP residual moments and band shares; written.
+
+    The HR, GSR and RESP pieces are cut once and checkpointed; every feature
+    family is derived from that one table.
+    """
+    sig = _signals(spark, data_dir).filter(F.col("channel").isin("HR", "GSR", "RESP"))
+    pieces = cut_lineage(sg.tails_before(sig, _marks(spark, data_dir), TAIL))
+    lv = _levels(pieces)
     hr = lv.filter(F.col("channel") == "HR").select("rec_day", "label", F.col("mean").alias("f1"), F.col("mad1").alias("f2"))
     gsr = lv.filter(F.col("channel") == "GSR").select("rec_day", "label", F.col("mean").alias("f3"), F.col("mad1").alias("f4"))
-    res = residual_features(spark, data_dir).select("rec_day", "label", F.col("mean").alias("f5"), F.col("var").alias("f6"))
-    bands = (band_power(spark, data_dir).groupBy("rec_day", "label").pivot("band", list(range(BANDS)))
+    res = cut_lineage(_residuals(pieces))
+    moments = _residual_moments(res).select("rec_day", "label", F.col("mean").alias("f5"), F.col("var").alias("f6"))
+    bands = (_band_shares(_psd(res)).groupBy("rec_day", "label").pivot("band", list(range(BANDS)))
              .agg(F.first("share")))
     bands = bands.select("rec_day", "label", *[F.col(f"`{b}`").alias(f"f{7 + b}") for b in range(BANDS)])
     keys = ["rec_day", "label"]
-    feats = hr.join(gsr, keys, "full").join(res, keys, "full").join(bands, keys, "left")
+    feats = hr.join(gsr, keys, "full").join(moments, keys, "full").join(bands, keys, "left")
     feats = feats.select("rec_day", F.col("label").cast("int"), *[F.col(f"f{i}") for i in range(1, 11)])
     return write_table(feats, output_dir(spark, "setb_features"))
 

@@ -63,7 +63,9 @@ def test_concordant_gap_sum_brute_force(spark):
             rows.append((u, 1_600_000_000 + rnd.choice([0, 5, 3600, 3605, 7300, 90000]) + rnd.randint(0, 3),
                          rnd.randint(1, 5)))
     df = spark.createDataFrame(rows, "user_id long, x long, v int")
-    got = {r.user_id: r.total for r in ordered.concordant_gap_sum(df, "user_id", "x", "v").collect()}
+    adaptive = {r.user_id: r.total for r in ordered.concordant_gap_sum(df, "user_id", "x", "v").collect()}
+    got = {r.user_id: r.total for r in ordered.concordant_gap_sum(df, "user_id", "x", "v", bucket=3600).collect()}
+    assert adaptive == got
     for u in set(r[0] for r in rows):
         pts = [(x, v) for uu, x, v in rows if uu == u]
         want = sum(xj - xi for (xi, vi), (xj, vj) in itertools.permutations(pts, 2) if xi < xj and vi <= vj)
