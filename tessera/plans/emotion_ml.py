@@ -137,7 +137,8 @@ def _forest(trees: int = FOREST_TREES, depth: int = MAX_DEPTH, seed: int = SEED)
     from pyspark.ml.classification import RandomForestClassifier
 
     return RandomForestClassifier(featuresCol="vec", labelCol="_y", numTrees=trees, maxDepth=min(depth, MAX_DEPTH),
-                                  featureSubsetStrategy="sqrt", impurity="gini", seed=seed, maxBins=64)
+                                  featureSubsetStrategy="sqrt", impurity="gini", seed=seed, maxBins=64,
+                                  maxMemoryInMB=1024)
 
 
 def elimination_order(train: DataFrame, keep: int = 1, test: DataFrame | None = None):

@@ -15,13 +15,13 @@ from tessera.sources.tables import read_table
 POSTS_ONCE_CTE = "posts_once AS (SELECT DISTINCT post_id, ts, lang, text FROM posts)"
 
 
-def unique_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(post_id, ts, text) with redelivered copies removed.
+def unique_posts(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("post_id", "text")) -> DataFrame:
+    """Posts with redelivered copies removed, keeping ``columns`` (post_id first).
 
     Copies of a post_id are identical rows, so a hash ``distinct`` over the
     columns used removes them with map-side combine and no sort.
     """
-    return read_table(spark, data_dir, "posts").select("post_id", "ts", "text").distinct()
+    return read_table(spark, data_dir, "posts").select(*columns).distinct()
 
 
 def word_count_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ FROM p
 
 def post_time_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post: its UTC calendar date and 'yyyy-MM-dd HH:mm:ss' text in UTC."""
-    posts = unique_posts(spark, data_dir)
+    posts = unique_posts(spark, data_dir, ("post_id", "ts"))
     return posts.select("post_id", utc_date("ts").alias("day"), utc_text(spark, "ts").alias("text"))
 
 
