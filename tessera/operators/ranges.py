@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,3 +32,52 @@ def count_range_sums(df: DataFrame, key: str, order: str, value: str, lo: int, h
     counts = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     keys = df.select(key).distinct()
     return keys.join(counts, key, "left").select(key, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+
+
+def range_sums(values: DataFrame, updates: DataFrame, ranges: DataFrame, key: str, pos: str, value: str,
+               lo: str = "lo", hi: str = "hi") -> DataFrame:
+    """(key, lo, hi, total): inclusive range sums after additive point updates.
+
+    Updates are added to the values at their positions (a union and a sum).
+    Every range endpoint (hi and lo - 1) is added as a zero-valued point, so
+    after one running sum per key each range is P[hi] - P[lo - 1], read with
+    plain equi-joins on (key, position).
+    """
+    ends = ranges.select(key, lo, hi).distinct()
+    marks = ends.select(key, F.col(hi).alias(pos)).unionByName(ends.select(key, (F.col(lo) - 1).alias(pos)))
+    merged = (values.select(key, pos, F.col(value).cast("double").alias("_v"))
+              .unionByName(updates.select(key, pos, F.col(value).cast("double").alias("_v")))
+              .unionByName(marks.select(key, pos, F.lit(0.0).alias("_v"))))
+    points = merged.groupBy(key, pos).agg(F.sum("_v").alias("_v"))
+    running = Window.partitionBy(key).orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
+    prefix = points.select(key, pos, F.sum("_v").over(running).alias("_p"))
+    at_hi = prefix.select(key, F.col(pos).alias(hi), F.col("_p").alias("_ph"))
+    at_lo = prefix.select(key, (F.col(pos) + 1).alias(lo), F.col("_p").alias("_pl"))
+    out = ends.join(at_hi, [key, hi], "left").join(at_lo, [key, lo], "left")
+    return out.select(key, lo, hi, (F.col("_ph") - F.col("_pl")).alias("total"))
+
+
+def rectangle_sums(cells: DataFrame, rects: DataFrame, key: str, r: str = "r", c: str = "c", v: str = "v") -> DataFrame:
+    """Totals of a dense grid's cells (key, r, c, v) inside rectangles (key, rect_id, r0, r1, c0, c1).
+
+    Bounds are inclusive and must lie inside the grid. A summed-area table
+    (running sums down each column, then along each row, one grid per key)
+    answers each rectangle from four corner cells found by equi-joins; a corner
+    outside the grid (row or column -1) contributes 0.
+    """
+    by_row = Window.partitionBy(key, c).orderBy(r).rowsBetween(Window.unboundedPreceding, 0)
+    by_col = Window.partitionBy(key, r).orderBy(c).rowsBetween(Window.unboundedPreceding, 0)
+    sat = cells.select(key, r, c, F.sum(v).over(by_row).alias("_cr")).select(
+        key, F.col(r).alias("_r"), F.col(c).alias("_c"), F.sum("_cr").over(by_col).alias("_s"))
+
+    def corner(rr: Column, cc: Column, name: str) -> DataFrame:
+        pts = rects.select(key, "rect_id", rr.alias("_r"), cc.alias("_c"))
+        found = pts.join(sat, [key, "_r", "_c"], "left")
+        return found.select(key, "rect_id", F.coalesce(F.col("_s"), F.lit(0.0)).alias(name))
+
+    a = corner(F.col("r1"), F.col("c1"), "_a")
+    b = corner(F.col("r0") - 1, F.col("c1"), "_b")
+    c_ = corner(F.col("r1"), F.col("c0") - 1, "_cc")
+    d = corner(F.col("r0") - 1, F.col("c0") - 1, "_d")
+    out = a.join(b, [key, "rect_id"]).join(c_, [key, "rect_id"]).join(d, [key, "rect_id"])
+    return out.select(key, "rect_id", (F.col("_a") - F.col("_b") - F.col("_cc") + F.col("_d")).alias("total"))

@@ -40,3 +40,18 @@ def apply_group_function(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.Da
     """``fn`` receives all rows of one group as a pandas frame and returns its output rows."""
     ship_package(df.sparkSession)
     return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
+def apply_scalar_udf(df: DataFrame, fn: Callable, return_type: T.DataType | str, inputs: Sequence[str],
+                     out: str) -> DataFrame:
+    """Adds ``out`` = fn(*inputs) per row, run on Arrow batches (``useArrow=True``)."""
+    from pyspark.sql.functions import udf
+
+    ship_package(df.sparkSession)
+    return df.withColumn(out, udf(fn, return_type, useArrow=True)(*inputs))
+
+
+def apply_struct_udf(df: DataFrame, fn: Callable, schema: T.StructType | str, inputs: Sequence[str],
+                     out: str) -> DataFrame:
+    """Adds a struct column ``out`` from a function returning a tuple matching ``schema``."""
+    return apply_scalar_udf(df, fn, schema, inputs, out)

@@ -252,3 +252,53 @@ def test_neighbourhood_sums(spark, k):
     for t in range(9):
         for c in range(32):
             assert got[(t, c)] == mat[max(0, t - k):t + k + 1, max(0, c - k):c + k + 1].sum()
+
+
+def test_range_sums_with_updates(spark):
+    rnd = random.Random(17)
+    vals = [(1, p, float(rnd.randint(-3, 9))) for p in range(0, 40, 2)]  # sparse positions
+    upd = [(1, 5, 4.0), (1, 6, -2.0), (1, 39, 1.0)]
+    rngs = [(1, 0, 10), (1, 5, 5), (1, 3, 39), (1, 41, 50)]
+    got = {(r.lo, r.hi): r.total for r in ranges.range_sums(
+        spark.createDataFrame(vals, "k long, p int, v double"), spark.createDataFrame(upd, "k long, p int, v double"),
+        spark.createDataFrame(rngs, "k long, lo int, hi int"), "k", "p", "v").collect()}
+    arr = {}
+    for _, p, v in vals + upd:
+        arr[p] = arr.get(p, 0.0) + v
+    for _, lo, hi in rngs:
+        assert got[(lo, hi)] == sum(v for p, v in arr.items() if lo <= p <= hi)
+
+
+def test_rectangle_sums(spark):
+    rng = np.random.default_rng(3)
+    grid = rng.integers(0, 9, size=(6, 7)).astype(float)
+    cells = spark.createDataFrame([(1, r, c, float(grid[r, c])) for r in range(6) for c in range(7)],
+                                  "k long, r int, c int, v double")
+    rects = [(1, 0, 0, 5, 0, 6), (1, 1, 2, 3, 1, 4), (1, 2, 3, 3, 6, 6)]
+    df = spark.createDataFrame(rects, "k long, rect_id int, r0 int, r1 int, c0 int, c1 int")
+    got = {r.rect_id: r.total for r in ranges.rectangle_sums(cells, df, "k").collect()}
+    for _, i, r0, r1, c0, c1 in rects:
+        assert got[i] == grid[r0:r1 + 1, c0:c1 + 1].sum()
+
+
+def test_readers_and_small_functions(spark, tmp_path):
+    from tessera.functions.arrays import argmax_class
+    from tessera.operators.udf import apply_scalar_udf
+    from tessera.sources import text
+
+    # Made-up dictionary and rating files for the test.
+    (tmp_path / "items.txt").write_text("1|Alpha|x\n2|Beta\nbad|Gamma\n3\n\n9|Late\n", encoding="latin-1")
+    names = sorted(tuple(r) for r in text.read_id_names(spark, str(tmp_path / "items.txt"), "|", "ISO-8859-1", 5).collect())
+    assert names == [(1, "Alpha"), (2, "Beta")]
+    (tmp_path / "r.dat").write_text("1::10::5::99\n2::11::3::98::extra\n3::x::1::5\n")
+    schema = "user long, item long, rating int, ts long"
+    from pyspark.sql import types as T
+    rows = text.read_delimited(spark, str(tmp_path / "r.dat"), T._parse_datatype_string(schema), "::").collect()
+    assert sorted((r.user, r.item, r.rating) for r in rows) == [(1, 10, 5), (2, 11, 3)]
+    lines = spark.createDataFrame([("1,Ann,30",), ("2,Bob,x",)], "value string")
+    typed = sorted(tuple(r) for r in text.typed_rows(lines, "id int, name string, age int").collect())
+    assert typed == [(1, "Ann", 30), (2, "Bob", None)]
+    arr = spark.createDataFrame([([0.1, 0.7, 0.7],), ([],)], "s array<double>")
+    assert [r.p for r in arr.select(argmax_class("s").alias("p")).collect()] == [1, None]
+    doubled = apply_scalar_udf(spark.createDataFrame([(2,)], "x int"), lambda x: x * 2, "int", ["x"], "y")
+    assert doubled.first().y == 4
