@@ -268,9 +268,13 @@ def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validation_split(train: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """About a fifth of the training recordings, by a seeded hash of (rec_day, label), for validation."""
-    flagged = train.withColumn("_valid", ml.hash_fraction(["rec_day", "label"], SEED + 17) < VALID_SHARE)
-    return flagged.filter(~F.col("_valid")).drop("_valid"), flagged.filter(F.col("_valid")).drop("_valid")
+    """A fifth of the training recordings (at least one), those with the smallest seeded hash of
+    (rec_day, label), hold out for validation; the rest fit."""
+    recs = train.select("rec_day", "label").distinct()
+    k = max(1, round(VALID_SHARE * recs.count()))
+    chosen = recs.orderBy(F.xxhash64(F.lit(SEED + 17), "rec_day", "label"), "rec_day", "label").limit(k)
+    return (train.join(chosen, ["rec_day", "label"], "left_anti"),
+            train.join(chosen, ["rec_day", "label"], "left_semi"))
 
 
 def holdout_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -302,3 +302,37 @@ def test_readers_and_small_functions(spark, tmp_path):
     assert [r.p for r in arr.select(argmax_class("s").alias("p")).collect()] == [1, None]
     doubled = apply_scalar_udf(spark.createDataFrame([(2,)], "x int"), lambda x: x * 2, "int", ["x"], "y")
     assert doubled.first().y == 4
+
+
+def _moments(x):
+    x = x[~np.isnan(x)]
+    m = x.mean()
+    m2 = ((x - m) ** 2).mean()
+    skew = ((x - m) ** 3).mean() / m2 ** 1.5 if m2 > 0 else None
+    kurt = ((x - m) ** 4).mean() / m2 ** 2 - 3 if m2 > 0 else None
+    return [m, float(np.median(x)), x.max(), x.min(), np.sqrt(m2), m2, x.max() - x.min(), skew, kurt]
+
+
+def test_segment_features_brute_force(spark):
+    rng = np.random.default_rng(1)
+    n = 450  # three full 200-sample windows at a 100-sample step (10 s, 5 s overlap, 20 Hz)
+    sig = rng.normal(size=(4, n))
+    sig[1, 7] = np.nan  # a missing value inside the first window
+    rows = [(1, 3, ch, t, None if np.isnan(sig[ch, t]) else float(sig[ch, t])) for ch in range(4) for t in range(n)]
+    df = spark.createDataFrame(rows, "rec_day long, label int, channel int, t int, value double")
+    segs = signals.segment(df, ["rec_day", "label", "channel"], 10, 5, 20)
+    got = {r.seg: r.features for r in signals.segment_feature_table(segs, ["rec_day", "label"]).collect()}
+    assert sorted(got) == [0, 1, 2]
+    eps = 2.0 ** -52
+    for seg in range(3):
+        want = []
+        for ch in range(4):
+            x = sig[ch, seg * 100: seg * 100 + 200]
+            stats = _moments(x)
+            d1 = np.abs(np.diff(x))
+            d2 = np.abs(x[2:] - x[:-2])
+            mad1, mad2 = np.nanmean(d1), np.nanmean(d2)
+            want += stats + [round(mad1, 2), round(mad2, 2), round(mad1 / (stats[4] + eps), 2),
+                             round(mad2 / (stats[4] + eps), 2)]
+        for g, w in zip(got[seg], want):
+            assert (g is None and w is None) or np.isclose(g, w, rtol=1e-9, atol=1e-12)
