@@ -21,27 +21,49 @@ LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 PARSED_COLUMNS = ["host", "ts", "method", "endpoint", "protocol", "status", "content_size"]
 
 
+N_GROUPS = 7
+_SEP = "\u0001"
+_MARK = "\u0002"
+
+
 def _group(line: Column, idx: int) -> Column:
     return F.regexp_extract(line, ACCESS_LOG_PATTERN, idx)
 
 
+def _all_groups(line: Column) -> Column:
+    """All capture groups from one regex evaluation: the match is rewritten to
+    MARK g1 SEP g2 ... SEP g7 (consuming the rest of the line) and split.
+
+    Lines that do not match stay unchanged and have no MARK in front. Lines
+    whose own text holds MARK or SEP (binary junk) take the slower path that
+    tests and extracts each group separately.
+    """
+    template = _MARK + _SEP.join(f"${i}" for i in range(1, N_GROUPS + 1))
+    rewritten = F.regexp_replace(line, ACCESS_LOG_PATTERN + "(?s:.*)", template)
+    parts = F.split(F.substring(rewritten, 2, 1 << 30), _SEP)
+    fallback = F.array(*[_group(line, i) for i in range(1, N_GROUPS + 1)])
+    risky = line.contains(_MARK) | line.contains(_SEP)
+    matched = F.when(risky, line.rlike(ACCESS_LOG_PATTERN)).otherwise(rewritten.startswith(_MARK))
+    return F.when(matched, F.when(risky, fallback).otherwise(parts))
+
+
 def parse_fields(line: Column) -> dict[str, Column]:
     """Typed columns of an access-log line; all null when the line does not match."""
-    matched = line.rlike(ACCESS_LOG_PATTERN)
-    proto = _group(line, 5)
-    size = _group(line, 7)
+    g = _all_groups(line)
 
-    def when_matched(col: Column) -> Column:
-        return F.when(matched, col)
+    def part(i: int) -> Column:
+        return g[i - 1]
 
+    proto = part(5)
+    size = part(7)
     return {
-        "host": when_matched(_group(line, 1)),
-        "ts": when_matched(F.try_to_timestamp(_group(line, 2), F.lit(LOG_TIME_FORMAT))),
-        "method": when_matched(_group(line, 3)),
-        "endpoint": when_matched(_group(line, 4)),
-        "protocol": when_matched(F.when(proto != "", proto)),
-        "status": when_matched(_group(line, 6).try_cast("int")),
-        "content_size": when_matched(F.when(size != "-", size.try_cast("bigint"))),
+        "host": part(1),
+        "ts": F.try_to_timestamp(part(2), F.lit(LOG_TIME_FORMAT)),
+        "method": part(3),
+        "endpoint": part(4),
+        "protocol": F.when(proto != "", proto),
+        "status": part(6).try_cast("int"),
+        "content_size": F.when(size != "-", size.try_cast("bigint")),
     }
 
 

@@ -169,17 +169,20 @@ def test_access_log_parsing(spark):
         '::1 - - [02/Mar/2026:10:00:00 +0000] "GET /c HTTP/2.0" 301 7',
         'truncated - - [02/Mar/2026:10:00',
         '',
+        '\x02junk - - [02/Mar/2026:10:00:00 +0000] "GET /\x01d HTTP/1.1" 200 3',
+        '\x02not a log line',
     ]
     df = spark.createDataFrame([("f", x) for x in lines], "file_name string, line string")
     good, bad = split_parsed(df, ["file_name"])
     rows = {r.host: r for r in good.withColumn("sec", F.unix_seconds("ts")).collect()}
-    assert set(rows) == {"10.0.0.1", "host.example", "::1"}
+    assert set(rows) == {"10.0.0.1", "host.example", "::1", "\x02junk"}
+    assert rows["\x02junk"].endpoint == "/\x01d" and rows["\x02junk"].content_size == 3
     assert rows["10.0.0.1"].sec == int(datetime(2026, 3, 2, 17, 0, tzinfo=timezone.utc).timestamp())
     assert rows["host.example"].sec == int(datetime(2026, 3, 2, 8, 30, tzinfo=timezone.utc).timestamp())
     assert rows["10.0.0.1"].endpoint == "/a?x=1" and rows["10.0.0.1"].protocol == "HTTP/1.1"
     assert rows["host.example"].protocol is None and rows["host.example"].content_size is None
     assert rows["::1"].status == 301 and rows["::1"].content_size == 7
-    assert bad.count() == 2
+    assert bad.count() == 3
 
 
 def test_tokenizers(spark):
