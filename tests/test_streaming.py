@@ -98,3 +98,26 @@ def test_hashtag_windows_match_brute_force(spark):
         for rank, (tag, n) in enumerate(sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:2], start=1):
             want[(s, rank)] = (tag, n)
     assert got == want
+
+
+def test_hashtag_stream_with_watermark_equals_batch(spark, tmp_path):
+    # Made-up posts for the test, written as two arriving files; post 2 is redelivered in the second.
+    base = datetime(2026, 3, 2, 12, 0, 0, tzinfo=timezone.utc)
+    schema = "post_id long, ts timestamp, lang string, text string"
+    first = [(1, base, "en", "#a #b"), (2, base.replace(second=40), None, "x #a")]
+    second = [(2, base.replace(second=40), None, "x #a"), (3, base.replace(minute=3), "en", "#b #c")]
+    src = tmp_path / "src"
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"w{i}"))
+    os.makedirs(src)
+    ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
+    for i in range(2):
+        part = next(f for f in os.listdir(tmp_path / f"w{i}") if f.endswith(".parquet"))
+        os.replace(tmp_path / f"w{i}" / part, src / f"p{i}.parquet")
+        hashtags.run_top_hashtags(spark, str(src), ck, sink, watermark="1 day").awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(sink).select(
+        F.unix_seconds("window_start"), "rank", "tag", "n").collect())
+    posts = spark.createDataFrame(first + second, schema)
+    want = sorted(tuple(r) for r in hashtags.windows_from_panes(hashtags.tag_panes(posts)).select(
+        F.unix_seconds("window_start"), "rank", "tag", "n").collect())
+    assert got == want and len(got) > 0
