@@ -116,13 +116,16 @@ def concordant_gap_sum(df: DataFrame, key: str, x: str, v: str, levels: Sequence
     do not change.
     """
     levels = list(levels)
+    # Sizing, the in-bucket half and the cross-bucket half all read the input:
+    # materialise the three needed columns once.
+    df = cut_lineage(df.select(key, x, v))
     if bucket is None:
         bucket = _bucket_width(df, key, x, target_rows, 3600)
     # One shuffle on (key, time bucket): the pre-aggregate, the in-bucket window and the
     # per-bucket level totals below all reuse this partitioning, and a hot key is split by time.
     rows = (df.select(F.col(key), (F.col(x) - F.lit(shift)).alias("_x"), F.col(v).alias("_v"))
             .withColumn("_b", F.floor(F.col("_x") / F.lit(bucket))).repartition(key, "_b"))
-    base = rows.groupBy(key, "_b", "_x", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    base = cut_lineage(rows.groupBy(key, "_b", "_x", "_v").agg(F.count(F.lit(1)).alias("_c")))
 
     # Pairs inside a bucket: earlier rows of the same bucket, by level.
     inside = Window.partitionBy(key, "_b").orderBy("_x").rangeBetween(Window.unboundedPreceding, -1)
