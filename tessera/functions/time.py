@@ -30,3 +30,10 @@ def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since 1970-01-01 UTC (floor)."""
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.floor(F.unix_micros(col) / F.lit(1_000_000)).cast("long")
+
+
+def stamp_time(df, time_col: str | None = None, fmt: str = "yyyy-MM-dd HH:mm:ss"):
+    """Adds (event_time, text): the row's own time, or the processing clock when ``time_col`` is None."""
+    spark = df.sparkSession
+    event = F.col(time_col) if time_col else F.current_timestamp()
+    return df.withColumn("event_time", event).withColumn("text", utc_text(spark, F.col("event_time"), fmt))

@@ -232,3 +232,19 @@ def tails_before(signals: DataFrame, marks: DataFrame, n: int = 2001) -> DataFra
     idx = (F.col("t") - F.col("lo")).cast("int")
     return joined.select("rec_day", "channel", "label", idx.alias("idx"), (F.col("label") * n + idx).cast("int").alias("pos"),
                          "t", nan_to_null("value").alias("value"))
+
+
+def pad_and_shift(df: DataFrame, keys: list[str], idx: str, value: str, length: int, offset: int = 0,
+                  fill: float | None = 0.0) -> DataFrame:
+    """Place each series (per ``keys``) into a frame of ``length`` samples starting ``offset`` later.
+
+    Every frame position 0..length-1 gets a row; positions without a sample get
+    ``fill`` (0.0 or null), present nulls stay null, samples shifted past the
+    frame are dropped. Frames exist for series with at least one sample.
+    """
+    shifted = (df.select(*keys, (F.col(idx) + offset).alias(idx), F.col(value), F.lit(True).alias("_here"))
+               .filter((F.col(idx) >= 0) & (F.col(idx) < length)))
+    frame = df.select(*keys).distinct().withColumn(idx, F.explode(F.sequence(F.lit(0), F.lit(length - 1))))
+    placed = frame.join(shifted, [*keys, idx], "left")
+    filled = F.when(F.col("_here"), F.col(value)).otherwise(F.lit(fill).cast("double"))
+    return placed.select(*keys, idx, filled.alias(value))

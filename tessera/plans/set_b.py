@@ -129,12 +129,8 @@ def union_signal_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pad_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tail piece placed in a full 2,001-sample frame; missing samples are 0.0, present nulls stay null."""
-    t = tails(spark, data_dir).select("rec_day", "channel", "label", "idx", "value", F.lit(True).alias("_here"))
-    frame = (t.select("rec_day", "channel", "label").distinct()
-             .withColumn("idx", F.explode(F.sequence(F.lit(0), F.lit(TAIL - 1)))))
-    padded = frame.join(t, ["rec_day", "channel", "label", "idx"], "left")
-    value = F.when(F.col("_here"), F.col("value")).otherwise(F.lit(0.0))
-    return padded.select("rec_day", "channel", "label", "idx", value.alias("value"))
+    t = tails(spark, data_dir).select("rec_day", "channel", "label", "idx", "value")
+    return sg.pad_and_shift(t, ["rec_day", "channel", "label"], "idx", "value", TAIL, 0, 0.0)
 
 
 PAD_PIECES_SQL = f"""
