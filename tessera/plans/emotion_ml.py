@@ -50,6 +50,39 @@ def _label_double(df: DataFrame) -> DataFrame:
 
 # --- nearest neighbour and its reports ---------------------------------------------
 
+NEAREST_CTE = f"""
+{set_a.STANDARDIZED_ROWS_CTE},
+ok AS (SELECT * FROM std WHERE len(list_filter(features, lambda x: x IS NULL OR isnan(x))) = 0),
+d AS (
+  SELECT te.rec_day, te.label, te.seg, tr.label AS prediction, tr.rec_day AS nearest_day, tr.label AS nl,
+         tr.seg AS nearest_seg, list_distance(te.features, tr.features) AS dist
+  FROM ok te JOIN ok tr ON te.split = 'test' AND tr.split = 'train'),
+nn AS (
+  SELECT rec_day, label, seg, CAST(prediction AS INTEGER) AS prediction, nearest_day, nearest_seg FROM (
+    SELECT *, row_number() OVER (PARTITION BY rec_day, label, seg ORDER BY dist, nearest_day, nl, nearest_seg) AS rn
+    FROM d) WHERE rn = 1)
+"""
+
+KNN_CLASSIFY_SQL = f"WITH {NEAREST_CTE} SELECT * FROM nn"
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {NEAREST_CTE},
+grid AS (SELECT CAST(a.range AS INTEGER) AS label, CAST(b.range AS INTEGER) AS prediction FROM range(8) a CROSS JOIN range(8) b),
+c AS (SELECT label, prediction, COUNT(*) AS n FROM nn GROUP BY ALL),
+cm AS (SELECT g.label, g.prediction, COALESCE(c.n, 0) AS n FROM grid g LEFT JOIN c USING (label, prediction))
+SELECT label, prediction, n,
+       CASE WHEN SUM(n) OVER (PARTITION BY label) > 0 THEN 100.0 * n / SUM(n) OVER (PARTITION BY label) END AS row_pct
+FROM cm
+"""
+
+CLASSIFICATION_SCORES_SQL = f"""
+WITH {NEAREST_CTE}
+SELECT COUNT(*) AS n, AVG(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy,
+       1.0 - AVG(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS error
+FROM nn
+"""
+
+
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label of the nearest training segment (Euclidean, k = 1) for every test segment."""
     train, test = split_rows(spark, data_dir)

@@ -201,3 +201,67 @@ SELECT a.rec_day, a.t, a.c, SUM(b.x) AS total
 FROM cells a JOIN cells b ON a.rec_day = b.rec_day AND b.t BETWEEN a.t - 2 AND a.t + 2 AND b.c BETWEEN a.c - 2 AND a.c + 2
 GROUP BY ALL
 """
+
+
+SEGMENT_FEATURE_ROWS_CTE = f"""
+{LONG_SIGNAL_CTE}, {SEGMENT_ROWS_CTE},
+lagged AS (
+  SELECT a.rec_day, a.label, a.channel, a.seg, a.value, b1.value AS v1, b2.value AS v2
+  FROM seg a
+  LEFT JOIN seg b1 ON b1.rec_day = a.rec_day AND b1.label = a.label AND b1.channel = a.channel
+    AND b1.seg = a.seg AND b1.pos = a.pos - 1
+  LEFT JOIN seg b2 ON b2.rec_day = a.rec_day AND b2.label = a.label AND b2.channel = a.channel
+    AND b2.seg = a.seg AND b2.pos = a.pos - 2),
+st AS (
+  SELECT rec_day, label, channel, seg, AVG(value) AS mean, MEDIAN(value) AS median, MAX(value) AS mx,
+         MIN(value) AS mn, STDDEV_POP(value) AS std, VAR_POP(value) AS var,
+         CASE WHEN VAR_POP(value) > 0 THEN
+           (AVG(power(value, 3)) - 3 * AVG(value) * AVG(power(value, 2)) + 2 * power(AVG(value), 3))
+           / power(VAR_POP(value), 1.5) END AS skew,
+         CASE WHEN VAR_POP(value) > 0 THEN KURTOSIS_POP(value) END AS kurt,
+         AVG(abs(value - v1)) AS m1, AVG(abs(value - v2)) AS m2
+  FROM lagged GROUP BY ALL),
+fv AS (
+  SELECT rec_day, label, seg, channel,
+         [mean, median, mx, mn, std, var, mx - mn, skew, kurt, round_even(m1, 2), round_even(m2, 2),
+          round_even(m1 / (std + pow(2, -52)), 2), round_even(m2 / (std + pow(2, -52)), 2)] AS f
+  FROM st),
+feats AS (
+  SELECT rec_day, label, CAST(seg AS INTEGER) AS seg, flatten(list(f ORDER BY channel)) AS features
+  FROM fv GROUP BY rec_day, label, seg HAVING COUNT(*) = 4)
+"""
+
+SEGMENT_FEATURES_SQL = f"WITH {SEGMENT_FEATURE_ROWS_CTE} SELECT rec_day, label, seg, features FROM feats"
+
+SPLIT_ROWS_CTE = """
+days AS (SELECT rec_day, MAX(t) + 1 AS n FROM physio_a GROUP BY rec_day HAVING MAX(t) + 1 >= 200),
+recs AS (
+  SELECT d.rec_day, CAST(l.range AS INTEGER) AS label, CAST(g.range AS INTEGER) AS seg, (d.n - 200) // 100 + 1 AS nseg
+  FROM days d CROSS JOIN range(8) l CROSS JOIN LATERAL range(0, (d.n - 200) // 100 + 1) g),
+sp AS (
+  SELECT rec_day, label, seg, CASE WHEN seg = nseg // 2 THEN 'test' ELSE 'train' END AS split FROM recs
+  WHERE seg = nseg // 2 OR abs(seg - nseg // 2) > 1)
+"""
+
+PURGED_SPLIT_SQL = f"WITH {SPLIT_ROWS_CTE} SELECT rec_day, label, seg, split FROM sp"
+
+REGROUP_EMOTIONS_SQL = f"""
+WITH {SEGMENT_FEATURE_ROWS_CTE}
+SELECT rec_day, label, seg,
+       CAST(CASE WHEN label IN (0, 7) THEN 0 WHEN label IN (4, 5, 6) THEN 2 ELSE 1 END AS INTEGER) AS "group"
+FROM feats
+"""
+
+STANDARDIZED_ROWS_CTE = f"""
+{SEGMENT_FEATURE_ROWS_CTE}, {SPLIT_ROWS_CTE},
+rows AS (SELECT f.rec_day, f.label, f.seg, sp.split, f.features FROM feats f JOIN sp USING (rec_day, label, seg)),
+cells AS (SELECT rec_day, label, seg, split, i.range AS i, features[i.range] AS x FROM rows CROSS JOIN range(1, 53) i),
+stats AS (SELECT i, AVG(x) AS m, STDDEV_POP(x) AS s FROM cells WHERE split = 'train' AND x IS NOT NULL GROUP BY i),
+scaled AS (
+  SELECT c.rec_day, c.label, c.seg, c.split, c.i,
+         (c.x - st.m) / CASE WHEN st.s IS NULL OR st.s = 0 THEN 1 ELSE st.s END AS z
+  FROM cells c JOIN stats st USING (i)),
+std AS (SELECT rec_day, label, seg, split, list(z ORDER BY i) AS features FROM scaled GROUP BY ALL)
+"""
+
+STANDARDIZE_FEATURES_SQL = f"WITH {STANDARDIZED_ROWS_CTE} SELECT rec_day, label, seg, split, features FROM std"

@@ -127,6 +127,19 @@ def union_signal_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.unionByName(b)
 
 
+UNION_SIGNAL_SETS_SQL = """
+WITH sig AS (
+  SELECT rec_day, CAST((c - 1) % 8 AS INTEGER) AS label, CAST((c - 1) // 8 AS INTEGER) AS channel, t,
+         CASE WHEN isnan(x) OR isinf(x) THEN NULL ELSE x END AS value
+  FROM (SELECT rec_day, t, unnest(v) AS x, unnest(range(1, len(v) + 1)) AS c FROM physio_a))
+SELECT 'A' AS source, rec_day, ['EMG', 'BVP', 'GSR', 'RESP'][channel + 1] AS channel, label, t, value FROM sig
+UNION ALL
+SELECT 'B', rec_day, channel, CAST(NULL AS INTEGER), t,
+       CASE WHEN CAST(value AS VARCHAR) ILIKE '%nan%' OR CAST(value AS VARCHAR) ILIKE '%inf%' THEN NULL ELSE value END
+FROM physio_b
+"""
+
+
 def pad_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tail piece placed in a full 2,001-sample frame; missing samples are 0.0, present nulls stay null."""
     t = tails(spark, data_dir).select("rec_day", "channel", "label", "idx", "value")
@@ -166,6 +179,22 @@ def hann_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     return spectra.hann_smooth(tails(spark, data_dir, "HR"), ["rec_day", "label"])
 
 
+HANN_SMOOTH_SQL = f"""
+WITH {TAIL_ROWS_CTE},
+hr AS (SELECT rec_day, label, idx, value FROM tails WHERE channel = 'HR'),
+n AS (SELECT rec_day, label, MAX(idx) + 1 AS n, (MAX(idx) + 1) // 4 AS m FROM hr GROUP BY ALL),
+w AS (SELECT rec_day, label, n, m, j.range AS j, 0.5 - 0.5 * cos(2 * pi() * j.range / (m - 1)) AS w
+      FROM n CROSS JOIN LATERAL range(m) j),
+tot AS (SELECT rec_day, label, SUM(w) AS s FROM w GROUP BY ALL),
+pts AS (SELECT w.rec_day, w.label, i.range AS i, w.j, w.w FROM w CROSS JOIN LATERAL range(w.n - w.m + 1) i)
+SELECT p.rec_day, p.label, CAST(p.i AS INTEGER) AS i,
+       CASE WHEN COUNT(h.value) = MAX(n.m) THEN SUM(p.w * h.value) / MAX(tot.s) END AS value
+FROM pts p JOIN n USING (rec_day, label) JOIN tot USING (rec_day, label)
+LEFT JOIN hr h ON h.rec_day = p.rec_day AND h.label = p.label AND h.idx = p.i + p.j
+GROUP BY p.rec_day, p.label, p.i
+"""
+
+
 def minmax_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """GSR piece samples scaled to 0-1 by the min and max of all pieces of the same day."""
     t = tails(spark, data_dir, "GSR")

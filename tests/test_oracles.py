@@ -9,7 +9,8 @@ import pytest
 
 from oracle import assert_same_rows, duck
 
-PLAN_MODULES = ["movies", "people", "weather", "purchases", "posts", "weblog", "heroes", "set_a", "set_b", "matching"]
+PLAN_MODULES = ["movies", "people", "weather", "purchases", "posts", "weblog", "heroes", "set_a", "set_b", "matching",
+                "emotion_ml"]
 # Jobs whose SQL constant is not simply NAME_SQL.
 SQL_NAMES = {"teen_people_sql": "TEEN_PEOPLE_SQL"}
 # Jobs too slow for DuckDB's brute-force recursion on the dirty copy.
