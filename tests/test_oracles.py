@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it must return exactly the rows DuckDB computes."""
+"""Every job with oracle SQL beside it must return exactly the rows DuckDB computes."""
 
 from __future__ import annotations
 
