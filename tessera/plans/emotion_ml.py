@@ -33,10 +33,20 @@ MAX_DEPTH = 30
 KEEP_FEATURES = 15
 
 
+_ROWS: dict[tuple[str, str], DataFrame] = {}
+
+
 def emotion_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardized rows without null features, checkpointed: every learner below iterates over them."""
-    rows = ml.complete_rows(set_a.standardize_features(spark, data_dir))
-    return cut_lineage(rows.withColumn("label", F.col("label").cast("int")))
+    """Standardized rows without null features, checkpointed: every learner below iterates over them.
+
+    The table is materialised once per Spark application and data folder and
+    shared by the classifier and search jobs run in that application.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if key not in _ROWS:
+        rows = ml.complete_rows(set_a.standardize_features(spark, data_dir))
+        _ROWS[key] = cut_lineage(rows.withColumn("label", F.col("label").cast("int")))
+    return _ROWS[key]
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
