@@ -206,10 +206,35 @@ def elimination_order(train: DataFrame, keep: int = 1, test: DataFrame | None =
     return dropped, remaining, curve
 
 
+_ELIMINATION: dict[tuple[str, str], tuple[list[int], dict[int, float]]] = {}
+
+
+def elimination(spark: SparkSession, data_dir: str) -> tuple[list[int], dict[int, float]]:
+    """One full elimination pass down to one feature: (features in drop order, the survivor last;
+    test accuracy of the forest fitted at each feature count).
+
+    Every step refits the same seeded forest, so eliminating down to 15 is the
+    first 37 steps of this pass; the pass runs once per application and data
+    folder and serves the selection, model and curve jobs.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if key not in _ELIMINATION:
+        train, test = split_rows(spark, data_dir)
+        dropped, remaining, curve = elimination_order(train, 1, test)
+        _ELIMINATION[key] = (dropped + remaining, curve)
+    return _ELIMINATION[key]
+
+
+def kept_features(spark: SparkSession, data_dir: str, keep: int = KEEP_FEATURES) -> list[int]:
+    order, _ = elimination(spark, data_dir)
+    return sorted(order[len(order) - keep:])
+
+
 def eliminate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature ranks from recursive elimination down to 15: survivors rank 1, the last dropped 2, ..."""
-    train, _ = split_rows(spark, data_dir)
-    dropped, kept, _ = elimination_order(train, KEEP_FEATURES)
+    order, _ = elimination(spark, data_dir)
+    kept = set(order[len(order) - KEEP_FEATURES:])
+    dropped = order[:len(order) - KEEP_FEATURES]
     rank = {f: 1 for f in kept}
     for i, f in enumerate(reversed(dropped)):
         rank[f] = i + 2
@@ -219,7 +244,7 @@ def eliminate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _select_and_fit(spark: SparkSession, data_dir: str):
     train, test = split_rows(spark, data_dir)
-    _, kept, _ = elimination_order(train, KEEP_FEATURES)
+    kept = kept_features(spark, data_dir)
     model = _forest(trees=FOREST_TREES, depth=MAX_DEPTH).fit(ml.with_vector(_label_double(train), keep=kept))
     return model, kept, test
 
@@ -261,8 +286,7 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_count_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy of the forest on the k best features, k = 1..52, from one elimination pass."""
-    train, test = split_rows(spark, data_dir)
-    _, _, curve = elimination_order(train, 1, test)
+    _, curve = elimination(spark, data_dir)
     return spark.createDataFrame(sorted(curve.items()), "k int, accuracy double")
 
 
