@@ -19,7 +19,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from operator import add
 
 import pyarrow as pa
 import sentencepiece
@@ -32,9 +32,10 @@ from tessera.sources.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
+LETTER = r"[^\W\d_²³¹¼½¾]"
 UNKNOWN_SURFACE = " ⁇ "
 REPLACEMENT = "�"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000  # about 200 MB in a Python worker
 CACHED_LENGTH = 64
 OUTPUT_ROWS = 1_000
 
@@ -61,63 +62,60 @@ class MergeVocabulary:
         self.silent = {i for i in special if lib.is_control(i)}
         self.byte_ids = set(self.bytes)
         self.words = re.compile(self._word_pattern())
-        self.cache: dict[str, tuple[int, ...]] = {}
+        self.cache: dict[str, bytes] = {}  # the ids of a word as the bytes of an array
 
     def _word_pattern(self) -> str:
-        """Cut before every run of space marks, and around line breaks, where no piece spans the cut."""
+        """Cut where no piece spans the cut: before space marks, around line breaks and behind letters."""
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             return r"(?s).+"
         if any("\n" in piece and len(piece) > 1 for piece in self.ids):
             return f"{SPACE}*[^{SPACE}]+|{SPACE}+"
-        return f"\n+|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
+        if any(re.search(f"{LETTER}(?!{LETTER}).", piece) for piece in self.ids):
+            return f"\n+|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
+        return f"\n+|{SPACE}*(?:(?!{LETTER})[^{SPACE}\n])*{LETTER}+|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word whose spaces are already marked, by the agenda."""
-        if word in self.ids and len(word) == 1:
-            return [self.ids[word]]
-        symbols: list[str] = list(word)
-        before = list(range(-1, len(symbols) - 1))
-        after = [*range(1, len(symbols)), -1]
-        agenda: list[tuple[float, int, int, str]] = []
-
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right >= 0:
-                merged = symbols[left] + symbols[right]
-                score = self.scores.get(merged)
-                if score is not None:
-                    heapq.heappush(agenda, (-score, left, right, merged))
-
-        for i in range(len(symbols) - 1):
-            offer(i, i + 1)
+        scores, push, pop = self.scores, heapq.heappush, heapq.heappop
+        symbols = list(word)
+        last = len(symbols) - 1
+        before, after = list(range(-1, last)), list(range(1, last + 2))
+        agenda = [(-scores[pair], i, i + 1, pair) for i, pair in enumerate(map(add, symbols, symbols[1:])) if pair in scores]
+        heapq.heapify(agenda)
         while agenda:
-            _, left, right, merged = heapq.heappop(agenda)
+            _, left, right, merged = pop(agenda)
             if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != merged:
                 continue  # one of the two was merged with another symbol meanwhile
             symbols[left], symbols[right] = merged, ""
-            after[left] = after[right]
-            if after[right] >= 0:
-                before[after[right]] = left
-            offer(before[left], left)
-            offer(left, after[left])
+            beyond = after[left] = after[right]
+            if beyond <= last:
+                before[beyond] = left
+                pair = merged + symbols[beyond]
+                if pair in scores:
+                    push(agenda, (-scores[pair], left, beyond, pair))
+            previous = before[left]
+            if previous >= 0:
+                pair = symbols[previous] + merged
+                if pair in scores:
+                    push(agenda, (-scores[pair], previous, left, pair))
         out: list[int] = []
         for symbol in filter(None, symbols):
             i = self.ids.get(symbol)
             out.extend([i] if i is not None else [self.bytes[b] for b in symbol.encode()])
         return out
 
-    def _learn(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
         """Encode new words by the agenda and hold each against the library's own ids."""
-        ids = [tuple(self.merge(w)) for w in words]
+        ids = [self.merge(w) for w in words]
         # The library puts a space mark before a text, so a word is checked behind one more mark
         # or, where it starts with marks already, with one of them left to the library.
         marked = [w.startswith(SPACE) for w in words]
         asked = [w[1:] if m else "\n" + w for w, m in zip(words, marked, strict=True)]
-        lead = tuple(self.library.encode("\n"))
+        lead = len(self.library.encode("\n"))
         for word, got, m, expected in zip(words, ids, marked, self.library.encode(asked, num_threads=1), strict=True):
-            expected = tuple(expected)
-            if word != SPACE and got != (expected if m else expected[len(lead):]):
+            if word != SPACE and got != (expected if m else expected[lead:]):
                 raise ValueError(f"the merged pieces of {word!r} differ from the library's")
-        return dict(zip(words, ids, strict=True))
+        return {w: array("i", i).tobytes() for w, i in zip(words, ids, strict=True)}
 
     def encode(self, texts: list[str | None]) -> list[array]:
         """Ids of each text, as the library's ``encode`` gives them."""
@@ -125,7 +123,7 @@ class MergeVocabulary:
         new = {w for words in split for w in words if w not in self.cache}
         if new:
             self.cache.update(self._learn(sorted(new)))
-        out = [array("i", chain.from_iterable(map(self.cache.__getitem__, words))) for words in split]
+        out = [array("i", b"".join(map(self.cache.__getitem__, words))) for words in split]
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
         for w in new:
