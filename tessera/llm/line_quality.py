@@ -6,7 +6,8 @@ line's probability of being good; their mean, weighted by line length, is the sc
 document. Training lines bear the label of their document.
 
 Null texts count as empty; an empty text is one empty line and gets a score like any other.
-Repeated rows are scored alike and empty tables give empty results. Without labels of both
+Repeated rows are scored alike, empty tables give empty results, and an input column named
+like the score is overwritten. Without labels of both
 kinds there is nothing to learn from, and every score is the share of good labels (1 if none).
 """
 
@@ -181,9 +182,8 @@ def train_line_model(labelled: DataFrame, text: str = "text", label: str = "qual
 
 def score_quality(df: DataFrame, model: LineModel, text: str = "text", score: str = "score") -> DataFrame:
     """``df`` with the score of each whole text, from 0 (bad) to 1 (good)."""
-    if score.lower() in {c.lower() for c in df.columns}:
-        raise ValueError(f"the table already has a column named {score}")
     ship_package(df.sparkSession)
+    df = df.drop(*[c for c in df.columns if c.lower() == score.lower()])
     at = df.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -99,10 +99,11 @@ def phrase_matches(texts: DataFrame, phrases: DataFrame, slop: int = 0) -> DataF
 
 def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text: str = "text",
                   item_id: str = "item_id", item_text: str = "text", size: int = PHRASE_WORDS) -> DataFrame:
-    """(id_col, n_words, n_hit, items, contaminated) for each row of ``docs``.
+    """(id_col, digest, n_words, n_hit, items, contaminated) for each row of ``docs``.
 
-    ``n_hit`` counts the words inside any exact phrase, each once; ``items`` lists the items
-    found, in string order.
+    ``digest`` is ``xxhash64`` of the text (null: empty) and tells rows of one id apart. ``n_hit``
+    counts the words inside any exact phrase, each once; ``items`` lists the items found, in
+    string order.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("digest"), F.col(text).alias("text"))
@@ -120,7 +121,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
                     F.array_sort(F.array_distinct(F.flatten("found"))).alias("items")))
     rows = texts.select("id", "digest", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(ANY_WORD)).cast("long").alias("n_words"))
     out = rows.join(hits, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left")
-    return out.select(F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+    return out.select(F.col("id").alias(id_col), "digest", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                       F.coalesce("items", F.array().cast("array<string>")).alias("items"),
                       F.col("n_hit").isNotNull().alias("contaminated"))
 

@@ -8,8 +8,8 @@ a bounded cache. Every batch of words that the agenda encodes is checked against
 sentencepiece library before it is used.
 
 Null texts count as empty and have no ids; empty tables give empty results; repeated rows
-are encoded alike; extra columns pass through unless they are named like a result column,
-which raises ``ValueError``.
+are encoded alike; extra columns pass through, but for those named like a result column,
+which are overwritten.
 """
 
 from __future__ import annotations
@@ -183,9 +183,8 @@ def encode_pieces(df: DataFrame, model: bytes, text: str = "text", ids: str = "i
                   decoded: str | None = None) -> DataFrame:
     """``df`` with the piece ids of ``text`` and, if named, the text decoded from them again."""
     added = [c for c in (ids, decoded) if c]
-    if clash := {c.lower() for c in df.columns} & {c.lower() for c in added}:
-        raise ValueError(f"the table already has columns named {sorted(clash)}")
     ship_package(df.sparkSession)
+    df = df.drop(*[c for c in df.columns if c.lower() in {a.lower() for a in added}])
     at = df.columns.index(text)
     schema = T.StructType([*df.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType(), False), False)])
     if decoded:

@@ -5,7 +5,6 @@ import os
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import line_quality as lq
@@ -55,5 +54,4 @@ def test_odd_rows_and_missing_labels(spark):
     got = lq.score_quality(df, lq.train_line_model(mixed)).collect()
     assert len(got) == 5 and all(0 <= r.score <= 1 for r in got)
     assert lq.score_quality(df.limit(0), model).count() == 0
-    with pytest.raises(ValueError, match="already has"):
-        lq.score_quality(df.withColumnRenamed("lang", "Score"), model)
+    assert lq.score_quality(df.withColumnRenamed("lang", "Score"), model).columns == ["doc_id", "text", "score"]

@@ -41,7 +41,7 @@ def test_equals_plain_search(spark):
         docs.append((i, rng.choice([" ", ", ", "\n"]).join(text)))
     docs.append((99, "a b " * 3000))
     got = pi.contamination(spark.createDataFrame(docs, "doc_id long, text string"),
-                           spark.createDataFrame(items, "item_id long, text string"), size=5).collect()
+                           spark.createDataFrame(items, "item_id long, text string"), size=5).drop("digest").collect()
     assert sorted(map(tuple, got), key=repr) == brute_force(docs, items, 5)
 
 
@@ -56,5 +56,5 @@ def test_proximity(spark):
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b", "x")], "doc_id long, text string, items string")
     items = spark.createDataFrame([], "item_id long, text string")
-    assert [tuple(r) for r in pi.contamination(docs, items).collect()] == [(1, 2, 0, [], False)]
+    assert [tuple(r) for r in pi.contamination(docs, items).drop("digest").collect()] == [(1, 2, 0, [], False)]
     assert pi.contamination(docs.limit(0), items).count() == 0

@@ -45,5 +45,4 @@ def test_rows_with_nulls_repeats_and_extra_columns(spark, model):
     assert [len(r.ids) for r in got if r.doc_id == 2] == [0, 0]
     assert [r.back for r in got if r.doc_id == 3] == ["z " * 20000]
     assert encode_pieces(df.limit(0), model).count() == 0
-    with pytest.raises(ValueError, match="already has"):
-        encode_pieces(df.withColumnRenamed("lang", "IDS"), model)
+    assert encode_pieces(df.withColumnRenamed("lang", "IDS"), model).columns == ["doc_id", "text", "ids"]
