@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -105,6 +106,7 @@ class Page(HTMLParser):
         return [(path, text) for path, parts in self.blocks if (text := " ".join("".join(parts).split()))]
 
 
+@lru_cache(100_000)
 def named_apart(path: str) -> bool:
     """Whether a tag or class on the path says that the text isn't part of an article."""
     inside = False
@@ -116,14 +118,16 @@ def named_apart(path: str) -> bool:
     return False
 
 
+@lru_cache(100_000)
 def _plain_article(path: str) -> bool:
     return bool(re.search(r"/(article|main)(\.[^/]*)?(/[^/.]*)*$", path))
 
 
-def _above(path: str) -> list[str]:
+@lru_cache(100_000)
+def _above(path: str) -> tuple[str, ...]:
     """The path itself and the paths of all elements around it."""
     steps = path.split("/")
-    return ["/".join(steps[:k]) for k in range(2, len(steps) + 1)]
+    return tuple("/".join(steps[:k]) for k in range(2, len(steps) + 1))
 
 
 def style_nodes(html: str) -> list[tuple[str, int, int]]:
@@ -145,8 +149,7 @@ def main_text(html: str | None, dull: set[str]) -> str:
     would lose all its text to dull branches, being a copy of its neighbours, keeps them.
     """
     blocks = Page(html or "").texts()
-    apart = {path: named_apart(path) for path in {path for path, _ in blocks}}
-    blocks = [(path, text) for path, text in blocks if not apart[path]]
+    blocks = [(path, text) for path, text in blocks if not named_apart(path)]
     kept = [(path, text) for path, text in blocks if dull.isdisjoint(_above(path))] or blocks
     article = [text for path, text in kept if re.search(r"/(article|main)[./]|/(article|main)$", path)]
     return "\n".join(article or [text for _, text in kept])
