@@ -3,7 +3,7 @@
 Iterative searches are DataFrame loops: one join per level or round, the
 frontier or label table checkpointed to the shared checkpoint folder after each
 round (bounded plans, restart-safe), and a driver-side count as the only stop
-test. Loops that hit their round limit raise instead of returning partial labels.
+test. Connected components raise at their round limit instead of returning partial labels.
 """
 
 from __future__ import annotations
@@ -188,59 +188,63 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")
 
 
-def _propagate_min(labels: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
+def _propagate_min(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """Forward min-label propagation along edges (src -> dst) until nothing changes.
 
     ``labels`` is (id, color); ``edges`` must only join vertices of one group.
     """
-    for _ in range(max_rounds):
+    while True:
         pushed = edges.join(labels, edges["src"] == labels["id"]).select(F.col("dst").alias("id"), F.col("color"))
+        old = labels.select("id", F.col("color").alias("_old"))
         new = labels.unionByName(pushed).groupBy("id").agg(F.min("color").alias("color"))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("color", "_old"), "id").filter(
-            F.col("color") != F.col("_old")).limit(1).count()
-        labels = new
-        if not changed:
+        new = cut_lineage(new.join(old, "id"))
+        labels = new.select("id", "color")
+        if new.filter("color != _old").isEmpty():
             return labels
-    raise RuntimeError(f"label propagation did not converge within {max_rounds} rounds")
 
 
-def strong_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _trim_ends(edges: DataFrame) -> DataFrame:
+    """Edges left after removing, again and again, vertices that no edge enters or none leaves.
+
+    Such a vertex lies on no cycle, so it is a component of its own.
+    """
+    while True:
+        both = edges.select(F.col("src").alias("id")).distinct().join(edges.select(F.col("dst").alias("id")).distinct(), "id")
+        inner = cut_lineage(edges.join(both.withColumnRenamed("id", "src"), "src", "left_semi")
+                            .join(both.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+        if inner.count() == edges.count():
+            return inner
+        edges = inner
+
+
+def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) with component the smallest id among vertices mutually reachable with it.
 
-    Forward-backward colouring: every vertex takes the smallest id that reaches
-    it (that vertex is the colour's root); the vertices of a colour that reach
-    the root backwards form the root's component, which is the smallest id in
-    it. Assigned vertices leave the graph and the colouring repeats; edges
-    between colours are dropped since they cannot lie inside a component.
+    Vertices on no cycle are trimmed first. Forward-backward colouring follows: every vertex
+    takes the smallest id that reaches it (that vertex is the colour's root); the vertices of
+    a colour that reach the root backwards form the root's component. Assigned vertices leave
+    the graph, edges between colours are dropped since they cannot lie inside a component,
+    and the steps repeat until no edge is left. A component that spans n hops takes n rounds.
     """
-    remaining = cut_lineage(vertices.select("id").distinct())
-    e = cut_lineage(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct())
+    ids = cut_lineage(vertices.select("id").distinct())
+    e = _trim_ends(cut_lineage(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()))
     done: DataFrame | None = None
-    for _ in range(max_rounds):
-        if remaining.isEmpty():
-            return done.select("id", "component")
-        colors = _propagate_min(remaining.select("id", F.col("id").alias("color")), e, max_rounds)
-        # Keep only edges inside one colour.
+    while not e.isEmpty():
+        inside = e.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+        colors = _propagate_min(cut_lineage(inside.select("id", F.col("id").alias("color"))), e)
         src_c = colors.select(F.col("id").alias("src"), F.col("color").alias("_cs"))
         dst_c = colors.select(F.col("id").alias("dst"), F.col("color").alias("_cd"))
-        same = (e.join(src_c, "src").join(dst_c, "dst").filter(F.col("_cs") == F.col("_cd"))
-                .select("src", "dst", F.col("_cs").alias("color")))
-        same = cut_lineage(same)
-        # Backward search from each root inside its colour.
-        marked = colors.filter(F.col("id") == F.col("color"))
-        for _ in range(max_rounds):
-            back = same.join(marked, (same["dst"] == marked["id"]) & (same["color"] == marked["color"]))
-            grown = cut_lineage(marked.unionByName(back.select(F.col("src").alias("id"), same["color"])).distinct())
-            if grown.count() == marked.count():
-                marked = grown
-                break
-            marked = grown
-        else:
-            raise RuntimeError("backward search did not converge")
+        same = cut_lineage(e.join(src_c, "src").join(dst_c, "dst").filter(F.col("_cs") == F.col("_cd"))
+                           .select("src", "dst", F.col("_cs").alias("color")))
+        marked = fresh = colors.filter(F.col("id") == F.col("color"))
+        while not fresh.isEmpty():
+            back = same.join(fresh.withColumnRenamed("id", "dst"), ["dst", "color"]).select(F.col("src").alias("id"), "color").distinct()
+            fresh = cut_lineage(back.join(marked, ["id", "color"], "left_anti"))
+            marked = cut_lineage(marked.select("id", "color").unionByName(fresh.select("id", "color")))
         found = marked.select("id", F.col("color").alias("component"))
         done = found if done is None else cut_lineage(done.unionByName(found))
-        remaining = cut_lineage(remaining.join(found, "id", "left_anti"))
-        e = cut_lineage(same.select("src", "dst").join(found.select(F.col("id").alias("src")), "src", "left_anti")
-                        .join(found.select(F.col("id").alias("dst")), "dst", "left_anti"))
-    raise RuntimeError(f"strong components did not converge within {max_rounds} rounds")
+        e = _trim_ends(cut_lineage(same.select("src", "dst").join(found.select(F.col("id").alias("src")), "src", "left_anti")
+                                   .join(found.select(F.col("id").alias("dst")), "dst", "left_anti")))
+    if done is None:
+        return ids.select("id", F.col("id").alias("component"))
+    return ids.join(done, "id", "left").select("id", F.coalesce("component", "id").alias("component"))

@@ -8,6 +8,8 @@ NumPy on Arrow batches. Spark forms the groups with a shuffle on their keys.
 
 from __future__ import annotations
 
+from math import fsum
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -120,6 +122,19 @@ def grid_cells(left: DataFrame, left_keys: list[str], right: DataFrame, right_ke
     return lb, rb
 
 
+def _exact_peak(x: np.ndarray, y: np.ndarray, approximate: np.ndarray) -> tuple[float, int]:
+    """Highest correlation and its smallest lag; lags that rounding may have swapped are summed exactly."""
+    slack = 1e-9 * float(np.linalg.norm(x) * np.linalg.norm(y))
+    best = (-np.inf, 0)
+    for k in np.flatnonzero(approximate >= approximate.max() - slack):
+        lag = int(k) - (len(x) - 1)
+        start, stop = max(0, -lag), min(len(x), len(y) - lag)
+        total = fsum(x[start:stop] * y[start + lag:stop + lag])
+        if total > best[0]:
+            best = (total, lag)
+    return best
+
+
 def best_xcorr(probes: DataFrame, candidates: DataFrame, probe_rows: int = 64, candidate_rows: int = 16) -> DataFrame:
     """(probe_day, label, candidate_day, lag, peak): per probe, the candidate with the highest raw cross-correlation.
 
@@ -148,9 +163,7 @@ def best_xcorr(probes: DataFrame, candidates: DataFrame, probe_rows: int = 64, c
                 c = np.fft.irfft(np.fft.rfft(y, nfft) * np.conj(np.fft.rfft(x, nfft)), nfft)
                 # lags -(len(x)-1) .. len(y)-1, negative lags wrap to the end
                 full = np.concatenate([c[nfft - (len(x) - 1):], c[:len(y)]]) if len(x) > 1 else c[:len(y)]
-                k = int(np.argmax(full))
-                peak = float(full[k])
-                lag = k - (len(x) - 1)
+                peak, lag = _exact_peak(x, y, full)
                 cand = (peak, -day, -lag)
                 if best is None or cand > best[0]:
                     best = (cand, day, lag, peak)

@@ -21,6 +21,7 @@ from tessera.operators import ml
 from tessera.plans import set_a
 from tessera.session import cut_lineage, output_dir
 from tessera.sources.sinks import write_table
+from tessera.sources.tables import table_path
 
 KEYS = ["rec_day", "label", "seg"]
 N_FEATURES = 52
@@ -33,16 +34,23 @@ MAX_DEPTH = 30
 KEEP_FEATURES = 15
 
 
-_ROWS: dict[tuple[str, str], DataFrame] = {}
+_ROWS: dict[tuple, DataFrame] = {}
+
+
+def _recordings_version(spark: SparkSession, data_dir: str) -> tuple:
+    """The application and the names, lengths and times of the recordings' files: what is kept holds for these."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, "physio_a"))
+    rows = files.select("path", "length", "modificationTime").collect()
+    return (spark.sparkContext.applicationId, *sorted((r.path, r.length, r.modificationTime) for r in rows))
 
 
 def emotion_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized rows without null features, checkpointed: every learner below iterates over them.
 
-    The table is materialised once per Spark application and data folder and
+    The table is materialised once per Spark application and state of the recordings and
     shared by the classifier and search jobs run in that application.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = _recordings_version(spark, data_dir)
     if key not in _ROWS:
         rows = ml.complete_rows(set_a.standardize_features(spark, data_dir))
         _ROWS[key] = cut_lineage(rows.withColumn("label", F.col("label").cast("int")))
@@ -206,7 +214,7 @@ def elimination_order(train: DataFrame, keep: int = 1, test: DataFrame | None =
     return dropped, remaining, curve
 
 
-_ELIMINATION: dict[tuple[str, str], tuple[list[int], dict[int, float]]] = {}
+_ELIMINATION: dict[tuple, tuple[list[int], dict[int, float]]] = {}
 
 
 def elimination(spark: SparkSession, data_dir: str) -> tuple[list[int], dict[int, float]]:
@@ -217,7 +225,7 @@ def elimination(spark: SparkSession, data_dir: str) -> tuple[list[int], dict[int
     first 37 steps of this pass; the pass runs once per application and data
     folder and serves the selection, model and curve jobs.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    key = _recordings_version(spark, data_dir)
     if key not in _ELIMINATION:
         train, test = split_rows(spark, data_dir)
         dropped, remaining, curve = elimination_order(train, 1, test)
@@ -372,7 +380,7 @@ def holdout_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_grid_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold stratified cross-validation of forest size x depth (depth capped at 30, the capped value reported)."""
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+    from pyspark.ml.tuning import CrossValidator
 
     train, _ = split_rows(spark, data_dir)
     folded = ml.stratified_folds(train, KEYS, "label", FOREST_FOLDS, SEED)
@@ -380,7 +388,6 @@ def forest_grid_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     data = cut_lineage(data)
     forest = _forest(seed=SEED)
     configs = sorted({(t, min(d, MAX_DEPTH)) for t in FOREST_TREE_GRID for d in FOREST_DEPTH_GRID})
-    grid = ParamGridBuilder().addGrid(forest.numTrees, [t for t, _ in configs]).build()
     grid = [{forest.numTrees: t, forest.maxDepth: d} for t, d in configs]
     evaluator = MulticlassClassificationEvaluator(labelCol="_y", predictionCol="prediction", metricName="accuracy")
     cv = CrossValidator(estimator=forest, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
@@ -398,8 +405,9 @@ NET_LAYERS = [N_FEATURES, 128, 80, N_CLASSES]
 PATIENCE = 500
 MAX_EPOCHS = 10_000
 RUNS = 10
-SEARCH_EPOCHS = 200
+SEARCH_EPOCHS = 1_000
 SEARCH_TRIALS = 10
+SEARCH_PATIENCE = 50
 SEARCH_REPEATS = 3
 WIDTHS = list(range(8, 33, 4))
 
@@ -453,16 +461,19 @@ def _draw(rng: np.random.Generator) -> tuple[list[int], float]:
 
 
 def _fit_trials(data: DataFrame, trials: list[tuple[list[int], float]], repeats: int, epochs: int,
-                seed: int) -> list[float]:
-    """Mean final validation accuracy of each trial over ``repeats`` seeds, all models in shared passes."""
+                seed: int, patience: int | None = None) -> list[float]:
+    """Mean final validation accuracy of each trial over ``repeats`` seeds, all models in shared passes.
+
+    With ``patience`` a fit may stop early and counts with the accuracy of its best epoch."""
     from tessera.operators import nets
 
     models = {}
     for t, (widths, lr) in enumerate(trials):
         for r in range(repeats):
             models[t * repeats + r] = nets.Net([N_FEATURES, *widths, N_CLASSES], lr, seed + 1000 * t + r)
-    hist = nets.train(data, models, epochs)
-    return [float(np.nanmean([hist[t * repeats + r].epochs[-1][2] for r in range(repeats)]))
+    hist = nets.train(data, models, epochs, patience)
+    final = {k: next((a for e, _, a in h.epochs if patience and e == h.best_epoch), h.epochs[-1][2]) for k, h in hist.items()}
+    return [float(np.nanmean([final[t * repeats + r] for r in range(repeats)]))
             for t in range(len(trials))]
 
 
@@ -480,7 +491,8 @@ def hyperband_search(spark: SparkSession, data_dir: str, seed: int = SEED, confi
                      min_epochs: int = 9) -> DataFrame:
     """Successive halving: 27 settings get 9 epochs, the best third continues with three times the budget.
 
-    Survivors keep training from their weights; one row per setting and round
+    Survivors keep training from their weights, the last one until its validation loss stalls
+    or 10,000 epochs are reached; one row per setting and round
     with the cumulative epoch budget and the validation accuracy reached.
     """
     from tessera.operators import nets
@@ -495,6 +507,8 @@ def hyperband_search(spark: SparkSession, data_dir: str, seed: int = SEED, confi
         scores = {t: hist[t].epochs[-1][2] if hist[t].epochs else 0.0 for t in alive}
         rows += [(t, trials[t][0], trials[t][1], rnd, budget, float(scores[t])) for t in alive]
         if len(alive) == 1:
+            last = nets.train(data, {t: models[t] for t in alive}, MAX_EPOCHS - budget, SEARCH_PATIENCE)[alive[0]]
+            rows.append((alive[0], *trials[alive[0]], rnd + 1, budget + len(last.epochs), float(max(a for _, _, a in last.epochs))))
             break
         keep = max(1, len(alive) // eta)
         alive = sorted(alive, key=lambda t: (-scores[t], t))[:keep]
@@ -531,24 +545,31 @@ def _expected_improvement(x_seen: np.ndarray, y_seen: np.ndarray, x_new: np.ndar
     return (mu - y_seen.max()) * cdf + sd * pdf
 
 
-def bayesian_search(spark: SparkSession, data_dir: str, seed: int = SEED, trials: int = 10, initial: int = 4,
-                    repeats: int = 3, epochs: int = 60) -> DataFrame:
-    """Each setting after the first four is the candidate with the highest expected improvement under a
-    Gaussian process fitted to the earlier trials' scores (the trial table is small, so it lives on the driver)."""
+def bayesian_search(spark: SparkSession, data_dir: str, seed: int = SEED, trials: int = 20, together: int = 5,
+                    repeats: int = 10) -> DataFrame:
+    """Twenty settings of ten fits each, proposed five at a time from the scores of earlier ones.
+
+    After the first five, a proposal is the candidate with the highest expected improvement under
+    a Gaussian process fitted to the trials so far; one proposed earlier in the same five counts
+    with its expected score. The fits of five settings share their passes over the data and stop
+    when the validation loss stalls."""
     rng = np.random.default_rng(seed)
     data = network_data(spark, data_dir)
     done: list[tuple[list[int], float, float]] = []
-    for t in range(trials):
-        if t < initial:
-            widths, lr = _draw(rng)
-        else:
-            cands = [_draw(rng) for _ in range(200)]
-            xs = np.stack([_encode(d[0], d[1]) for d in done])
-            ys = np.array([d[2] for d in done])
-            ei = _expected_improvement(xs, ys, np.stack([_encode(w, lr) for w, lr in cands]))
-            widths, lr = cands[int(np.argmax(ei))]
-        score = _fit_trials(data, [(widths, lr)], repeats, epochs, seed + t)[0]
-        done.append((widths, lr, score))
+    while len(done) < trials:
+        batch: list[tuple[list[int], float]] = []
+        assumed = list(done)
+        for _ in range(min(together, trials - len(done))):
+            if done:
+                cands = [_draw(rng) for _ in range(200)]
+                xs, ys = np.stack([_encode(w, lr) for w, lr, _ in assumed]), np.array([score for _, _, score in assumed])
+                gain = _expected_improvement(xs, ys, np.stack([_encode(w, lr) for w, lr in cands]))
+                batch.append(cands[int(np.argmax(gain))])
+                assumed.append((*batch[-1], float(ys.mean())))
+            else:
+                batch.append(_draw(rng))
+        scores = _fit_trials(data, batch, repeats, MAX_EPOCHS, seed + len(done), SEARCH_PATIENCE)
+        done += [(widths, lr, score) for (widths, lr), score in zip(batch, scores)]
     rows = [(i, w, lr, sc) for i, (w, lr, sc) in enumerate(done)]
     record = spark.createDataFrame(rows, "trial int, layers array<int>, learning_rate double, score double")
     return write_table(record, output_dir(spark, "bayesian_search") + "/trials")

@@ -18,10 +18,15 @@ def _people(spark: SparkSession, data_dir: str) -> DataFrame:
 def people_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load people with a declared schema and report each column's position, name, type and nullability.
 
-    The declared schema is enforced by the reader: a file whose columns have
-    other types fails the load instead of being coerced.
+    The file must have the declared columns, in order and of the declared types; otherwise
+    the load fails with ``ValueError``. All rows are read, so damaged data fails here as well.
     """
-    loaded = read_typed(spark, table_path(data_dir, "people"), SCHEMAS["people"])
+    path, declared = table_path(data_dir, "people"), SCHEMAS["people"]
+    own = [(f.name, f.dataType) for f in spark.read.parquet(path).schema.fields]
+    if own != [(f.name, f.dataType) for f in declared.fields]:
+        raise ValueError(f"people has columns {own}, not the declared ones")
+    loaded = read_typed(spark, path, declared)
+    loaded.agg(F.max(F.xxhash64(*loaded.columns))).collect()
     return describe_schema(loaded)
 
 

@@ -264,11 +264,14 @@ def _band_shares(psd: DataFrame) -> DataFrame:
     total = F.sum("psd").over(Window.partitionBy("rec_day", "label"))
     shared = psd.withColumn("_total", total).filter(F.col("bin") < BANDS * BAND_BINS)
     return shared.groupBy("rec_day", "label", F.floor(F.col("bin") / BAND_BINS).cast("int").alias("band")).agg(
-        (F.sum("psd") / F.first("_total")).alias("share"))
+        F.try_divide(F.sum("psd"), F.first("_total")).alias("share"))
 
 
 def band_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of spectral power in bins 0-9, 10-19, 20-29 and 30-39 of each RESP residual piece (f7..f10)."""
+    """Share of spectral power in bins 0-9, 10-19, 20-29 and 30-39 of each RESP residual piece (f7..f10).
+
+    A piece without any power, as the only one of its day, has null shares.
+    """
     return _band_shares(welch_psd(spark, data_dir))
 
 

@@ -339,3 +339,38 @@ def test_segment_features_brute_force(spark):
                              round(mad2 / (stats[4] + eps), 2)]
         for g, w in zip(got[seg], want):
             assert (g is None and w is None) or np.isclose(g, w, rtol=1e-9, atol=1e-12)
+
+
+def test_strong_components_of_long_chains_and_rings(spark):
+    """Chains and rings longer than any fixed number of rounds would allow are labelled in full."""
+    from tessera.operators.graph import strong_components
+
+    edges = [(i, i + 1) for i in range(40)] + [(100 + i, 100 + (i + 1) % 30) for i in range(30)] + [(5, 105), (7, 7)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    ids = spark.createDataFrame([(i,) for i in [*range(41), *range(100, 130), 500]], "id long")
+    got = {r.id: r.component for r in strong_components(ids, df).collect()}
+    assert got == {i: i for i in [*range(41), 500]} | {i: 100 for i in range(100, 130)}
+
+
+def test_exact_ties_of_correlation_go_to_the_smallest_lag():
+    import numpy as np
+
+    from tessera.operators.spectra import _exact_peak
+
+    rng = np.random.default_rng(3)
+    for _ in range(50):
+        x = rng.normal(size=37) * 100
+        y = np.concatenate([x, np.zeros(50), x, np.zeros(50), x])
+        full = np.correlate(y, x, "full") + rng.normal(size=len(x) + len(y) - 1) * 1e-9
+        assert _exact_peak(x, y, full)[1] == 0
+
+
+def test_people_with_other_columns_are_rejected(spark, tmp_path):
+    from tessera.plans.people import people_typed_load
+
+    good = spark.createDataFrame([(1, "A", 20, None)], "person_id long, name string, age int, friends int")
+    good.write.parquet(f"{tmp_path}/good/people.parquet")
+    good.withColumn("age", good.age.cast("string")).write.parquet(f"{tmp_path}/bad/people.parquet")
+    assert [r.type for r in people_typed_load(spark, f"{tmp_path}/good").collect()] == ["bigint", "string", "int", "int"]
+    with pytest.raises(ValueError, match="declared"):
+        people_typed_load(spark, f"{tmp_path}/bad")
