@@ -202,9 +202,14 @@ def score_quality(df: DataFrame, model: LineModel, text: str = "text", score: st
     return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(score, T.DoubleType(), False)]))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their quality label, without those held out for testing."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id").filter(f"NOT {HELD_OUT}")
+def labelled_documents(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """Texts of at most ``documents`` labelled rows, none of them held out for testing.
+
+    The rows are chosen from the labels alone, so no other text moves.
+    """
+    chosen = (labels.filter(f"quality IS NOT NULL AND NOT {HELD_OUT}").select("doc_id", "quality")
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(documents))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
