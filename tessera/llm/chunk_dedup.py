@@ -56,7 +56,7 @@ def smallest_nearby(h: np.ndarray, reach: int = REACH) -> np.ndarray:
         width += step
     after = np.concatenate([ahead[1:], np.full(1, np.iinfo(h.dtype).max, h.dtype)])[:len(h)]
     before = np.full(len(h), np.iinfo(h.dtype).max, h.dtype)
-    before[reach:] = ahead[:len(h) - reach]
+    before[reach:] = ahead[:max(0, len(h) - reach)]
     return (h < before) & (h <= after) & (np.arange(len(h)) >= reach)
 
 
@@ -69,7 +69,8 @@ def chunk_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
         return none, none, none, none, np.zeros(len(offsets), np.int64)
     at = np.flatnonzero(smallest_nearby(gear_hashes(data)))
     row = np.searchsorted(offsets, at, "right") - 1
-    at = at[at - offsets[row] >= WINDOW + REACH]  # else bytes of the text before would decide
+    # Nearer to either end of a text, bytes of its neighbours in the batch would decide.
+    at = at[(at - offsets[row] >= WINDOW + REACH) & (offsets[row + 1] - at > REACH)]
     first_words = np.searchsorted(starts, offsets)
     cuts = np.unique(np.concatenate([np.searchsorted(starts, at), first_words]))
     cuts = cuts[cuts < len(starts)]
@@ -133,8 +134,10 @@ def cut_repeated_passages(df: DataFrame, id_col: str = "doc_id", text: str = "te
     marks = write_table(marks, scratch_path(spark, "passages"))
 
     same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_digest"))
-    touched = df.join(broadcast_if_small(marks), same).select(*df.columns, "_spare")
-    rest = df.join(broadcast_if_small(marks.select("_id", "_digest")), same, "left_anti")
+    keys = broadcast_if_small(marks.select(F.col("_id").alias("_key"), F.col("_digest").alias("_key_digest")))
+    named = F.col(id_col).cast("long").eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_key_digest"))
+    touched = df.join(keys, named, "left_semi").join(marks, same).select(*df.columns, "_spare")
+    rest = df.join(keys, named, "left_anti")
     at = df.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,10 @@ def test_chunks_depend_on_nearby_text_only():
     moved = prose(rng, 7) + " inserted " + text[:4000] + " again " + text[4000:]
     a, b = (set(cd.chunk_texts(pa.array(["other", t, None]))[0].tolist()) for t in (text, moved))
     assert len(a - b) <= 6 and len(a) > 150
-    assert cd.chunk_texts(pa.array(["other", text]))[0][1:].tolist() == cd.chunk_texts(pa.array([text]))[0].tolist()
+    for _ in range(300):  # the texts around it in a batch change nothing
+        short, other = prose(rng, rng.randrange(1, 60)), prose(rng, 40)
+        digests, _, _, _, first = cd.chunk_texts(pa.array([other, short, other[::-1]]))
+        assert digests[first[1]:first[2]].tolist() == cd.chunk_texts(pa.array([short]))[0].tolist()
 
 
 def test_planted_passages_go_and_the_rest_stays(spark):
