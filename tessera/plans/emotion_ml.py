@@ -568,7 +568,7 @@ def bayesian_search(spark: SparkSession, data_dir: str, seed: int = SEED, trials
                 assumed.append((*batch[-1], float(ys.mean())))
             else:
                 batch.append(_draw(rng))
-        scores = _fit_trials(data, batch, repeats, MAX_EPOCHS, seed + len(done), SEARCH_PATIENCE)
+        scores = _fit_trials(data, batch, repeats, SEARCH_EPOCHS, seed + len(done), SEARCH_PATIENCE)
         done += [(widths, lr, score) for (widths, lr), score in zip(batch, scores)]
     rows = [(i, w, lr, sc) for i, (w, lr, sc) in enumerate(done)]
     record = spark.createDataFrame(rows, "trial int, layers array<int>, learning_rate double, score double")
