@@ -248,3 +248,27 @@ def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     if done is None:
         return ids.select("id", F.col("id").alias("component"))
     return ids.join(done, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+    """(id, rank): a vertex hands ``damping`` of its rank on along its edges, in equal shares.
+
+    The rest, and what vertices without a leaving edge would hand on, goes to all vertices
+    alike; ranks sum to 1. Steps repeat until none changes a rank by more than ``tolerance`` of it.
+    """
+    leaving = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
+    shares = cut_lineage(edges.join(leaving, "src").select("src", "dst", (F.lit(damping) / F.col("_out")).alias("_share")))
+    ids = cut_lineage(vertices.select("id").distinct().join(leaving, F.col("id") == F.col("src"), "left")
+                      .select("id", F.col("_out").isNull().alias("_ends")))
+    total = ids.count()
+    ranks = ids.withColumn("rank", F.lit(1.0 / max(total, 1))).withColumn("_was", F.lit(0.0))
+    while True:
+        change = F.max(F.abs(F.col("rank") - F.col("_was")) / F.col("rank"))
+        state = ranks.agg(change.alias("change"), F.sum(F.when(F.col("_ends"), F.col("rank"))).alias("ended")).first()
+        if state["change"] is None or state["change"] <= tolerance:
+            return ranks.select("id", "rank")
+        even = (1.0 - damping + damping * (state["ended"] or 0.0)) / total
+        arriving = (shares.join(ranks, F.col("src") == F.col("id"))
+                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("_share")).alias("_in")))
+        ranks = cut_lineage(ranks.join(arriving, F.col("id") == F.col("dst"), "left").select(
+            "id", "_ends", (F.coalesce("_in", F.lit(0.0)) + F.lit(even)).alias("rank"), F.col("rank").alias("_was")))

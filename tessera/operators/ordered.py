@@ -178,3 +178,26 @@ def dense_ids(df: DataFrame, col: str, name: str = "dense_id", start: int = 1) -
     distinct = df.select(col).distinct()
     numbered = global_row_number(distinct, [F.col(col).asc()], "_pos")
     return numbered.select(col, (F.col("_pos") + F.lit(start - 1)).cast("long").alias(name))
+
+
+def visits(df: DataFrame, key: str, ts: str, totals: dict[str, Column], gap_s: int = 1800,
+           chunk_s: int = 86_400) -> DataFrame:
+    """(key, start_ts, end_ts, totals...): rows of a key up to ``gap_s`` seconds apart are one visit.
+
+    ``totals`` maps names to what each row adds to its visit. Rows are summed per time first and
+    joined to visits within chunks of ``chunk_s`` seconds, so a busy key is cut by time; only the
+    few visits of each chunk are then joined across chunk borders.
+    """
+    sums = [F.sum(c).alias(c) for c in totals]
+    moments = (df.select(key, F.col(ts).alias("start_ts"), F.col(ts).alias("end_ts"), *[c.alias(n) for n, c in totals.items()])
+               .groupBy(key, "start_ts", "end_ts").agg(*sums)
+               .withColumn("_chunk", F.floor(F.unix_seconds("start_ts") / F.lit(chunk_s))))
+
+    def joined(parts: DataFrame, within: list[str]) -> DataFrame:
+        order = Window.partitionBy(*within).orderBy("start_ts")
+        silence = F.unix_micros("start_ts") - F.unix_micros(F.lag("end_ts").over(order))
+        begun = parts.withColumn("_new", F.when(silence <= gap_s * 1_000_000, 0).otherwise(1))
+        numbered = begun.withColumn("_visit", F.sum("_new").over(order))
+        return numbered.groupBy(*within, "_visit").agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), *sums)
+
+    return joined(joined(moments, [key, "_chunk"]), [key]).select(key, "start_ts", "end_ts", *totals)

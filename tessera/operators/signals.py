@@ -19,6 +19,7 @@ EPS = 2.0 ** -52
 SET_A_CHANNELS = ["EMG", "BVP", "GSR", "RESP"]
 SET_B_CHANNELS = ["BVP", "HR", "GSR", "RESP", "EMG"]
 N_CLASSES = 8
+LAGS = (1, 2)
 
 
 def finite_or_null(x: Column | str) -> Column:
@@ -82,7 +83,7 @@ def neighbourhood_sums(wide: DataFrame, k: int = 2) -> DataFrame:
 
 def segment(signals: DataFrame, series: Sequence[str], length_s: float, overlap_s: float, rate: int = 20,
             overlap_col: str | None = None) -> DataFrame:
-    """Adds (seg, pos): each sample appears once per full window covering it.
+    """Adds (seg, pos) and the lagged values: each sample appears once per full window covering it.
 
     W = length·rate samples every S = (length − overlap)·rate. Window seg holds
     t in [seg·S, seg·S + W); only windows that fit in the series (N = max t + 1)
@@ -98,8 +99,9 @@ def segment(signals: DataFrame, series: Sequence[str], length_s: float, overlap_
 
 def _segment_expr(signals: DataFrame, series: Sequence[str], w: Column, s: Column,
                   overlap_col: str | None = None) -> DataFrame:
-    n = F.max("t").over(Window.partitionBy(*series)) + 1
-    staged = signals.withColumn("_n", n)
+    # Earlier samples are looked up once per series, before its samples are copied into windows.
+    earlier = with_lagged(signals, series, "t", LAGS)
+    staged = earlier.withColumn("_n", F.max("t").over(Window.partitionBy(*series)) + 1)
     first = F.greatest(F.lit(0), F.ceil((F.col("t") - w + 1) / s))
     last = F.least(F.floor(F.col("t") / s), F.floor((F.col("_n") - w) / s))
     staged = staged.withColumn("_first", first.cast("int")).withColumn("_last", last.cast("int"))
@@ -145,23 +147,29 @@ def zscore(signals: DataFrame, series: Sequence[str], x: str = "value") -> DataF
 
 
 FEATURES_PER_CHANNEL = 13
+SEGMENT_STATISTICS = ["mean", "median", "max", "min", "std", "var", "range", "skewness", "kurtosis",
+                      "mad1", "mad2", "zmad1", "zmad2"]
+
+
+def segment_statistics(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(keys..., the 13 ``SEGMENT_STATISTICS``) of each segment made by :func:`segment`, unrounded.
+
+    The last four are the mean absolute differences at lags 1 and 2, counted only where both
+    samples lie in the segment, and those over (std + 2^-52).
+    """
+    inside = [F.avg(F.when(F.col("pos") >= k, F.abs(F.col("value") - F.col(f"_lag{k}")))).alias(f"mad{k}") for k in LAGS]
+    stats = segments.groupBy(*keys).agg(*stat_columns(), *inside)
+    return stats.withColumns({f"zmad{k}": F.col(f"mad{k}") / (F.col("std") + F.lit(EPS)) for k in LAGS})
 
 
 def segment_feature_table(segments: DataFrame, recording: Sequence[str], channels: Sequence[int] = (0, 1, 2, 3)) -> DataFrame:
     """(recording..., seg, features): 13 statistics per channel, index 13·channel + f.
 
-    Per (recording, channel, seg): the nine statistics, lag-1 and lag-2 mean
-    absolute differences rounded half-even to 2 places, then those unrounded
-    differences over (std + 2^-52), rounded likewise. Segments must be present on
-    every listed channel.
+    The statistics are those of :func:`segment_statistics`, the last four rounded half-even to
+    2 places. Segments must be present on every listed channel.
     """
-    keys = [*recording, "channel", "seg"]
-    lagged = with_lagged(segments, keys, "pos", (1, 2))
-    stats = lagged.groupBy(*keys).agg(*stat_columns(), mad(1).alias("_m1"), mad(2).alias("_m2"))
-    std_eps = F.col("std") + F.lit(EPS)
-    feats = F.array(
-        "mean", "median", "max", "min", "std", "var", "range", "skewness", "kurtosis",
-        F.bround("_m1", 2), F.bround("_m2", 2), F.bround(F.col("_m1") / std_eps, 2), F.bround(F.col("_m2") / std_eps, 2))
+    stats = segment_statistics(segments, [*recording, "channel", "seg"])
+    feats = F.array(*SEGMENT_STATISTICS[:9], *[F.bround(c, 2) for c in SEGMENT_STATISTICS[9:]])
     per_channel = stats.select(*recording, "seg", "channel", feats.alias("_f"))
     wide = per_channel.groupBy(*recording, "seg").pivot("channel", list(channels)).agg(F.first("_f"))
     cols = [F.col(f"`{c}`") for c in channels]

@@ -201,3 +201,9 @@ WITH RECURSIVE {HERO_GRAPH_CTE},
 reach(a, b) AS (SELECT id, id FROM ids UNION SELECT r.a, e.dst FROM reach r JOIN edges e ON e.src = r.b)
 SELECT r.a AS id, MIN(r.b) AS component FROM reach r JOIN reach q ON q.a = r.b AND q.b = r.a GROUP BY r.a
 """
+
+
+def hero_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of every hero: more for those whom influential heroes link to."""
+    vertices = _vertices(spark, data_dir)
+    return vertices.join(graph.page_rank(vertices, _edges(spark, data_dir)), "id").select("id", "name", "rank")

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.time import epoch_seconds
 from tessera.operators import ordered, recommend
-from tessera.session import output_dir
+from tessera.operators.udf import apply_struct_udf
+from tessera.session import cut_lineage, output_dir
 from tessera.sources.sinks import write_sorted_text, write_table
 from tessera.sources.tables import SCHEMAS, read_table, read_typed, table_path
+from tessera.sources.text import read_delimited
 
 SIMILAR_ITEM = 1
 SIMILAR_MIN_SCORE = 0.97
 SIMILAR_MIN_PAIRS = 50
 SIMILAR_K = 10
 LOOKUP_IDS = [1, 2, 3]
+RATING_FILE = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
+    T.StructField("rating", T.IntegerType()), T.StructField("seconds", T.LongType())])
+MOVIE_FILE = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("title", T.StringType())])
 
 CLEAN_RATINGS_CTE = """
 clean AS (
@@ -88,6 +98,13 @@ def lookup_movies(spark: SparkSession, data_dir: str, ids: list[int] | None = No
 LOOKUP_MOVIES_SQL = "SELECT * FROM movies WHERE item_id IN (1, 2, 3)"
 
 
+def rating_files(spark: SparkSession, ratings: str, movies: str) -> DataFrame:
+    """Ratings from tab-separated text, with titles from a '::'-separated Latin-1 dictionary (null if missing)."""
+    rows = read_delimited(spark, ratings, RATING_FILE, "\t")
+    titles = read_delimited(spark, movies, MOVIE_FILE, "::", "ISO-8859-1", escaped=True)
+    return rows.join(titles, "item_id", "left").select("user_id", "item_id", "rating", F.timestamp_seconds("seconds").alias("ts"), "title")
+
+
 # --- raw counts -------------------------------------------------------------
 
 def rating_column_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,6 +193,86 @@ FROM top t LEFT JOIN movies m ON m.item_id = t.item_id WHERE t.rank <= {SIMILAR_
 """
 
 
+def panel_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings of the panel, whose users all rate movies of one list."""
+    return cut_lineage(recommend.clean_ratings(read_table(spark, data_dir, "panel_ratings")))
+
+
+def most_similar_movies(spark: SparkSession, data_dir: str, min_score: float = SIMILAR_MIN_SCORE,
+                        min_pairs: int = 1000, k: int = 50) -> DataFrame:
+    """For every movie of the panel, the k most similar ones above strict score and co-rater thresholds."""
+    near = recommend.neighbours(panel_ratings(spark, data_dir), min_score, min_pairs)
+    order = [F.round("score", 12).desc(), F.col("n_pairs").desc(), F.col("partner_id")]
+    top = ordered.top_n_per_group(near, ["item_id"], order, k, salt_by=["partner_id"])
+    titles = _titles(spark, data_dir).select(F.col("item_id").alias("partner_id"), F.col("title").alias("partner_title"))
+    return top.join(titles, "partner_id", "left").select("item_id", "rank", "partner_id", "partner_title", "score", "n_pairs")
+
+
+PANEL_NEIGHBOURS_CTE = f"""
+{CLEAN_RATINGS_CTE.replace("FROM ratings", "FROM panel_ratings")}, {PAIR_SIMILARITY_CTE},
+both_ways AS (
+  SELECT item1 AS item_id, item2 AS partner_id, score, n_pairs FROM sim
+  UNION ALL SELECT item2, item1, score, n_pairs FROM sim)
+"""
+
+MOST_SIMILAR_MOVIES_SQL = f"""
+WITH {PANEL_NEIGHBOURS_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY round(score, 12) DESC, n_pairs DESC, partner_id) AS rank
+      FROM both_ways WHERE score > {SIMILAR_MIN_SCORE} AND n_pairs > 1000)
+SELECT r.item_id, CAST(r.rank AS INTEGER) AS rank, r.partner_id, trim(m.title) AS partner_title, r.score, r.n_pairs
+FROM r LEFT JOIN movies m ON m.item_id = r.partner_id WHERE r.rank <= 50
+"""
+
+
+def unseen_movie_picks(spark: SparkSession, data_dir: str, k: int = SIMILAR_K) -> DataFrame:
+    """For every panel user, the k best movies they have not rated, judged by similar ones they have."""
+    clean = panel_ratings(spark, data_dir)
+    found = recommend.unseen_candidates(clean, recommend.neighbours(clean, SIMILAR_MIN_SCORE, SIMILAR_MIN_PAIRS))
+    top = ordered.top_n_per_group(found, ["user_id"], [F.round("score", 9).desc(), F.col("item_id")], k, salt_by=["item_id"])
+    return top.join(_titles(spark, data_dir), "item_id", "left").select("user_id", "rank", "item_id", "title", "score")
+
+
+UNSEEN_MOVIE_PICKS_SQL = f"""
+WITH {PANEL_NEIGHBOURS_CTE},
+votes AS (
+  SELECT c.user_id, b.partner_id AS item_id, SUM(b.score * c.rating) AS score
+  FROM clean c JOIN both_ways b USING (item_id)
+  WHERE b.score > {SIMILAR_MIN_SCORE} AND b.n_pairs > {SIMILAR_MIN_PAIRS} GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS rank
+      FROM votes ANTI JOIN clean USING (user_id, item_id))
+SELECT r.user_id, CAST(r.rank AS INTEGER) AS rank, r.item_id, trim(m.title) AS title, r.score
+FROM r LEFT JOIN movies m USING (item_id) WHERE r.rank <= {SIMILAR_K}
+"""
+
+
+def title_and_year(item_id: int, title: str | None) -> tuple[str | None, int | None]:
+    """The trimmed title without its closing year in brackets, and that year."""
+    if title is None:
+        return None, None
+    dated = re.fullmatch(r"(.*)\(([0-9]{4})\)", title.strip(), re.DOTALL)
+    return (dated[1].strip(), int(dated[2])) if dated else (title.strip(), None)
+
+
+def counts_with_records(spark: SparkSession, data_dir: str, record: Callable = title_and_year,
+                        schema: str = "title string, year int") -> DataFrame:
+    """Rating rows per movie with the fields that ``record`` makes of its id and dictionary title, fewest first.
+
+    The dictionary entry (null if missing) comes by a join, so the function carries no table with it.
+    """
+    counts = _ratings(spark, data_dir).groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    entries = counts.join(read_table(spark, data_dir, "movies").select("item_id", F.col("title").alias("_title")), "item_id", "left")
+    told = apply_struct_udf(entries, record, schema, ["item_id", "_title"], "_record")
+    return told.select("item_id", "n", "_record.*").orderBy("n", "item_id")
+
+
+COUNTS_WITH_RECORDS_SQL = """
+WITH c AS (SELECT item_id, COUNT(*) AS n FROM ratings GROUP BY item_id),
+t AS (SELECT item_id, n, trim(title) AS t, regexp_matches(trim(title), '\\([0-9]{4}\\)$') AS dated FROM c LEFT JOIN movies USING (item_id))
+SELECT item_id, n, CASE WHEN dated THEN trim(t[:-7]) ELSE t END AS title, CASE WHEN dated THEN CAST(t[-5:-2] AS INTEGER) END AS year
+FROM t ORDER BY n, item_id
+"""
+
+
 def export_similarities_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pair similarities as tab-separated lines (score to 6 places or 'null'), files in key order."""
     sim = recommend.item_similarity(_clean(spark, data_dir))
@@ -214,6 +311,12 @@ def als_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return named.select("user_id", "rank", "item_id", "title", "score")
 
 
+def recommender_cv(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Error of the factorisation on each of five consecutive folds of the panel's ratings, next to a plain mean's."""
+    order = [F.col("ts"), F.col("user_id"), F.col("item_id")]
+    return recommend.cross_validate(ordered.equal_folds(panel_ratings(spark, data_dir), order, folds), folds)
+
+
 # --- splits and ordered aggregates -------------------------------------------
 
 def holdout_per_user(spark: SparkSession, data_dir: str, start: int = 1, stop: int = 10,

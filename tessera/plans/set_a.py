@@ -130,9 +130,19 @@ FROM sig WINDOW w AS (PARTITION BY rec_day, label, channel)
 """
 
 
+def feature_rows(wide: DataFrame) -> DataFrame:
+    """(rec_day, label, seg, features) of every segment of the day matrices present on all four channels."""
+    return sg.segment_feature_table(sg.segment(sg.unpivot_wide(wide), SERIES, LENGTH_S, OVERLAP_S, RATE), RECORDING)
+
+
 def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 52-value feature vector of every segment present on all four channels."""
-    return sg.segment_feature_table(segments(spark, data_dir), RECORDING)
+    return feature_rows(_wide(spark, data_dir))
+
+
+def segment_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirteen statistics behind the features as named, unrounded columns, one row per segment and channel."""
+    return sg.segment_statistics(segments(spark, data_dir), [*SERIES, "seg"])
 
 
 def emotion_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,6 +241,13 @@ feats AS (
   FROM fv GROUP BY rec_day, label, seg HAVING COUNT(*) = 4)
 """
 
+SEGMENT_STATISTICS_SQL = f"""
+WITH {SEGMENT_FEATURE_ROWS_CTE}
+SELECT rec_day, label, channel, seg, mean, median, mx AS max, mn AS min, std, var, mx - mn AS range, skew AS skewness,
+       kurt AS kurtosis, m1 AS mad1, m2 AS mad2, m1 / (std + pow(2, -52)) AS zmad1, m2 / (std + pow(2, -52)) AS zmad2
+FROM st
+"""
+
 SEGMENT_FEATURES_SQL = f"WITH {SEGMENT_FEATURE_ROWS_CTE} SELECT rec_day, label, seg, features FROM feats"
 
 SPLIT_ROWS_CTE = """

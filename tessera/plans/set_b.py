@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators import signals as sg
 from tessera.operators import spectra
@@ -20,6 +21,7 @@ from tessera.operators.udf import apply_group_function as run_group_function
 from tessera.session import cut_lineage, output_dir
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import read_table
+from tessera.sources.text import read_signal_files
 
 TAIL = 2001
 RATE = 20.0
@@ -335,3 +337,17 @@ def apply_group_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs a caller-supplied pandas reducer over each (rec_day, channel) series: here a channel summary."""
     schema = "rec_day long, channel string, n long, n_nan long, mean double, std double, median double"
     return run_group_function(_signals(spark, data_dir), ["rec_day", "channel"], channel_summary, schema)
+
+
+def signal_files(spark: SparkSession, path: str) -> DataFrame:
+    """The five channels side by side, from files named ``<rec_day>_<channel>.csv`` with lines of t and value.
+
+    Other channels' files are not read; non-finite values and missing samples are null.
+    """
+    names = "|".join(sg.SET_B_CHANNELS)
+    lines = T.StructType([T.StructField("t", T.IntegerType()), T.StructField("value", T.DoubleType())])
+    read = read_signal_files(spark, path, f"*_{{{names.replace('|', ',')}}}.csv", f"^(-?[0-9]+)_({names})[.]csv$", ["day", "channel"], lines)
+    samples = read.filter("channel != ''").select(F.col("day").cast("long").alias("rec_day"), "t", "channel",
+                                                  sg.finite_or_null("value").alias("value"))
+    wide = samples.groupBy("rec_day", "t").pivot("channel", sg.SET_B_CHANNELS).agg(F.first("value"))
+    return wide.select("rec_day", "t", *[F.col(c).alias(c.lower()) for c in sg.SET_B_CHANNELS])

@@ -112,12 +112,3 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(target, "tessera"), "zip", os.path.dirname(pkg_dir), "tessera")
     sc.addPyFile(archive)
     _SHIPPED.add(app)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be handed to local Python code."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.sources.text import escape_field
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet (optionally partitioned) and return the reloaded table."""
@@ -38,3 +40,15 @@ def write_sorted_text(df: DataFrame, order: Sequence[str], line: str, path: str)
     """
     df.orderBy(*order).select(F.col(line).alias("value")).write.mode("overwrite").text(path)
     return df.sparkSession.read.text(path).withColumnRenamed("value", line)
+
+
+def write_delimited(df: DataFrame, path: str, sep: str, charset: str = "UTF-8") -> None:
+    """Write each row as a line of fields between ``sep`` (colons or tabs), nulls as empty fields.
+
+    Text fields are escaped, so they may hold the separator and line breaks. Characters that
+    ``charset`` lacks become '?'.
+    """
+    fields = [escape_field(F.col(n)) if t == "string" else F.col(n).cast("string") for n, t in df.dtypes]
+    line = F.concat_ws(sep, *[F.coalesce(f, F.lit("")) for f in fields])
+    (df.select(line).write.mode("overwrite").option("sep", "\u0001").option("quote", "\u0000").option("escape", "\u0000")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("encoding", charset).csv(path))

@@ -47,6 +47,8 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("rec_day", T.LongType()), T.StructField("k", T.IntegerType()),
         T.StructField("t", T.IntegerType())]),
 }
+SCHEMAS["panel_ratings"] = SCHEMAS["ratings"]
+SCHEMAS["physio_days"] = SCHEMAS["physio_a"]
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -18,6 +18,23 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
 
 
+# What stands for characters that would end a field or line. The backslash comes first when
+# writing and last when reading, so each escape has one meaning.
+FIELD_ESCAPES = {"\\": "\\b", ":": "\\c", "\t": "\\t", "\n": "\\n", "\r": "\\r", "\u0000": "\\0", "\u0001": "\\1"}
+
+
+def escape_field(text: Column) -> Column:
+    for plain, escape in FIELD_ESCAPES.items():
+        text = F.replace(text, F.lit(plain), F.lit(escape))
+    return text
+
+
+def unescape_field(text: Column) -> Column:
+    for plain, escape in reversed(FIELD_ESCAPES.items()):
+        text = F.replace(text, F.lit(escape), F.lit(plain))
+    return text
+
+
 def _charset_lines(spark: SparkSession, path: str, charset: str) -> DataFrame:
     """Lines decoded with ``charset``: a one-column CSV read with no separator or quote in use."""
     return (spark.read.schema("value string").option("sep", "\u0001").option("quote", "\u0000")
@@ -25,9 +42,11 @@ def _charset_lines(spark: SparkSession, path: str, charset: str) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-                   charset: str = "UTF-8", header: bool = False) -> DataFrame:
+                   charset: str = "UTF-8", header: bool = False, escaped: bool = False) -> DataFrame:
     """Declared-schema delimited file: any separator (also multi-character, e.g. '::'), any charset.
 
+    ``escaped`` reads text fields as :func:`tessera.sources.sinks.write_delimited` writes them.
+
     Surplus trailing fields are ignored; rows with missing fields or a value
     that does not cast to its declared type are dropped.
     """
@@ -40,6 +59,8 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     fields, ok = [], F.size(parts) >= len(schema.fields)
     for i, f in enumerate(schema.fields):
         tok = F.get(parts, i)
+        if escaped and isinstance(f.dataType, T.StringType):
+            tok = unescape_field(tok)
         val = tok if isinstance(f.dataType, T.StringType) else F.when(tok != "", tok.try_cast(f.dataType))
         ok = ok & ((tok == "") | val.isNotNull())
         fields.append(val.alias(f.name))
@@ -88,8 +109,3 @@ def read_signal_files(spark: SparkSession, path: str, pattern: str, name_regex:
 
 def _regex_quote(sep: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
-
-
-def file_name(col: Column | None = None) -> Column:
-    """Base name of the file a row was read from."""
-    return col if col is not None else F.col("_metadata.file_name")

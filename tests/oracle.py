@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["ratings", "movies", "people", "weather", "purchases", "weblog", "posts", "hero_links",
-          "hero_names", "physio_a", "physio_b", "day_marks"]
+          "hero_names", "physio_a", "physio_b", "day_marks", "panel_ratings", "physio_days"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
