@@ -169,18 +169,16 @@ def class_moments(df: DataFrame, features: str = "features", label: str = "label
                 a[0] += len(x)
                 a[1] = a[1] + x.sum(axis=0)
                 a[2] = a[2] + x.T @ x
-        rows = [(y, n, s.tolist(), g.ravel().tolist()) for y, (n, s, g) in acc.items()]
-        yield pd.DataFrame(rows, columns=["label", "n", "s", "g"])
+        rows = [(y, [n, *s, *g.ravel()]) for y, (n, s, g) in acc.items()]
+        yield pd.DataFrame(rows, columns=["label", "v"])
 
     parts = df.select(F.col(label).alias("_y"), F.col(features).alias("_x")).mapInPandas(
-        partials, "label int, n long, s array<double>, g array<double>")
-    summed = parts.groupBy("label").agg(
-        F.sum("n").alias("n"),
-        F.aggregate(F.collect_list("s"), F.array_repeat(F.lit(0.0), F.size(F.first("s"))),
-                    lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("s"),
-        F.aggregate(F.collect_list("g"), F.array_repeat(F.lit(0.0), F.size(F.first("g"))),
-                    lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("g"))
-    return summed.orderBy("label").collect()
+        partials, "label int, v array<double>")
+    out = []
+    for (y,), v in sorted(sum_partials(parts, ["label"]).items()):
+        d = int((np.sqrt(4 * len(v) - 3) - 1) / 2)  # v holds 1 + d + d² numbers
+        out.append({"label": y, "n": int(v[0]), "s": v[1:d + 1], "g": v[d + 1:].reshape(d, d)})
+    return out
 
 
 def linear_discriminant_model(train: DataFrame, features: str = "features", label: str = "label"):
@@ -266,32 +264,29 @@ class KernelMap:
         return df.withColumn(out, array_to_vector(phi(F.col(features))))
 
 
-def sum_partials(parts: DataFrame, keys: Sequence[str], col: str = "v", fan_in: int = 64) -> dict:
+def sum_partials(parts: DataFrame, keys: Sequence[str], col: str = "v", fan_in: int = 16) -> dict:
     """Element-wise sums of array partials per key, as NumPy arrays on the driver.
 
-    Partials come one per task; beyond ``fan_in`` of them they are first summed
-    in Spark by groups, so the driver receives at most ``fan_in`` arrays of
-    model size per key whatever the number of partitions.
+    Partials come one per task and key. In rounds, ever fewer tasks each add up those of about
+    ``fan_in`` others, so neither a task nor the driver holds more, however many partitions there are.
     """
-    out: dict = {}
-    if parts.rdd.getNumPartitions() <= fan_in:
-        for row in parts.collect():
-            k = tuple(row[c] for c in keys)
-            arr = np.asarray(row[col], dtype=np.float64)
-            out[k] = out[k] + arr if k in out else arr
-        return out
-
-    def add(a, b):
-        return F.zip_with(a, b, lambda x, y: x + y)
-
-    staged = parts.withColumn("_g", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(fan_in)))
-    grouped = staged.groupBy(*keys, "_g").agg(F.collect_list(col).alias("_l"))
-    grouped = grouped.select(*keys, F.aggregate(F.slice("_l", 2, F.size("_l")), F.col("_l")[0], add).alias(col))
-    for row in grouped.collect():
-        k = tuple(row[c] for c in keys)
-        arr = np.asarray(row[col], dtype=np.float64)
-        out[k] = out[k] + arr if k in out else arr
-    return out
+    def add(total: dict, rows) -> dict:
+        for *key, values in rows:
+            values = np.asarray(values, dtype=np.float64)
+            total[tuple(key)] = total[tuple(key)] + values if tuple(key) in total else values
+        return total
+
+    def run(batches):
+        total: dict = {}
+        for batch in batches:
+            add(total, batch.itertuples(index=False, name=None))
+        yield pd.DataFrame([(*key, values) for key, values in total.items()], columns=[*keys, col])
+
+    parts, tasks = parts.select(*keys, col), parts.rdd.getNumPartitions()
+    while tasks > fan_in:
+        tasks = -(-tasks // fan_in)
+        parts = parts.repartition(tasks).mapInPandas(run, parts.schema)
+    return add({}, parts.collect())
 
 
 def kernel_moments(df: DataFrame, kernel: KernelMap, group: str | None = None, features: str = "features",
@@ -358,16 +353,61 @@ def kernel_predict(df: DataFrame, kernel: KernelMap, weights: dict, features: st
     return df.withColumn("prediction", predict(F.col(features), key))
 
 
+def margin_moments(df: DataFrame, kernel: KernelMap, weights: np.ndarray, features: str = "features",
+                   label: str = "label") -> dict:
+    """Per class: squared hinge loss of ``weights``, and ΦᵀΦ and Φᵀy over the rows inside the class's margin. One pass."""
+    from tessera.session import ship_package
+
+    ship_package(df.sparkSession)
+    landmarks, gamma, proj = kernel.landmarks, kernel.gamma, kernel.proj
+    dim, classes = weights.shape
+
+    def partials(batches):
+        total = np.zeros((classes, 1 + dim * dim + dim))
+        for b in batches:
+            if b.empty:
+                continue
+            x = np.stack(b["_x"].to_numpy()).astype(np.float64)
+            phi = np.hstack([_rbf(x, landmarks, gamma) @ proj, np.ones((len(x), 1))])
+            for k in range(classes):
+                y = np.where(b["_y"].to_numpy() == k, 1.0, -1.0)
+                short = 1.0 - y * (phi @ weights[:, k])
+                inside, near = phi[short > 0], y[short > 0]
+                total[k] += np.concatenate([[(short[short > 0] ** 2).sum()], (inside.T @ inside).ravel(), inside.T @ near])
+        yield pd.DataFrame({"k": range(classes), "v": list(total)})
+
+    parts = df.select(F.col(label).alias("_y"), F.col(features).alias("_x")).mapInPandas(partials, "k long, v array<double>")
+    return {k: (v[0], v[1:-dim].reshape(dim, dim), v[-dim:]) for (k,), v in sum_partials(parts, ["k"]).items()}
+
+
 def fit_rbf_svm(train: DataFrame, keys: Sequence[str], c: float, gamma: float, seed: int = 0,
-                label: str = "label", kernel: KernelMap | None = None):
-    """Approximate Gaussian-kernel SVM: a least-squares SVM on Nyström features, one vs rest.
+                label: str = "label", kernel: KernelMap | None = None, classes: int = 8, tolerance: float = 1e-6):
+    """Gaussian-kernel SVM on Nyström features, one class against the rest, with the squared hinge loss.
 
-    One distributed pass builds ΦᵀΦ and ΦᵀY; the solve is (m+1)-dimensional on the
-    driver. Returns (kernel map, weight matrix).
+    Newton's method on |w|²/2 + c Σ max(0, 1 - y f(x))²: each pass over the rows sums the matrices
+    of those inside the margin, and a step that raises the objective is halved. It ends when no
+    class gains more than ``tolerance`` of its objective. Returns (kernel map, weight matrix).
     """
     kernel = kernel or KernelMap(kernel_landmarks(train, keys, seed=seed), gamma)
-    gram, rhs = kernel_moments(train, kernel, label=label)[0]
-    return kernel, ls_svm_solve(gram, rhs, c)
+    tried = np.zeros((kernel.proj.shape[1] + 1, classes))
+    best, lowest, moving = tried.copy(), np.full(classes, np.inf), set(range(classes))
+    while moving:
+        moments = margin_moments(train, kernel, tried, label=label)
+        if not moments:
+            break
+        for k in list(moving):
+            loss, gram, rhs = moments[k]
+            value = 0.5 * (tried[:-1, k] ** 2).sum() + c * loss
+            if value < lowest[k]:
+                done = lowest[k] - value <= tolerance * value
+                best[:, k], lowest[k] = tried[:, k], value
+                tried[:, k] = ls_svm_solve(gram, rhs, 2 * c)
+            else:
+                tried[:, k] = (tried[:, k] + best[:, k]) / 2
+                done = np.allclose(tried[:, k], best[:, k], rtol=tolerance, atol=tolerance)
+            if done:
+                moving.discard(k)
+    return kernel, best
 
 
 def predict_rbf_svm(fitted, df: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ driver only holds parameters and feature-sized matrices.
 
 Where MLlib differs from the classic single-machine learners, the difference is
 stated: trees are limited to depth 30 and bin their split points; the
-Gaussian-kernel SVM is approximated by a one-vs-rest least-squares SVM on Nyström kernel
-features; the dense network uses sigmoid hidden layers, a softmax output and
+Gaussian-kernel SVM works on Nyström kernel features with a squared hinge loss, and its grid
+searches rank settings by a least-squares loss; the dense network uses sigmoid hidden layers, a softmax output and
 L-BFGS (no dropout) instead of ReLU, dropout and Adam.
 """
 
@@ -155,10 +155,10 @@ def linear_discriminant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rbf_svm(spark: SparkSession, data_dir: str, c: float = RBF_C, gamma: float = RBF_GAMMA) -> DataFrame:
-    """Gaussian-kernel SVM (C = 500, γ = 0.1), approximated: a one-vs-rest least-squares SVM on Nyström features.
+    """Gaussian-kernel SVM (C = 500, γ = 0.1), approximated: one class against the rest on Nyström features.
 
-    With at most 512 training rows every row is a landmark and the kernel is
-    exact; only the hinge loss is replaced by the squared loss.
+    With at most 512 training rows every row is a landmark and the kernel is exact. The loss
+    is the squared hinge, so only rows inside the margin shape the model.
     """
     train, test = split_rows(spark, data_dir)
     fitted = ml.fit_rbf_svm(train, KEYS, c, gamma, seed=SEED)

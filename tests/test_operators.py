@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.logs import split_parsed
 from tessera.functions.text import hashtags, word_tokens
-from tessera.operators import graph, ordered, ranges, recommend, signals, spectra
+from tessera.operators import graph, ml, ordered, ranges, recommend, signals, spectra
 from tessera.operators.joins import range_join
 
 
@@ -374,3 +374,26 @@ def test_people_with_other_columns_are_rejected(spark, tmp_path):
     assert [r.type for r in people_typed_load(spark, f"{tmp_path}/good").collect()] == ["bigint", "string", "int", "int"]
     with pytest.raises(ValueError, match="declared"):
         people_typed_load(spark, f"{tmp_path}/bad")
+
+
+def test_kernel_machine_separates_rings(spark):
+    """Rings around each other, which no plane separates; rows far from the border don't move it."""
+    rng = np.random.default_rng(4)
+    angle, radius = rng.uniform(0, 2 * np.pi, 240), np.repeat([0.5, 1.5, 2.5], 80) + rng.normal(0, 0.08, 240)
+    points = np.column_stack([radius * np.cos(angle), radius * np.sin(angle)])
+    rows = [(i, i // 80, p.tolist()) for i, p in enumerate(points)]
+    df = spark.createDataFrame(rows, "id long, label int, features array<double>")
+    kernel, weights = ml.fit_rbf_svm(df.filter("id % 2 = 0"), ["id"], 10.0, 1.0, classes=3)
+    found = ml.predict_rbf_svm((kernel, weights), df.filter("id % 2 = 1")).collect()
+    assert np.mean([r.label == r.prediction for r in found]) >= 0.98
+    # At the optimum the objective's gradient is zero.
+    moments = ml.margin_moments(df.filter("id % 2 = 0"), kernel, weights)
+    for k, (_, gram, rhs) in moments.items():
+        gradient = np.append(weights[:-1, k], 0) + 20.0 * (gram @ weights[:, k] - rhs)
+        assert np.abs(gradient).max() < 0.05
+
+
+def test_partials_of_many_tasks_add_up(spark):
+    parts = spark.range(90).selectExpr("id % 3 AS k", "array(double(id), 1.0) AS v").repartition(30)
+    got = ml.sum_partials(parts, ["k"], fan_in=3)
+    assert {k[0]: v.tolist() for k, v in got.items()} == {k: [float(sum(range(k, 90, 3))), 30.0] for k in range(3)}
