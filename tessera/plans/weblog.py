@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.logs import split_parsed
+from tessera.functions.logs import PARSED_COLUMNS, split_parsed, with_parsed_log
 from tessera.operators.ordered import visits
 from tessera.session import output_dir
 from tessera.sources.sinks import write_table
@@ -13,11 +13,15 @@ from tessera.sources.tables import read_table
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed log lines (time in UTC, null protocol or size when absent); non-parsing lines quarantined."""
-    good, bad = split_parsed(read_table(spark, data_dir, "weblog"), ["file_name"])
-    out = output_dir(spark, "parse_access_log")
-    write_table(bad, out + "/quarantine")
-    return write_table(good, out + "/parsed")
+    """Parsed log lines (time in UTC, null protocol or size when absent).
+
+    Lines are parsed once and written to one table; its partition ``parsed=false`` is the
+    quarantine, which keeps the line itself.
+    """
+    lines = with_parsed_log(read_table(spark, data_dir, "weblog"))
+    rejected = F.when(~F.col("parsed"), F.col("line")).alias("line")
+    written = write_table(lines.select("parsed", "file_name", *PARSED_COLUMNS, rejected), output_dir(spark, "parse_access_log"), ["parsed"])
+    return written.filter("parsed = 'true'").select("file_name", *PARSED_COLUMNS)
 
 
 PARSE_ACCESS_LOG_SQL = """
