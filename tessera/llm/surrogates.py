@@ -26,7 +26,7 @@ MALE, FEMALE = "Mr|Herr|Monsieur|Señor|Don|господин|κύριος", "Mrs
 NAME = r"\p{Lu}\p{Ll}{1,30}"
 KINDS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
-    "secret": r"[0-9a-f]{32,128}+(?![\p{L}\p{N}])",
+    "secret": r"[0-9A-Fa-f]{32,128}+(?![\p{L}\p{N}])",
     "card": r"(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])",
     "address": r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
     "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}-)[0-9]{3,4}[ -][0-9]{4}(?![0-9])",
