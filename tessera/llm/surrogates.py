@@ -2,9 +2,11 @@
 
 Addresses, numbers, secrets and names behind an honorific are found in whole texts. Each
 distinct value gets one surrogate, derived from a secret key, wherever it occurs; a name's
-parts are replaced one by one, so "Mr. Jo Poe" and "Mrs. Poe" still share a surname. A
-surrogate that another value already has, or that is itself a real value of the data, is
-drawn again until none is left, so different values stay different.
+parts are replaced one by one, so "Mr. Jo Poe" and "Mrs. Poe" still share a surname. The
+parts are then also replaced where they stand without a title in the same text, except those
+that are spelled like a common word ("He", "Le"). A surrogate that another value already
+has, or that is itself a real value of the data, is drawn again until none is left, so
+different values stay different.
 
 Null texts stay null. Rows that repeat an id are replaced each for themselves. A column of
 the input that is named like the result column ``n_entities`` is overwritten.
@@ -12,6 +14,8 @@ the input that is named like the result column ``n_entities`` is overwritten.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +27,22 @@ from tessera.sources.tables import read_table
 KEY_SETTING = "tessera.surrogate.key"
 
 MALE, FEMALE = "Mr|Herr|Monsieur|Señor|Don|господин|κύριος", "Mrs|Ms|Miss|Frau|Madame|Señora|Doña|госпожа|κυρία"
-NAME = r"\p{Lu}\p{Ll}{1,30}"
+# A name part may have inner capitals and apostrophes (McDonald, O'Brien), but no ending like 's.
+APOSTROPHE = r"['’](?!(?i:s|d|m|t|ll|re|ve)(?!\p{L}))"
+NAME = rf"\p{{Lu}}(?:{APOSTROPHE})?[\p{{L}}\p{{M}}]++(?:{APOSTROPHE}[\p{{L}}\p{{M}}]++)*+"
+PARTICLES = "al bin bint da das de del della den der di do dos du el ibn la las le los ten ter van vom von y zu zum zur".split()
+BEFORE_NAME = rf"(?:(?:{'|'.join(PARTICLES)})[ -]|[dl]['’]|\p{{Lu}}(?:\.[ -]?|[ -])){{0,8}}"
+NO_NAME = rf"(?!(?:Jr|Sr|II|III|IV)(?!\p{{L}})|(?:{MALE}|{FEMALE})(?<!Don)\.? \p{{Lu}})"
+BARE_NAME = rf"(?<![\p{{L}}\p{{N}}]){NAME}(?!\p{{N}})"
+COMMON_WORDS = PARTICLES + """an and are as at but by for from had has have he her his if in is it my no not of on or our she so that the
+their then there they this to was we were what when who will with you your""".split()
 KINDS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
     "secret": r"[0-9A-Fa-f]{32,128}+(?![\p{L}\p{N}])",
     "card": r"(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])",
     "address": r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
     "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}-)[0-9]{3,4}[ -][0-9]{4}(?![0-9])",
-    "person": rf"(?:{MALE}|{FEMALE})\.? {NAME}(?:[ -]{NAME})?",
+    "person": rf"(?:{MALE}|{FEMALE})\.? {BEFORE_NAME}{NAME}(?:[ -]{NO_NAME}{BEFORE_NAME}{NAME})*+",
 }
 ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(KINDS.values()) + ")"
 
@@ -121,25 +133,40 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
+def _changed_initials(text: Column, key: str) -> Column:
+    """``text`` with every capital letter exchanged for another; different letters stay different."""
+    for letters in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"):
+        order = "".join(sorted(letters, key=lambda c: sha256(f"{key}|{c}".encode()).digest()))
+        text = F.translate(text, order, order[1:] + order[0])
+    return text
+
+
 def entity_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """(entity, replacement) for distinct ``entity`` strings, names being replaced part by part."""
+    """(entity, replacement, names) for distinct ``entity`` strings, names being replaced part by part.
+
+    ``names`` lists the (value, surrogate) of each part of a person's name.
+    """
     entity = F.col("entity")
     kind = F.lit("person")
     for name, pattern in reversed([*KINDS.items()][:-1]):
         kind = F.when(entity.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
-    names = F.split(F.regexp_replace(entity, r"^\P{Z}+ ", ""), "[ -]")
+    title = F.regexp_extract(entity, r"^\P{Z}+ ", 0)
+    full_name = F.substring(entity, F.length(title) + 1, F.length(entity))
+    names = F.regexp_extract_all(full_name, F.lit(NAME), F.lit(0))
     given = F.when(entity.rlike(f"^(?:{FEMALE})[. ]"), "woman").otherwise("man")
-    parts = F.when(F.col("kind") != "person", F.array(F.struct(F.col("kind"), entity.alias("value")))).otherwise(
-        F.transform(names, lambda n, i: F.struct(F.when(i == F.size(names) - 1, F.lit("surname")).otherwise(given).alias("kind"), n.alias("value"))))
+    parts = F.when(F.col("kind") != "person", F.array(F.struct(F.col("kind"), entity.alias("value")))).otherwise(F.reverse(
+        F.transform(F.reverse(names), lambda n, i: F.struct(F.when(i == 0, F.lit("surname")).otherwise(given).alias("kind"), n.alias("value")))))
     split = entities.withColumn("kind", kind).select("entity", F.posexplode(parts).alias("place", "part")).select("entity", "place", "part.*")
     split = write_table(split, scratch_path(entities.sparkSession, "entities"))
     drawn = distinct_surrogates(split.select("kind", "value").distinct(), key)
     whole = split.join(drawn, ["kind", "value"]).groupBy("entity").agg(
-        F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("parts"), F.max("kind").alias("kind"))
-    title = F.when(F.col("kind").isin("surname", "man", "woman"), F.regexp_extract(entity, r"^\P{Z}+ ", 0)).otherwise("")
-    between = F.when(entity.rlike(r"-\P{Z}+$"), "-").otherwise(" ")
-    return whole.select("entity", F.concat(title, F.concat_ws("", F.col("parts")[0]["surrogate"]),
-                                           F.when(F.size("parts") > 1, F.concat(between, F.get("parts", F.lit(1))["surrogate"])).otherwise("")).alias("replacement"))
+        F.array_sort(F.collect_list(F.struct("place", "value", "surrogate"))).alias("parts"), F.max("kind").alias("kind"))
+    person = F.col("kind").isin("surname", "man", "woman")
+    between = F.transform(F.split(full_name, NAME), lambda gap: _changed_initials(gap, key))
+    renamed = F.zip_with(between, F.col("parts")["surrogate"], lambda gap, put: F.concat(gap, F.coalesce(put, F.lit(""))))
+    pairs = F.transform("parts", lambda p: F.struct(p["value"].alias("value"), p["surrogate"].alias("surrogate")))
+    return whole.select("entity", F.when(person, F.concat(title, F.array_join(renamed, ""))).otherwise(F.col("parts")[0]["surrogate"]).alias("replacement"),
+                        F.when(person, pairs).otherwise(F.slice(pairs, 1, 0)).alias("names"))
 
 
 def replace_entities(df: DataFrame, key: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -152,15 +179,32 @@ def replace_entities(df: DataFrame, key: str, id_col: str = "doc_id", text: str
     places = write_table(found.select("_id", "_digest", F.posexplode("all").alias("place", "entity")), scratch_path(spark, "places"))
     drawn = write_table(entity_surrogates(places.select("entity").distinct(), key), scratch_path(spark, "replacements"))
     new = places.join(broadcast_if_small(drawn), "entity").groupBy("_id", "_digest").agg(
-        F.array_sort(F.collect_list(F.struct("place", "replacement")))["replacement"].alias("_new"))
+        F.array_sort(F.collect_list(F.struct("place", "replacement", "names"))).alias("_found"))
+    parts = F.flatten(F.transform("_found", lambda e: F.transform(e["names"], lambda n: F.struct(
+        n["value"].alias("value"), e["place"].alias("place"), n["surrogate"].alias("surrogate")))))
+    parts = F.filter(parts, lambda p: ~F.lower(p["value"]).isin(COMMON_WORDS))
+    first = F.filter("_parts", lambda p, i: (i == 0) | (F.get("_parts", i - 1)["value"] != p["value"]))
+    new = new.select("_id", "_digest", F.col("_found")["replacement"].alias("_new"), F.array_sort(parts).alias("_parts")).select(
+        "_id", "_digest", "_new", F.map_from_entries(F.transform(first, lambda p: F.struct(p["value"], p["surrogate"]))).alias("_names"))
 
     # Only texts with something to replace are moved; the others pass by.
     has_any = F.coalesce(F.col(text).rlike(ENTITY), F.lit(False))
     mended = df.filter(has_any).join(new, F.col(id_col).eqNullSafe(F.col("_id")) & (digest == F.col("_digest")))
-    gaps = F.split(text, ENTITY)
-    joined = F.array_join(F.zip_with(gaps, "_new", lambda gap, put: F.concat(gap, F.coalesce(put, F.lit("")))), "")
+
+    def bare_names(gap: Column) -> Column:
+        return F.regexp_extract_all(gap, F.lit(BARE_NAME), F.lit(0))
+
+    def rename(gap: Column) -> Column:
+        return F.array_join(F.zip_with(F.split(gap, BARE_NAME), bare_names(gap), lambda other, name: F.concat(
+            other, F.coalesce(F.try_element_at("_names", name), name, F.lit("")))), "")
+
+    gaps, named = F.split(text, ENTITY), F.size("_names") > 0
+    joined = F.array_join(F.zip_with(gaps, "_new", lambda gap, put: F.concat(
+        F.when(named, rename(gap)).otherwise(gap), F.coalesce(put, F.lit("")))), "")
+    n_bare = F.when(named, F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.size(
+        F.filter(bare_names(gap), lambda name: F.map_contains_key("_names", name))))).otherwise(0)
     columns = [joined.alias(c) if c == text else F.col(c) for c in df.columns]
-    return mended.select(*columns, F.size("_new").cast("long").alias("n_entities")).unionByName(
+    return mended.select(*columns, (F.size("_new") + n_bare).cast("long").alias("n_entities")).unionByName(
         df.filter(~has_any).withColumn("n_entities", F.lit(0).cast("long")))
 
 
