@@ -50,7 +50,8 @@ def phrase_matches(texts: DataFrame, phrases: DataFrame, slop: int = 0) -> DataF
     """(id, digest, phrase, start, n, exact) for each place of ``texts`` (id, digest, text) with a phrase.
 
     With ``slop``, places also count where the two rarest words are up to that many words
-    off and all words of the phrase lie within as many words of it; ``exact`` is then false.
+    off and all words of the phrase lie within as many words of it; ``exact`` is then false
+    and ``start`` may lie before the text.
     """
     spark = texts.sparkSession
     parts = phrases.select("phrase", F.posexplode(F.split("phrase", " ")).alias("offset", "word"))
@@ -69,7 +70,7 @@ def phrase_matches(texts: DataFrame, phrases: DataFrame, slop: int = 0) -> DataF
                            scratch_path(spark, "postings"))
     places = postings.join(broadcast_if_small(anchors), "word").select(
         "id", "digest", "phrase", "rank", (F.col("at") - F.col("offset")).alias("start"))
-    first, second = places.filter("rank = 0 and start >= 0"), places.filter("rank = 1")
+    first, second = places.filter((F.col("rank") == 0) & (F.col("start") >= -slop)), places.filter("rank = 1")
     same = F.col("a.id").eqNullSafe(F.col("b.id")) & (F.col("a.digest") == F.col("b.digest")) & (F.col("a.phrase") == F.col("b.phrase"))
     meet = (F.col("a.start") == F.col("b.start")) if slop == 0 else (F.abs(F.col("a.start") - F.col("b.start")) <= slop)
     both = first.alias("a").join(second.alias("b"), same & meet, "left_semi")
@@ -84,11 +85,12 @@ def phrase_matches(texts: DataFrame, phrases: DataFrame, slop: int = 0) -> DataF
     read = candidates.join(held, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")))
 
     def is_there(place: Column) -> Column:
-        return F.slice(F.col("w"), place["start"] + 1, F.size(place["run"])) == place["run"]
+        run = F.slice(F.col("w"), F.greatest(place["start"], F.lit(0)) + 1, F.size(place["run"]))
+        return (place["start"] >= 0) & (run == place["run"])
 
     def is_near(place: Column) -> Column:
-        begin = F.greatest(place["start"] + 1 - slop, F.lit(1))
-        return F.size(F.array_except(place["run"], F.slice(F.col("w"), begin, F.size(place["run"]) + 2 * slop))) == 0
+        begin, end = F.greatest(place["start"] + 1 - slop, F.lit(1)), place["start"] + F.size(place["run"]) + slop
+        return F.size(F.array_except(place["run"], F.slice(F.col("w"), begin, end - begin + 1))) == 0
 
     found = read.select("id", "digest", F.explode(F.transform(
         F.filter("places", is_near if slop else is_there),

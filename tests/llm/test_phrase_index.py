@@ -53,6 +53,14 @@ def test_proximity(spark):
     assert got == {(1, False), (2, True)}
 
 
+def test_proximity_at_the_beginning_of_a_text(spark):
+    """The rarest word, "two", comes first, so the phrase would start before the text."""
+    texts = [(1, "two one three four one one"), (2, "two one three x x x four one one")]
+    df = spark.createDataFrame(texts, "id long, text string").selectExpr("id", "xxhash64(text) digest", "text")
+    phrases = pi.item_phrases(spark.createDataFrame([(7, "one two three four")], "item_id long, text string"), "item_id", "text")
+    assert {(r.id, r.exact) for r in pi.phrase_matches(df, phrases, slop=2).collect()} == {(1, False)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b", "x")], "doc_id long, text string, items string")
     items = spark.createDataFrame([], "item_id long, text string")
