@@ -378,7 +378,7 @@ def holdout_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_grid_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold stratified cross-validation of forest size x depth (depth capped at 30, the capped value reported)."""
+    """Five-fold stratified cross-validation of forest size x depth; ``used_depth`` is the depth that MLlib allows."""
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.tuning import CrossValidator
 
@@ -393,9 +393,9 @@ def forest_grid_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     cv = CrossValidator(estimator=forest, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
                         numFolds=FOREST_FOLDS, parallelism=4, seed=SEED)
     metrics = dict(zip(configs, cv.fit(data).avgMetrics))
-    rows = [(t, min(d, MAX_DEPTH), float(metrics[(t, min(d, MAX_DEPTH))])) for t in FOREST_TREE_GRID
-            for d in FOREST_DEPTH_GRID]
-    record = spark.createDataFrame(_ranked(rows, 2), "trees int, max_depth int, accuracy double, rank int")
+    asked = [(t, d, min(d, MAX_DEPTH)) for t in FOREST_TREE_GRID for d in FOREST_DEPTH_GRID]
+    rows = [(t, d, used, float(metrics[t, used])) for t, d, used in asked]
+    record = spark.createDataFrame(_ranked(rows, 3), "trees int, max_depth int, used_depth int, accuracy double, rank int")
     return write_table(record, output_dir(spark, "forest_grid_cv") + "/trials")
 
 

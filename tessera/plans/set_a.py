@@ -92,11 +92,9 @@ SERIES_STATS_SQL = f"""
 WITH {LONG_SIGNAL_CTE}, {SEGMENT_ROWS_CTE}
 SELECT rec_day, label, channel, seg, AVG(value) AS mean, MEDIAN(value) AS median, MAX(value) AS max,
        MIN(value) AS min, STDDEV_POP(value) AS std, VAR_POP(value) AS var, MAX(value) - MIN(value) AS range,
-       CASE WHEN VAR_POP(value) > 0 THEN
-         AVG(power(value, 3)) - 3 * AVG(value) * AVG(power(value, 2)) + 2 * power(AVG(value), 3) END
-         / NULLIF(power(VAR_POP(value), 1.5), 0) AS skewness,
+       CASE WHEN VAR_POP(value) > 0 THEN AVG(power(value - centre, 3)) / power(VAR_POP(value), 1.5) END AS skewness,
        CASE WHEN VAR_POP(value) > 0 THEN KURTOSIS_POP(value) END AS kurtosis
-FROM seg GROUP BY ALL
+FROM (SELECT *, AVG(value) OVER (PARTITION BY rec_day, label, channel, seg) AS centre FROM seg) GROUP BY rec_day, label, channel, seg
 """
 
 
@@ -216,7 +214,8 @@ GROUP BY ALL
 SEGMENT_FEATURE_ROWS_CTE = f"""
 {LONG_SIGNAL_CTE}, {SEGMENT_ROWS_CTE},
 lagged AS (
-  SELECT a.rec_day, a.label, a.channel, a.seg, a.value, b1.value AS v1, b2.value AS v2
+  SELECT a.rec_day, a.label, a.channel, a.seg, a.value, b1.value AS v1, b2.value AS v2,
+         AVG(a.value) OVER (PARTITION BY a.rec_day, a.label, a.channel, a.seg) AS centre
   FROM seg a
   LEFT JOIN seg b1 ON b1.rec_day = a.rec_day AND b1.label = a.label AND b1.channel = a.channel
     AND b1.seg = a.seg AND b1.pos = a.pos - 1
@@ -225,12 +224,10 @@ lagged AS (
 st AS (
   SELECT rec_day, label, channel, seg, AVG(value) AS mean, MEDIAN(value) AS median, MAX(value) AS mx,
          MIN(value) AS mn, STDDEV_POP(value) AS std, VAR_POP(value) AS var,
-         CASE WHEN VAR_POP(value) > 0 THEN
-           (AVG(power(value, 3)) - 3 * AVG(value) * AVG(power(value, 2)) + 2 * power(AVG(value), 3))
-           / power(VAR_POP(value), 1.5) END AS skew,
+         CASE WHEN VAR_POP(value) > 0 THEN AVG(power(value - centre, 3)) / power(VAR_POP(value), 1.5) END AS skew,
          CASE WHEN VAR_POP(value) > 0 THEN KURTOSIS_POP(value) END AS kurt,
          AVG(abs(value - v1)) AS m1, AVG(abs(value - v2)) AS m2
-  FROM lagged GROUP BY ALL),
+  FROM lagged GROUP BY rec_day, label, channel, seg),
 fv AS (
   SELECT rec_day, label, seg, channel,
          [mean, median, mx, mn, std, var, mx - mn, skew, kurt, round_even(m1, 2), round_even(m2, 2),

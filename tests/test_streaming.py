@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import time
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -100,24 +100,45 @@ def test_hashtag_windows_match_brute_force(spark):
     assert got == want
 
 
-def test_hashtag_stream_with_watermark_equals_batch(spark, tmp_path):
-    # Made-up posts for the test, written as two arriving files; post 2 is redelivered in the second.
+def _state_rows(query) -> int:
+    query.awaitTermination()
+    return sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"])
+
+
+def test_closed_hashtag_windows_equal_batch_and_leave_the_state(spark, tmp_path):
+    # Made-up posts for the test: each file starts an hour after the last one; some posts come late or twice.
     base = datetime(2026, 3, 2, 12, 0, 0, tzinfo=timezone.utc)
     schema = "post_id long, ts timestamp, lang string, text string"
-    first = [(1, base, "en", "#a #b"), (2, base.replace(second=40), None, "x #a")]
-    second = [(2, base.replace(second=40), None, "x #a"), (3, base.replace(minute=3), "en", "#b #c")]
-    src = tmp_path / "src"
-    for i, rows in enumerate([first, second]):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"w{i}"))
+    src, ck, sink = tmp_path / "src", str(tmp_path / "ck"), str(tmp_path / "sink")
+    os.makedirs(src)
+    posts, kept = [], []
+    for hour in range(4):
+        at = base + timedelta(hours=hour)
+        rows = [(10 * hour + i, at + timedelta(seconds=40 * (i % 3)), "en", f"#a #b{i} x #c{i % 2}") for i in range(8)]
+        rows += [rows[3], (10 * hour + 9, at - timedelta(minutes=4), None, "#late #a")]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"w{hour}"))
+        part = next(f for f in os.listdir(tmp_path / f"w{hour}") if f.endswith(".parquet"))
+        os.replace(tmp_path / f"w{hour}" / part, src / f"p{hour}.parquet")
+        kept.append(_state_rows(hashtags.run_top_hashtags(spark, str(src), ck, sink, watermark="10 minutes")))
+        posts += rows
+    columns = (F.unix_seconds("window_start").alias("s"), "rank", "tag", "n")
+    got = sorted(tuple(r) for r in spark.read.parquet(sink).select(*columns).collect())
+    batch = hashtags.windows_from_panes(hashtags.tag_panes(spark.createDataFrame(posts, schema))).select(*columns)
+    closed = int((base + timedelta(hours=3, seconds=80) - timedelta(minutes=10)).timestamp())
+    assert got == sorted(tuple(r) for r in batch.filter(F.col("s") + 300 <= closed).collect()) and len(got) > 1000
+    assert kept[1] == kept[2] == kept[3]
+
+
+def test_closed_endpoint_windows_leave_the_state(spark, tmp_path):
+    # Made-up log lines for the test, one file for each hour.
+    src, ck, sink = tmp_path / "src", str(tmp_path / "ck"), str(tmp_path / "sink")
     os.makedirs(src)
-    ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
-    for i in range(2):
-        part = next(f for f in os.listdir(tmp_path / f"w{i}") if f.endswith(".parquet"))
-        os.replace(tmp_path / f"w{i}" / part, src / f"p{i}.parquet")
-        hashtags.run_top_hashtags(spark, str(src), ck, sink, watermark="1 day").awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(sink).select(
-        F.unix_seconds("window_start"), "rank", "tag", "n").collect())
-    posts = spark.createDataFrame(first + second, schema)
-    want = sorted(tuple(r) for r in hashtags.windows_from_panes(hashtags.tag_panes(posts)).select(
-        F.unix_seconds("window_start"), "rank", "tag", "n").collect())
-    assert got == want and len(got) > 0
+    kept = []
+    for hour in range(10, 14):
+        lines = [f'10.0.0.{i} - - [02/Mar/2026:{hour}:00:{i:02d} +0000] "GET /{i % 7} HTTP/1.1" 200 1' for i in range(60)]
+        (src / f"{hour}.log").write_text("\n".join(lines) + "\n")
+        kept.append(_state_rows(logs.run_endpoint_windows(spark, str(src), ck, sink, watermark="10 minutes")))
+    got = spark.read.parquet(sink)
+    assert got.agg(F.sum("n")).first()[0] == 3 * 3 * 60  # three closed hours, three windows for each line
+    assert got.count() == got.select("window_start", "endpoint").distinct().count()
+    assert kept[1] == kept[2] == kept[3]
