@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import ranges as rg
 from tessera.operators import signals as sg
 from tessera.session import output_dir
 from tessera.sources.sinks import write_table
@@ -196,6 +197,45 @@ FROM (SELECT rec_day, t, unnest(v) AS x, unnest(range(1, len(v) + 1)) AS c FROM
 """
 
 
+def row_bands(days: DataFrame, size: int = LENGTH_S * RATE, step: int = (LENGTH_S - OVERLAP_S) * RATE) -> DataFrame:
+    """Every ten-second row band of each day, five seconds apart, with every span of the 32 columns."""
+    last = days.groupBy("rec_day").agg(F.max("t").alias("_last")).filter(F.col("_last") >= size - 1)
+    tops = last.select("rec_day", F.explode(F.sequence(F.lit(0), F.col("_last") - (size - 1), F.lit(step))).alias("top"))
+    width = sg.N_CLASSES * len(sg.SET_A_CHANNELS)
+    first = tops.select("*", F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("first_col"))
+    return first.select("rec_day", "top", (F.col("top") + (size - 1)).alias("bottom"), "first_col",
+                        F.explode(F.sequence(F.col("first_col"), F.lit(width - 1))).alias("last_col"))
+
+
+def rectangle_sums(spark: SparkSession, data_dir: str, rectangles: DataFrame | None = None) -> DataFrame:
+    """Totals of overlapping rectangles of each day matrix, by default of :func:`row_bands`.
+
+    ``rectangles`` (rec_day, top, bottom, first_col, last_col) include their borders; missing and
+    non-finite cells count as 0.
+    """
+    wide = _wide(spark, data_dir)
+    cells = wide.select("rec_day", "t", F.posexplode("v").alias("c", "x"))
+    cells = cells.select("rec_day", "t", "c", F.coalesce(sg.finite_or_null("x"), F.lit(0.0)).alias("x"))
+    bounds = ["top", "bottom", "first_col", "last_col"]
+    rects = (row_bands(wide) if rectangles is None else rectangles).select("rec_day", *bounds).distinct()
+    named = rects.select("rec_day", F.struct(*bounds).alias("rect_id"), *[F.col(b).alias(n) for b, n in zip(bounds, ["r0", "r1", "c0", "c1"])])
+    totals = rg.rectangle_sums(cells, named, "rec_day", "t", "c", "x")
+    return totals.select("rec_day", "rect_id.*", (F.round("total", 4) + 0.0).alias("total"))
+
+
+RECTANGLE_SUMS_SQL = """
+WITH cells AS (
+  SELECT rec_day, t, CAST(c - 1 AS INTEGER) AS c, CASE WHEN isnan(x) OR isinf(x) THEN 0 ELSE x END AS x
+  FROM (SELECT rec_day, t, unnest(v) AS x, unnest(range(1, len(v) + 1)) AS c FROM physio_a)),
+bands AS (SELECT rec_day, CAST(unnest(range(0, MAX(t) - 198, 100)) AS INTEGER) AS top FROM physio_a GROUP BY rec_day),
+sums AS (SELECT b.rec_day, b.top, c.c, SUM(c.x) AS x
+         FROM bands b JOIN cells c ON c.rec_day = b.rec_day AND c.t BETWEEN b.top AND b.top + 199 GROUP BY ALL)
+SELECT a.rec_day, a.top, a.top + 199 AS bottom, a.c AS first_col, b.c AS last_col, round(SUM(m.x), 4) AS total
+FROM sums a JOIN sums b ON b.rec_day = a.rec_day AND b.top = a.top AND b.c >= a.c
+JOIN sums m ON m.rec_day = a.rec_day AND m.top = a.top AND m.c BETWEEN a.c AND b.c GROUP BY ALL
+"""
+
+
 def block_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of each cell's neighbourhood within two rows and two columns, clipped at the border."""
     return sg.neighbourhood_sums(_wide(spark, data_dir), 2)

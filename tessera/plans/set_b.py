@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators import ranges as rg
 from tessera.operators import signals as sg
 from tessera.operators import spectra
-from tessera.operators.ranges import count_range_sums as range_sum_counts
 from tessera.operators.relational import position_in
 from tessera.operators.udf import apply_group_function as run_group_function
 from tessera.session import cut_lineage, output_dir
@@ -303,7 +303,7 @@ def count_range_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the number of contiguous HR runs whose integer sum lies in [1000, 1010]."""
     hr = _signals(spark, data_dir).filter(F.col("channel") == "HR")
     x = F.bround(F.coalesce(sg.nan_to_null("value"), F.lit(0.0)), 0).cast("long")
-    return range_sum_counts(hr.select("rec_day", "t", x.alias("x")), "rec_day", "t", "x", RANGE_LO, RANGE_HI)
+    return rg.count_range_sums(hr.select("rec_day", "t", x.alias("x")), "rec_day", "t", "x", RANGE_LO, RANGE_HI)
 
 
 COUNT_RANGE_SUMS_SQL = f"""
@@ -320,6 +320,39 @@ GROUP BY d.rec_day
 """
 
 
+def range_sums(spark: SparkSession, data_dir: str, corrections: DataFrame | None = None, ranges: DataFrame | None = None) -> DataFrame:
+    """Totals of every channel between any two emotion boundaries of its day, after corrections to single samples.
+
+    ``corrections`` (rec_day, channel, t, add) count only where the channel has a sample; by default
+    boundary k adds k + 1 on every channel. ``ranges`` (rec_day, i, j, lo, hi) include both ends.
+    """
+    series = _signals(spark, data_dir).select("rec_day", "channel", "t", F.coalesce(sg.finite_or_null("value"), F.lit(0.0)).alias("value"))
+    marks = _marks(spark, data_dir).dropDuplicates(["rec_day", "k"])
+    channels = series.select("rec_day", "channel").distinct()
+    if corrections is None:
+        corrections = marks.join(channels, "rec_day").select("rec_day", "channel", "t", (F.col("k") + 1).alias("add"))
+    if ranges is None:
+        later = marks.select("rec_day", F.col("k").alias("j"), F.col("t").alias("hi"))
+        ranges = marks.select("rec_day", F.col("k").alias("i"), F.col("t").alias("lo")).join(later, "rec_day").filter("i < j")
+    asked = ranges.join(channels, "rec_day")
+    updates = corrections.join(series.select("rec_day", "channel", "t"), ["rec_day", "channel", "t"]).withColumnRenamed("add", "value")
+    totals = rg.range_sums(series, updates, asked, ["rec_day", "channel"], "t", "value")
+    return asked.join(totals, ["rec_day", "channel", "lo", "hi"]).select("rec_day", "channel", "i", "j", "total")
+
+
+RANGE_SUMS_SQL = """
+WITH s AS (
+  SELECT rec_day, channel, b.t, CASE WHEN CAST(value AS VARCHAR) ILIKE '%nan%' OR isinf(value) THEN 0 ELSE value END
+         + COALESCE((SELECT SUM(k + 1) FROM day_marks m WHERE m.rec_day = b.rec_day AND m.t = b.t), 0) AS x
+  FROM physio_b b),
+r AS (SELECT c.rec_day, c.channel, a.k AS i, b.k AS j, a.t AS lo, b.t AS hi
+      FROM (SELECT DISTINCT rec_day, channel FROM physio_b) c
+      JOIN day_marks a ON a.rec_day = c.rec_day JOIN day_marks b ON b.rec_day = c.rec_day AND a.k < b.k)
+SELECT r.rec_day, r.channel, r.i, r.j, COALESCE(SUM(s.x), 0.0) AS total
+FROM r LEFT JOIN s ON s.rec_day = r.rec_day AND s.channel = r.channel AND s.t BETWEEN r.lo AND r.hi GROUP BY ALL
+"""
+
+
 def channel_summary(pdf: pd.DataFrame) -> pd.DataFrame:
     """Reducer for one (rec_day, channel) series: sample and NaN counts, mean, std and median of finite values."""
     v = pdf["value"].to_numpy(dtype=np.float64)

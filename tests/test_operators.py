@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import itertools
 import random
 from datetime import datetime, timezone
@@ -104,6 +105,30 @@ def test_count_range_sums_brute_force(spark):
         assert got[d] == want
 
 
+def test_count_range_sums_over_blocks_and_flat_series(spark):
+    rnd = random.Random(14)
+    for lo, hi in [(10, 14), (-3, 60), (0, 0), (5, 5)]:
+        x = [rnd.choice([0, 1, 2, 3, 5, 8, -4]) for _ in range(90)]
+        df = spark.createDataFrame([(1, t, v) for t, v in enumerate(x)], "d long, t int, x long")
+        want = sum(lo <= sum(x[i:j + 1]) <= hi for i in range(90) for j in range(i, 90))
+        assert [r.n for r in ranges.count_range_sums(df, "d", "t", "x", lo, hi, block=16).collect()] == [want]
+    n = 1_000_000
+    flat = spark.range(n).select(F.lit(7).alias("d"), "id", F.lit(0).alias("x"))
+    assert [tuple(r) for r in ranges.count_range_sums(flat, "d", "id", "x", 0, 0).collect()] == [(7, n * (n + 1) // 2)]
+
+
+def test_rare_movies_never_enter_the_pair_join(spark):
+    rnd = random.Random(5)
+    rows = [(u, i, rnd.randint(4, 5)) for u in range(40) for i in range(30) if rnd.random() < 1 / (1 + i % 6)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating int")
+    common = recommend.with_raters(df, 12)
+    raters = collections.Counter(i for _, i, _ in rows)
+    assert {r.item_id for r in common.collect()} == {i for i, n in raters.items() if n > 12} < set(raters)
+    every = recommend.item_similarity(df).filter("score > 0.98 and n_pairs > 12").collect()
+    got = {(r.item_id, r.partner_id): r.n_pairs for r in recommend.neighbours(df, 0.98, 12).collect()}
+    assert got and got == {k: r.n_pairs for r in every for k in [(r.item1, r.item2), (r.item2, r.item1)]}
+
+
 def test_range_join_half_open_and_overlapping(spark):
     pts = spark.createDataFrame([(1, t) for t in range(0, 30)], "k long, t int")
     iv = spark.createDataFrame([(1, 0, 5, 10), (1, 1, 8, 20), (1, 2, 29, 31)], "k long, label int, lo int, hi int")
@@ -257,14 +282,15 @@ def test_neighbourhood_sums(spark, k):
             assert got[(t, c)] == mat[max(0, t - k):t + k + 1, max(0, c - k):c + k + 1].sum()
 
 
-def test_range_sums_with_updates(spark):
+@pytest.mark.parametrize("block", [1 << 16, 7])
+def test_range_sums_with_updates(spark, block):
     rnd = random.Random(17)
     vals = [(1, p, float(rnd.randint(-3, 9))) for p in range(0, 40, 2)]  # sparse positions
     upd = [(1, 5, 4.0), (1, 6, -2.0), (1, 39, 1.0)]
     rngs = [(1, 0, 10), (1, 5, 5), (1, 3, 39), (1, 41, 50)]
     got = {(r.lo, r.hi): r.total for r in ranges.range_sums(
         spark.createDataFrame(vals, "k long, p int, v double"), spark.createDataFrame(upd, "k long, p int, v double"),
-        spark.createDataFrame(rngs, "k long, lo int, hi int"), "k", "p", "v").collect()}
+        spark.createDataFrame(rngs, "k long, lo int, hi int"), "k", "p", "v", block=block).collect()}
     arr = {}
     for _, p, v in vals + upd:
         arr[p] = arr.get(p, 0.0) + v
@@ -272,16 +298,21 @@ def test_range_sums_with_updates(spark):
         assert got[(lo, hi)] == sum(v for p, v in arr.items() if lo <= p <= hi)
 
 
-def test_rectangle_sums(spark):
+@pytest.mark.parametrize("block", [1 << 16, 2])
+def test_rectangle_sums(spark, block):
     rng = np.random.default_rng(3)
     grid = rng.integers(0, 9, size=(6, 7)).astype(float)
     cells = spark.createDataFrame([(1, r, c, float(grid[r, c])) for r in range(6) for c in range(7)],
                                   "k long, r int, c int, v double")
     rects = [(1, 0, 0, 5, 0, 6), (1, 1, 2, 3, 1, 4), (1, 2, 3, 3, 6, 6)]
     df = spark.createDataFrame(rects, "k long, rect_id int, r0 int, r1 int, c0 int, c1 int")
-    got = {r.rect_id: r.total for r in ranges.rectangle_sums(cells, df, "k").collect()}
+    got = {r.rect_id: r.total for r in ranges.rectangle_sums(cells, df, "k", block=block).collect()}
     for _, i, r0, r1, c0, c1 in rects:
         assert got[i] == grid[r0:r1 + 1, c0:c1 + 1].sum()
+    grid[2] = grid[:, 6] = grid[3, 1] = 0  # as if these cells were missing
+    some = cells.filter("r != 2 and c != 6 and not (r = 3 and c = 1)")
+    got = {r.rect_id: r.total for r in ranges.rectangle_sums(some, df, "k", block=block).collect()}
+    assert got == {i: grid[r0:r1 + 1, c0:c1 + 1].sum() for _, i, r0, r1, c0, c1 in rects}
 
 
 def test_readers_and_small_functions(spark, tmp_path):
