@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators import relational
 from tessera.session import output_dir
-from tessera.sources.sinks import write_csv_report
+from tessera.sources.sinks import write_csv_report, write_table
 from tessera.sources.tables import SCHEMAS, describe_schema, read_table, read_typed, table_path
+from tessera.sources.text import parse_fields, read_csv_inferred
 
 
 def _people(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,25 @@ def people_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_schema(loaded)
 
 
+def people_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """People from CSV files with a header, their column types found from all values.
+
+    The found schema is written to the table ``people_csv_schema``. Whole numbers then get the widths
+    of the people table; a column without any value is null.
+    """
+    found = read_csv_inferred(spark, path)
+    write_table(describe_schema(found), output_dir(spark, "people_csv_schema"))
+    widths = {f.name: f.dataType for f in SCHEMAS["people"].fields}
+    return found.select(*[F.col(n).cast(widths[n]) if n in widths else F.col(n) for n in found.columns])
+
+
+def people_from_lines(lines: DataFrame) -> DataFrame:
+    """People from a column ``value`` of comma-separated lines; lines that don't fit go to the table ``people_rejected``."""
+    rows, rejected = parse_fields(lines, SCHEMAS["people"])
+    write_table(rejected, output_dir(lines.sparkSession, "people_rejected"))
+    return rows
+
+
 def people_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names unchanged with ages ten years on."""
     p = _people(spark, data_dir)

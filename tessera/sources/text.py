@@ -13,9 +13,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header row and inferred column types (an extra pass over the data)."""
-    return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+CSV_TEXT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_csv_inferred(spark: SparkSession, path: str, sample: float = 1.0, bad_rows: str | None = None) -> DataFrame:
+    """CSV with a header row; column types come from the values of a ``sample`` share of the rows.
+
+    Quoted fields may hold separators, quotes (doubled) and line breaks, so files aren't split: write
+    many of them. ``bad_rows`` names a column for the text of rows that don't fit the types, which
+    are null in all others; it is null for the rest.
+    """
+    options = CSV_TEXT | {"multiLine": "true", "nullValue": "\u0000"}  # so that "" is an empty text and nothing is null
+    found = spark.read.options(**options, inferSchema="true", samplingRatio=str(sample)).csv(path)
+    if bad_rows is None:
+        return found
+    schema = T.StructType([*found.schema.fields, T.StructField(bad_rows, T.StringType())])
+    return spark.read.options(**options, columnNameOfCorruptRecord=bad_rows).schema(schema).csv(path)
 
 
 # What stands for characters that would end a field or line. The backslash comes first when
@@ -74,6 +87,25 @@ def typed_rows(lines: DataFrame, schema: T.StructType | str, sep: str = ",", col
     return lines.select(parsed.alias("_r")).select("_r.*")
 
 
+def parse_fields(lines: DataFrame, schema: T.StructType, sep: str = ",", col: str = "value") -> tuple[DataFrame, DataFrame]:
+    """The lines of ``col`` whose fields fit ``schema`` as typed rows, and the other lines unchanged.
+
+    Fields are what stands between separators; quotes and blanks mean nothing. Whole-number columns
+    take an optional sign and digits within their range, text columns take anything, and other
+    types what Spark can cast. Fields beyond the schema are ignored. A null line doesn't fit.
+    """
+    parts, fits, fields = F.split(F.col(col), _regex_quote(sep), -1), F.lit(True), []
+    for i, f in enumerate(schema.fields):
+        field = F.get(parts, i)
+        if not isinstance(f.dataType, T.StringType):
+            whole = field.rlike(r"\A[+-]?[0-9]+\z") if isinstance(f.dataType, T.IntegralType) else F.lit(True)
+            field = F.when(whole, field.try_cast(f.dataType))
+        fits = fits & field.isNotNull()
+        fields.append(field.alias(f.name))
+    marked = lines.withColumn("_fits", F.coalesce(fits, F.lit(False)))
+    return marked.filter("_fits").select(*fields), marked.filter("NOT _fits").drop("_fits")
+
+
 def read_id_names(spark: SparkSession, path: str, sep: str = "|", charset: str = "UTF-8",
                   max_id: int | None = None) -> DataFrame:
     """Tolerant (id, name) dictionary scan: lines with under two fields or a non-integer id are skipped,

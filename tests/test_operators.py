@@ -15,6 +15,9 @@ from tessera.functions.logs import split_parsed
 from tessera.functions.text import hashtags, word_tokens
 from tessera.operators import graph, ml, ordered, ranges, recommend, signals, spectra
 from tessera.operators.joins import range_join
+from tessera.plans import people
+from tessera.sources import text
+from tessera.sources.tables import SCHEMAS
 
 
 def _ts(sec: int) -> datetime:
@@ -318,7 +321,6 @@ def test_rectangle_sums(spark, block):
 def test_readers_and_small_functions(spark, tmp_path):
     from tessera.functions.arrays import argmax_class
     from tessera.operators.udf import apply_scalar_udf
-    from tessera.sources import text
 
     # Made-up dictionary and rating files for the test.
     (tmp_path / "items.txt").write_text("1|Alpha|x\n2|Beta\nbad|Gamma\n3\n\n9|Late\n", encoding="latin-1")
@@ -428,3 +430,32 @@ def test_partials_of_many_tasks_add_up(spark):
     parts = spark.range(90).selectExpr("id % 3 AS k", "array(double(id), 1.0) AS v").repartition(30)
     got = ml.sum_partials(parts, ["k"], fan_in=3)
     assert {k[0]: v.tolist() for k, v in got.items()} == {k: [float(sum(range(k, 90, 3))), 30.0] for k in range(3)}
+
+
+# Names made up for the test, to hold whatever text fields may hold.
+ODD_NAMES = ["Ann", "", " Bo ", 'Cy "C"', 'a,"b"', "x\ny", "r\rs", "é\\", '"', "007", "null", "\t"]
+
+
+def test_csv_types_are_found_and_text_survives(spark, tmp_path):
+    rows = [(2 ** 40 + i, n, None if i % 4 == 0 else i, None) for i, n in enumerate(ODD_NAMES)]
+    df = spark.createDataFrame(rows, "person_id long, name string, age int, friends int")
+    df.repartition(3).write.options(**text.CSV_TEXT).csv(str(tmp_path / "people"))
+    found = text.read_csv_inferred(spark, str(tmp_path / "people"))
+    assert found.dtypes == [("person_id", "bigint"), ("name", "string"), ("age", "int"), ("friends", "string")]
+    assert sorted(tuple(r) for r in people.people_from_csv(spark, str(tmp_path / "people")).collect()) == rows
+
+
+def test_rows_that_do_not_fit_the_sampled_types_are_kept(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("id,n\n" + "".join(f"{i},{i}\n" for i in range(2000)) + "x,5\n")
+    shares = [text.read_csv_inferred(spark, str(tmp_path / "one.csv"), share, "_bad") for share in (1.0, 0.01)]
+    assert [dict(df.dtypes)["id"] for df in shares] == ["string", "int"]
+    assert [tuple(r) for r in shares[1].filter("id is null").collect()] == [(None, 5, "x,5")]
+    assert shares[0].agg(F.count("_bad"), F.count("id")).first() == (0, 2001)
+
+
+def test_lines_that_fit_and_lines_that_do_not(spark):
+    good = ["1,Ann,30,4", "+2,,-1,0,more", "3, B \"b\",7,8"]
+    bad = ["4,Cy,,5", "5,Di,3", "6,E,1 ,2", "7,F,99999999999,1", "8,G,1\n,2", "x,H,1,2", "", "9,I, J,1,2", None]
+    rows, rejected = text.parse_fields(spark.createDataFrame([(v,) for v in good + bad], "value string"), SCHEMAS["people"])
+    assert sorted(tuple(r) for r in rows.collect()) == [(1, "Ann", 30, 4), (2, "", -1, 0), (3, ' B "b"', 7, 8)]
+    assert collections.Counter(r.value for r in rejected.collect()) == collections.Counter(bad)
