@@ -217,6 +217,7 @@ def score_linear(df: DataFrame, model: dict, features: str = "features") -> Data
 # --- kernel approximation ---------------------------------------------------------------
 
 LANDMARKS = 512
+MOMENTS_AT_ONCE = 1 << 23  # matrix cells that a task adds up in one pass
 
 
 def kernel_landmarks(train: DataFrame, keys: Sequence[str], m: int = LANDMARKS, seed: int = 0,
@@ -286,43 +287,13 @@ def sum_partials(parts: DataFrame, keys: Sequence[str], col: str = "v", fan_in:
     while tasks > fan_in:
         tasks = -(-tasks // fan_in)
         parts = parts.repartition(tasks).mapInPandas(run, parts.schema)
-    return add({}, parts.collect())
+    table = parts.toArrow()
+    values = (v.values.to_numpy() for v in table[col])
+    return add({}, zip(*[table[k].to_pylist() for k in keys], values, strict=True))
 
 
-def kernel_moments(df: DataFrame, kernel: KernelMap, group: str | None = None, features: str = "features",
-                   label: str = "label", classes: int = 8) -> dict:
-    """Per group: Gram matrix ΦᵀΦ and ΦᵀY of the kernel features (with a bias column), Y one-vs-rest ±1.
-
-    One distributed pass; each task folds its rows into one (m+1)² + (m+1)·classes
-    partial per group.
-    """
-    from tessera.session import ship_package
-
-    ship_package(df.sparkSession)
-    landmarks, gamma, proj = kernel.landmarks, kernel.gamma, kernel.proj
-    gcol = F.col(group).cast("long") if group else F.lit(0).cast("long")
-
-    def partials(batches):
-        acc: dict[int, np.ndarray] = {}
-        for b in batches:
-            for g, grp in b.groupby("_g"):
-                x = np.stack(grp["_x"].to_numpy()).astype(np.float64)
-                phi = np.hstack([_rbf(x, landmarks, gamma) @ proj, np.ones((len(x), 1))])
-                y = -np.ones((len(x), classes))
-                y[np.arange(len(x)), grp["_y"].to_numpy().astype(int)] = 1.0
-                part = np.concatenate([(phi.T @ phi).ravel(), (phi.T @ y).ravel()])
-                acc[int(g)] = acc[int(g)] + part if int(g) in acc else part
-        yield pd.DataFrame({"g": list(acc), "v": [a.tolist() for a in acc.values()]})
-
-    parts = df.select(gcol.alias("_g"), F.col(label).alias("_y"), F.col(features).alias("_x")).mapInPandas(
-        partials, "g long, v array<double>")
-    sums = sum_partials(parts, ["g"])
-    dim = proj.shape[1] + 1
-    return {k[0]: (v[:dim * dim].reshape(dim, dim), v[dim * dim:].reshape(dim, classes)) for k, v in sums.items()}
-
-
-def ls_svm_solve(gram: np.ndarray, rhs: np.ndarray, c: float) -> np.ndarray:
-    """Weights of the least-squares SVM: (ΦᵀΦ + I/C) w = ΦᵀY, the bias unpenalised."""
+def ridge_solve(gram: np.ndarray, rhs: np.ndarray, c: float) -> np.ndarray:
+    """Solution of (ΦᵀΦ + I/C) w = Φᵀy, the bias unpenalised: a Newton step over the rows inside the margin."""
     reg = np.eye(gram.shape[0]) / c
     reg[-1, -1] = 1e-10
     return np.linalg.solve(gram + reg, rhs)
@@ -353,61 +324,85 @@ def kernel_predict(df: DataFrame, kernel: KernelMap, weights: dict, features: st
     return df.withColumn("prediction", predict(F.col(features), key))
 
 
-def margin_moments(df: DataFrame, kernel: KernelMap, weights: np.ndarray, features: str = "features",
-                   label: str = "label") -> dict:
-    """Per class: squared hinge loss of ``weights``, and ΦᵀΦ and Φᵀy over the rows inside the class's margin. One pass."""
+def margin_moments(df: DataFrame, kernel: KernelMap, weights: np.ndarray, classes: np.ndarray, left_out: np.ndarray,
+                   features: str = "features", label: str = "label", fold: str | None = None) -> dict:
+    """Per column of ``weights``: squared hinge loss, and ΦᵀΦ and Φᵀy over the rows inside its margin. One pass.
+
+    Column k tells class ``classes[k]`` from the rest and doesn't see the rows of fold ``left_out[k]``.
+    """
     from tessera.session import ship_package
 
     ship_package(df.sparkSession)
     landmarks, gamma, proj = kernel.landmarks, kernel.gamma, kernel.proj
-    dim, classes = weights.shape
+    dim, count = weights.shape
 
     def partials(batches):
-        total = np.zeros((classes, 1 + dim * dim + dim))
+        total = np.zeros((count, 1 + dim * dim + dim))
         for b in batches:
             if b.empty:
                 continue
             x = np.stack(b["_x"].to_numpy()).astype(np.float64)
             phi = np.hstack([_rbf(x, landmarks, gamma) @ proj, np.ones((len(x), 1))])
-            for k in range(classes):
-                y = np.where(b["_y"].to_numpy() == k, 1.0, -1.0)
-                short = 1.0 - y * (phi @ weights[:, k])
+            margins = phi @ weights
+            for k in range(count):
+                y = np.where(b["_y"].to_numpy() == classes[k], 1.0, -1.0)
+                short = np.where(b["_f"].to_numpy() == left_out[k], 0.0, 1.0 - y * margins[:, k])
                 inside, near = phi[short > 0], y[short > 0]
                 total[k] += np.concatenate([[(short[short > 0] ** 2).sum()], (inside.T @ inside).ravel(), inside.T @ near])
-        yield pd.DataFrame({"k": range(classes), "v": list(total)})
+        yield pd.DataFrame({"k": range(count), "v": list(total)})
 
-    parts = df.select(F.col(label).alias("_y"), F.col(features).alias("_x")).mapInPandas(partials, "k long, v array<double>")
-    return {k: (v[0], v[1:-dim].reshape(dim, dim), v[-dim:]) for (k,), v in sum_partials(parts, ["k"]).items()}
+    rows = df.select(F.col(label).alias("_y"), F.col(features).alias("_x"), (F.col(fold) if fold else F.lit(-1)).alias("_f"))
+    sums = sum_partials(rows.mapInPandas(partials, "k long, v array<double>"), ["k"])
+    return {k: (v[0], v[1:-dim].reshape(dim, dim), v[-dim:]) for (k,), v in sums.items()}
 
 
-def fit_rbf_svm(train: DataFrame, keys: Sequence[str], c: float, gamma: float, seed: int = 0,
-                label: str = "label", kernel: KernelMap | None = None, classes: int = 8, tolerance: float = 1e-6):
-    """Gaussian-kernel SVM on Nyström features, one class against the rest, with the squared hinge loss.
+def fit_kernel_svms(train: DataFrame, kernel: KernelMap, settings: Sequence[tuple[float, int | None]], label: str = "label",
+                    fold: str | None = None, classes: int = 8, tolerance: float = 1e-6) -> np.ndarray:
+    """Weights (setting, feature, class) of Gaussian-kernel SVMs on Nyström features with the squared hinge loss.
 
-    Newton's method on |w|²/2 + c Σ max(0, 1 - y f(x))²: each pass over the rows sums the matrices
-    of those inside the margin, and a step that raises the objective is halved. It ends when no
-    class gains more than ``tolerance`` of its objective. Returns (kernel map, weight matrix).
+    A setting is (C, fold left out or None). Newton's method runs on |w|²/2 + C Σ max(0, 1 - y f(x))²
+    for all settings and classes at once: each pass over the rows sums the matrices of those inside
+    each margin, and a step that raises its objective is halved. Models leave the passes when they gain
+    no more than ``tolerance`` of their objective.
     """
-    kernel = kernel or KernelMap(kernel_landmarks(train, keys, seed=seed), gamma)
-    tried = np.zeros((kernel.proj.shape[1] + 1, classes))
-    best, lowest, moving = tried.copy(), np.full(classes, np.inf), set(range(classes))
-    while moving:
-        moments = margin_moments(train, kernel, tried, label=label)
+    c = np.repeat([s[0] for s in settings], classes)
+    left_out = np.repeat([-2 if s[1] is None else s[1] for s in settings], classes)
+    target = np.tile(np.arange(classes), len(settings))
+    tried = np.zeros((kernel.proj.shape[1] + 1, len(c)))
+    best, lowest, moving = tried.copy(), np.full(len(c), np.inf), np.arange(len(c))
+    at_once = max(1, MOMENTS_AT_ONCE // len(tried) ** 2)
+    # A task returns a matrix for each model, so it should add up more rows than the matrix has.
+    train = train.coalesce(max(1, train.count() // (4 * len(tried))))
+    while len(moving):
+        moments: dict = {}
+        for start in range(0, len(moving), at_once):
+            part = moving[start:start + at_once]
+            found = margin_moments(train, kernel, tried[:, part], target[part], left_out[part], label=label, fold=fold)
+            moments |= {part[k]: v for k, v in found.items()}
         if not moments:
             break
-        for k in list(moving):
+        left = []
+        for k in moving:
             loss, gram, rhs = moments[k]
-            value = 0.5 * (tried[:-1, k] ** 2).sum() + c * loss
+            value = 0.5 * (tried[:-1, k] ** 2).sum() + c[k] * loss
             if value < lowest[k]:
                 done = lowest[k] - value <= tolerance * value
                 best[:, k], lowest[k] = tried[:, k], value
-                tried[:, k] = ls_svm_solve(gram, rhs, 2 * c)
+                tried[:, k] = ridge_solve(gram, rhs, 2 * c[k])
             else:
                 tried[:, k] = (tried[:, k] + best[:, k]) / 2
                 done = np.allclose(tried[:, k], best[:, k], rtol=tolerance, atol=tolerance)
-            if done:
-                moving.discard(k)
-    return kernel, best
+            if not done:
+                left.append(k)
+        moving = np.array(left, int)
+    return best.T.reshape(len(settings), classes, -1).swapaxes(1, 2)
+
+
+def fit_rbf_svm(train: DataFrame, keys: Sequence[str], c: float, gamma: float, seed: int = 0,
+                label: str = "label", kernel: KernelMap | None = None, classes: int = 8, tolerance: float = 1e-6):
+    """Gaussian-kernel SVM, one class against the rest (see :func:`fit_kernel_svms`): (kernel map, weight matrix)."""
+    kernel = kernel or KernelMap(kernel_landmarks(train, keys, seed=seed), gamma)
+    return kernel, fit_kernel_svms(train, kernel, [(c, None)], label, classes=classes, tolerance=tolerance)[0]
 
 
 def predict_rbf_svm(fitted, df: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ driver only holds parameters and feature-sized matrices.
 
 Where MLlib differs from the classic single-machine learners, the difference is
 stated: trees are limited to depth 30 and bin their split points; the
-Gaussian-kernel SVM works on Nyström kernel features with a squared hinge loss, and its grid
-searches rank settings by a least-squares loss; the dense network uses sigmoid hidden layers, a softmax output and
-L-BFGS (no dropout) instead of ReLU, dropout and Adam.
+Gaussian-kernel SVM works on Nyström kernel features with a squared hinge loss; the dense
+network uses sigmoid hidden layers, a softmax output and L-BFGS (no dropout) instead of ReLU,
+dropout and Adam.
 """
 
 from __future__ import annotations
@@ -321,19 +321,17 @@ def _ranked(rows: list[tuple], score_index: int) -> list[tuple]:
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-fold stratified cross-validation of the kernel SVM over γ x C; written as the search record.
 
-    Per γ, one pass builds the Gram matrix of every fold; each fold's model is
-    the total minus its own fold, solved for every C on the driver; a second
-    pass scores every row with its fold's models.
+    For each γ, the models of all folds and C are fitted in the same passes; one more pass
+    scores every row with the models that haven't seen its fold.
     """
     train, _ = split_rows(spark, data_dir)
     folded = cut_lineage(ml.stratified_folds(train, KEYS, "label", CV_FOLDS, SEED))
+    settings = [(c, f) for f in range(CV_FOLDS) for c in CV_CS]
     rows = []
     for gamma in CV_GAMMAS:
         kernel = ml.KernelMap(ml.kernel_landmarks(folded, KEYS, seed=SEED), gamma)
-        moments = ml.kernel_moments(folded, kernel, group="fold")
-        total_g = sum(g for g, _ in moments.values())
-        total_r = sum(r for _, r in moments.values())
-        weights = {f: [ml.ls_svm_solve(total_g - g, total_r - r, c) for c in CV_CS] for f, (g, r) in moments.items()}
+        fitted = ml.fit_kernel_svms(folded, kernel, settings, fold="fold")
+        weights = {f: [w for w, (_, g) in zip(fitted, settings) if g == f] for f in range(CV_FOLDS)}
         hits = ml.kernel_hits(folded, kernel, weights, group="fold")
         for i, c in enumerate(CV_CS):
             accs = [h / n for (f, j), (h, n) in hits.items() if j == i and n > 0]
@@ -360,8 +358,7 @@ def holdout_search(spark: SparkSession, data_dir: str) -> DataFrame:
     acc: dict[tuple[float, float], float] = {}
     for gamma in HOLDOUT_GAMMAS:
         kernel = ml.KernelMap(ml.kernel_landmarks(fit_part, KEYS, seed=SEED), gamma)
-        gram, rhs = ml.kernel_moments(fit_part, kernel)[0]
-        weights = {0: [ml.ls_svm_solve(gram, rhs, c) for c in HOLDOUT_CS]}
+        weights = {0: list(ml.fit_kernel_svms(fit_part, kernel, [(c, None) for c in HOLDOUT_CS]))}
         hits = ml.kernel_hits(valid, kernel, weights)
         for i, c in enumerate(HOLDOUT_CS):
             h, n = hits.get((0, i), (0.0, 0.0))

@@ -409,23 +409,41 @@ def test_people_with_other_columns_are_rejected(spark, tmp_path):
         people_typed_load(spark, f"{tmp_path}/bad")
 
 
-def test_kernel_machine_separates_rings(spark):
-    """Rings around each other, which no plane separates; rows far from the border don't move it."""
+def _rings(spark):
+    """Rings around each other, which no plane separates; every fourth point is fold 0, and so on."""
     rng = np.random.default_rng(4)
     angle, radius = rng.uniform(0, 2 * np.pi, 240), np.repeat([0.5, 1.5, 2.5], 80) + rng.normal(0, 0.08, 240)
     points = np.column_stack([radius * np.cos(angle), radius * np.sin(angle)])
-    rows = [(i, i // 80, p.tolist()) for i, p in enumerate(points)]
-    df = spark.createDataFrame(rows, "id long, label int, features array<double>")
-    kernel, weights = ml.fit_rbf_svm(df.filter("id % 2 = 0"), ["id"], 10.0, 1.0, classes=3)
+    rows = [(i, i // 80, i % 4, p.tolist()) for i, p in enumerate(points)]
+    return spark.createDataFrame(rows, "id long, label int, fold int, features array<double>")
+
+
+def test_kernel_machine_separates_rings(spark):
+    df = _rings(spark)
+    train = df.filter("id % 2 = 0")
+    kernel, weights = ml.fit_rbf_svm(train, ["id"], 10.0, 1.0, classes=3)
     found = ml.predict_rbf_svm((kernel, weights), df.filter("id % 2 = 1")).collect()
     assert np.mean([r.label == r.prediction for r in found]) >= 0.98
     # At the optimum the objective's gradient is zero.
-    moments = ml.margin_moments(df.filter("id % 2 = 0"), kernel, weights)
+    moments = ml.margin_moments(train, kernel, weights, np.arange(3), np.full(3, -2))
     for k, (_, gram, rhs) in moments.items():
         gradient = np.append(weights[:-1, k], 0) + 20.0 * (gram @ weights[:, k] - rhs)
         assert np.abs(gradient).max() < 0.05
 
 
+def test_kernel_machines_fitted_together_equal_those_fitted_alone(spark, monkeypatch):
+    df = _rings(spark)
+    kernel = ml.KernelMap(ml.kernel_landmarks(df, ["id"], 60), 1.0)
+    settings = [(c, f) for f in (0, 1, None) for c in (0.1, 100.0)]
+    together = ml.fit_kernel_svms(df, kernel, settings, fold="fold", classes=3)
+    monkeypatch.setattr(ml, "MOMENTS_AT_ONCE", 20_000)
+    for w, (c, f) in zip(together, settings):
+        alone = ml.fit_kernel_svms(df.filter("true" if f is None else f"fold != {f}"), kernel, [(c, None)], classes=3)[0]
+        assert np.allclose(w, alone, atol=1e-3 * np.abs(alone).max())
+    hits = ml.kernel_hits(df.filter("fold < 2"), kernel, {f: [together[2 * f + 1]] for f in (0, 1)}, group="fold")
+    assert all(h / n >= 0.98 for h, n in hits.values())
+
+
 def test_partials_of_many_tasks_add_up(spark):
     parts = spark.range(90).selectExpr("id % 3 AS k", "array(double(id), 1.0) AS v").repartition(30)
     got = ml.sum_partials(parts, ["k"], fan_in=3)
