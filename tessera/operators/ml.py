@@ -104,47 +104,121 @@ def predictions_table(scored: DataFrame, keys: Sequence[str], prediction: str =
 
 # --- nearest neighbour -----------------------------------------------------------------
 
+PIVOTS = 256
+
+
+class PivotCells:
+    """Rows dealt to their nearest pivot, with the range of distances in each cell: tells which cells can hold a nearest row."""
+
+    def __init__(self, pivots: np.ndarray):
+        self.pivots = pivots
+        self.gaps = self._distances(pivots)
+        self.near, self.far, self.rows = np.full(len(pivots), np.inf), np.full(len(pivots), -np.inf), np.zeros(len(pivots), int)
+
+    def _distances(self, x: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.stack([((x - p) ** 2).sum(axis=1) for p in self.pivots], axis=1))
+
+    def own(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest pivot of each row and the distance to it."""
+        d = self._distances(x)
+        cell = d.argmin(axis=1)
+        return cell, d[np.arange(len(x)), cell]
+
+    def first(self, x: np.ndarray) -> np.ndarray:
+        """The non-empty cell with the nearest pivot."""
+        return np.where(self.rows > 0, self._distances(x), np.inf).argmin(axis=1)
+
+    def others(self, x: np.ndarray, reached: np.ndarray) -> np.ndarray:
+        """Which further cells (row, cell) may hold a row as near as ``reached``.
+
+        By the triangle inequality a row lies at least as far away as the distance to its pivot
+        differs from its own; and it lies beyond the plane halfway between its pivot and any nearer one.
+        """
+        d, home = self._distances(x), self.first(x)
+        every = np.arange(len(x))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            plane = np.nan_to_num((d ** 2 - d[every, home, None] ** 2) / (2 * self.gaps[home]), nan=0.0)
+        least = np.maximum(np.maximum(d - self.far, self.near - d), plane)
+        maybe = (least * (1 - 1e-9) <= reached[:, None]) & (self.rows > 0)
+        maybe[every, home] = False
+        return maybe
+
+
 def nearest_neighbour(train: DataFrame, test: DataFrame, keys: Sequence[str], features: str = "features",
-                      label: str = "label", test_rows: int = 64, train_rows: int = 1024) -> DataFrame:
+                      label: str = "label", test_rows: int = 1024, train_rows: int = 4096, pivots: int = PIVOTS) -> DataFrame:
     """(test keys..., prediction, nearest keys...) by exact Euclidean distance, k = 1.
 
-    Test and train rows are tagged with a cell of a block grid (see
-    :func:`tessera.operators.spectra.grid_cells`); each cogroup cell computes
-    the distances of its test block to its train block with NumPy and keeps
-    only the best train row per test row. A final aggregate picks the best over
-    cells; ties go to the smallest train key.
+    Train rows are dealt to the cells of up to ``pivots`` of them. A test row first searches the
+    cell of its nearest pivot; the distance found there rules out most other cells (see
+    :class:`PivotCells`), and only the rest are searched too. Large cells are compared in blocks.
+    Ties go to the smallest train key.
     """
-    from tessera.operators.spectra import grid_cells
-    from tessera.session import ship_package
+    from pyspark.sql.functions import pandas_udf
+
+    from tessera.session import cut_lineage, ship_package
 
     ship_package(train.sparkSession)
     keys = list(keys)
-    tr = train.select(*[F.col(k).alias(f"n_{k}") for k in keys], F.col(label).alias("_y"), F.col(features).alias("_x"))
-    te = test.select(*keys, F.col(features).alias("_q"))
-    lt, rt = grid_cells(te, keys, tr, [f"n_{k}" for k in keys], test_rows, train_rows)
-    types = dict(test.select(*keys).dtypes)
-    schema = ", ".join([f"{k} {types[k]}" for k in keys] + ["_d double", "_y int"]
-                       + [f"n_{k} {types[k]}" for k in keys])
-    out_cols = [*keys, "_d", "_y", *[f"n_{k}" for k in keys]]
+    names = [f"n_{k}" for k in keys]
+    picked = train.select(features).orderBy(F.xxhash64(*keys), *keys).limit(pivots).collect()
+    kind = dict(test.dtypes)
+    best_type = "struct<_d:double, " + ", ".join(f"{n}:{kind[k]}" for n, k in zip(names, keys)) + ", _y:int>"
+    if not picked:
+        return test.limit(0).select(*keys, F.lit(0).alias("prediction"), *[F.col(k).alias(f"nearest_{k}") for k in keys])
+    cells = PivotCells(np.array([r[0] for r in picked], np.float64))
+
+    @pandas_udf("struct<cell:int, far:double>")
+    def place(x: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(["cell", "far"], cells.own(np.stack(x.to_numpy())))))
+
+    rows = train.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.col(label).cast("int").alias("_y"), F.col(features).alias("_x"))
+    rows = cut_lineage(rows.withColumn("_p", place("_x")).select("*", F.col("_p.cell").alias("_cell")))
+    for r in rows.groupBy("_cell").agg(F.min("_p.far").alias("near"), F.max("_p.far").alias("far"), F.count("*").alias("n")).collect():
+        cells.near[r["_cell"]], cells.far[r["_cell"]], cells.rows[r["_cell"]] = r.near, r.far, r.n
+
+    @pandas_udf("int")
+    def first(x: pd.Series) -> pd.Series:
+        return pd.Series(cells.first(np.stack(x.to_numpy())))
+
+    @pandas_udf("array<int>")
+    def others(x: pd.Series, reached: pd.Series) -> pd.Series:
+        return pd.Series([np.flatnonzero(row) for row in cells.others(np.stack(x.to_numpy()), reached.to_numpy())])
+
+    asked = test.select(*keys, F.col(features).alias("_q"))
+    found = cut_lineage(_nearest_in_cells(asked.withColumn("_cell", first("_q")), rows, keys, best_type, test_rows, train_rows))
+    again = asked.join(found, keys).withColumn("_cell", F.explode(others("_q", F.col("_b._d")))).drop("_b")
+    more = _nearest_in_cells(again, rows, keys, best_type, test_rows, train_rows)
+    best = found.unionByName(more).groupBy(*keys).agg(F.min("_b").alias("_b"))
+    return best.select(*keys, F.col("_b._y").alias("prediction"), *[F.col(f"_b.{n}").alias(f"nearest_{k}") for n, k in zip(names, keys)])
+
+
+def _nearest_in_cells(asked: DataFrame, rows: DataFrame, keys: list[str], best_type: str, test_rows: int, train_rows: int) -> DataFrame:
+    """(keys..., _b): the nearest of ``rows`` to each of ``asked`` within the cells that it asks for."""
+    names = [f"n_{k}" for k in keys]
+    asked_blocks, row_blocks = (
+        df.groupBy("_cell").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+        for df, size, name in ((asked, test_rows, "_qs"), (rows, train_rows, "_rs")))
+    sizes = F.broadcast(asked_blocks.join(row_blocks, "_cell"))  # one row for each pivot at most
+    left = asked.join(sizes, "_cell").select(*keys, "_q", "_cell", F.pmod(F.xxhash64(*keys), "_qs").cast("int").alias("_qb"),
+                                             F.explode(F.sequence(F.lit(0), F.col("_rs") - 1)).alias("_rb"))
+    right = rows.join(sizes, "_cell").select(*names, "_y", "_x", "_cell", F.pmod(F.xxhash64(*names), "_rs").cast("int").alias("_rb"),
+                                             F.explode(F.sequence(F.lit(0), F.col("_qs") - 1)).alias("_qb"))
 
     def run(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
         if q.empty or t.empty:
-            return pd.DataFrame(columns=out_cols)
-        tmat = np.stack(t["_x"].to_numpy()).astype(np.float64)
-        order = np.lexsort([t[f"n_{k}"].to_numpy() for k in reversed(keys)])
-        tmat, tsorted = tmat[order], t.iloc[order].reset_index(drop=True)
-        rows = []
-        for i, qv in enumerate(q["_q"].to_numpy()):
-            d = np.sqrt(((tmat - np.asarray(qv, dtype=np.float64)) ** 2).sum(axis=1))
-            j = int(np.argmin(d))  # first minimum = smallest train key among ties
-            rows.append([*[q[k].iloc[i] for k in keys], float(d[j]), int(tsorted["_y"].iloc[j]),
-                         *[tsorted[f"n_{k}"].iloc[j] for k in keys]])
-        return pd.DataFrame(rows, columns=out_cols)
-
-    cells = lt.groupBy("_lb", "_rb").cogroup(rt.groupBy("_lb", "_rb")).applyInPandas(run, schema)
-    best = cells.groupBy(*keys).agg(F.min(F.struct("_d", *[f"n_{k}" for k in keys], "_y")).alias("_b"))
-    return best.select(*keys, F.col("_b._y").cast("int").alias("prediction"),
-                       *[F.col(f"_b.n_{k}").alias(f"nearest_{k}") for k in keys])
+            return pd.DataFrame(columns=[*keys, "_b"])
+        t = t.sort_values(names, ignore_index=True)
+        x, found = np.stack(t["_x"].to_numpy()).astype(np.float64), []
+        for v in q["_q"]:
+            d = np.sqrt(((x - v) ** 2).sum(axis=1))
+            at = int(d.argmin())  # the first of equal ones has the smallest key
+            found.append({"_d": d[at], **t.loc[at, [*names, "_y"]].to_dict()})
+        return q[keys].assign(_b=found)
+
+    types = dict(asked.dtypes)
+    schema = ", ".join(f"{k} {types[k]}" for k in keys) + f", _b {best_type}"
+    cell = ["_cell", "_qb", "_rb"]
+    return left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInPandas(run, schema).groupBy(*keys).agg(F.min("_b").alias("_b"))
 
 
 # --- linear discriminant ---------------------------------------------------------------

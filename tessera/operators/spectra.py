@@ -2,12 +2,13 @@
 and cross-correlation.
 
 Each kernel runs in ``applyInPandas`` over one recording (a bounded group:
-one piece or one day) or in ``cogroup`` cells of a probe x candidate grid, with
+one piece or one day) or in ``cogroup`` cells of probes and the candidates they ask for, with
 NumPy on Arrow batches. Spark forms the groups with a shuffle on their keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import fsum
 
 import numpy as np
@@ -101,27 +102,6 @@ def welch_psd(pieces: DataFrame, keys: list[str], length: int, rate: float = 20.
     return complete.select(*keys, idx, value).groupBy(*keys).applyInPandas(run, schema)
 
 
-def _blocks(df: DataFrame, keys: list[str], rows_per_block: int, name: str) -> tuple[DataFrame, int]:
-    n = df.count()
-    blocks = max(1, -(-n // rows_per_block))
-    return df.withColumn(name, F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")), blocks
-
-
-def grid_cells(left: DataFrame, left_keys: list[str], right: DataFrame, right_keys: list[str],
-               left_rows: int, right_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Tag both sides with a (left block, right block) cell so every pair meets in exactly one cell.
-
-    Each left row is repeated once per right block and vice versa; a cell holds
-    at most about ``left_rows`` x ``right_rows`` pairs, which one task compares
-    without ever emitting them.
-    """
-    lb, n_lb = _blocks(left, left_keys, left_rows, "_lb")
-    rb, n_rb = _blocks(right, right_keys, right_rows, "_rb")
-    lb = lb.withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(n_rb - 1))))
-    rb = rb.withColumn("_lb", F.explode(F.sequence(F.lit(0), F.lit(n_lb - 1))))
-    return lb, rb
-
-
 def _exact_peak(x: np.ndarray, y: np.ndarray, approximate: np.ndarray) -> tuple[float, int]:
     """Highest correlation and its smallest lag; lags that rounding may have swapped are summed exactly."""
     slack = 1e-9 * float(np.linalg.norm(x) * np.linalg.norm(y))
@@ -135,6 +115,22 @@ def _exact_peak(x: np.ndarray, y: np.ndarray, approximate: np.ndarray) -> tuple[
     return best
 
 
+def window_norm(y: np.ndarray, length: int) -> float:
+    """Largest Euclidean norm of ``length`` neighbouring samples."""
+    sums = np.concatenate([[0.0], np.cumsum(y ** 2)])
+    return float(np.sqrt((sums[length:] - sums[:-length]).max() if len(y) >= length else sums[-1]))
+
+
+def blocks_in_reach(norm: np.ndarray, peak: np.ndarray, largest: np.ndarray) -> np.ndarray:
+    """How many leading blocks may hold a correlation of at least ``peak`` with probes of the given norms.
+
+    No correlation exceeds the product of both norms; ``largest`` falls from block to block.
+    """
+    with np.errstate(divide="ignore", invalid="ignore"):
+        least = np.where(norm > 0, peak * (1 - np.sign(peak) * 1e-9) / norm, -np.inf)
+    return np.searchsorted(-largest, -least, side="right")
+
+
 def best_xcorr(probes: DataFrame, candidates: DataFrame, probe_rows: int = 64, candidate_rows: int = 16) -> DataFrame:
     """(probe_day, label, candidate_day, lag, peak): per probe, the candidate with the highest raw cross-correlation.
 
@@ -143,35 +139,72 @@ def best_xcorr(probes: DataFrame, candidates: DataFrame, probe_rows: int = 64, c
     candidates (candidate_day, ty, y). c(lag) =
     Σ_t x[t]·y[t + lag] over all overlapping lags, via FFT. Ties go to the
     smaller candidate day, then the smaller lag.
+
+    Candidates are put in order of their :func:`window_norm`. Each probe is compared with the first
+    block; the peak found there rules out the blocks whose norms are too small to reach it.
     """
-    ship_package(probes.sparkSession)
-    lp, rc = grid_cells(probes, ["probe_day", "label"], candidates, ["candidate_day"], probe_rows, candidate_rows)
-    cols = ["probe_day", "label", "candidate_day", "lag", "peak"]
-    schema = "probe_day long, label int, candidate_day long, lag int, peak double"
+    from pyspark.sql.functions import pandas_udf
+
+    from tessera.operators.ordered import global_row_number
+    from tessera.session import cut_lineage
+
+    spark = probes.sparkSession
+    ship_package(spark)
+    longest = probes.agg(F.max(F.array_max("tx") + 1)).first()[0] or 1
+
+    def series(t, v) -> np.ndarray:
+        return np.nan_to_num(_dense(np.asarray(t), np.asarray(v, dtype=np.float64)))
+
+    @pandas_udf("double")
+    def norm_of(t: pd.Series, v: pd.Series) -> pd.Series:
+        return pd.Series([window_norm(series(*row), longest) for row in zip(t, v)], dtype=float)
+
+    sized = cut_lineage(candidates.withColumn("_norm", norm_of("ty", "y")))
+    order = global_row_number(sized.select("candidate_day", "_norm"), [F.desc("_norm"), F.col("candidate_day")], "_n")
+    per_block = max(candidate_rows, -(-sized.count() // 4096))  # so that the driver holds 4,096 norms at most
+    first = order.agg(F.min("_n")).first()[0] or 0
+    order = cut_lineage(order.withColumn("_rb", F.floor((F.col("_n") - first) / per_block).cast("int")).drop("_n"))
+    largest = np.array([r[1] for r in order.groupBy("_rb").agg(F.max("_norm")).orderBy("_rb").collect()])
+    held = sized.drop("_norm").join(order, "candidate_day")
+    blocks = max(1, -(-probes.count() // probe_rows))
+    asked = cut_lineage(probes.withColumn("_lb", F.pmod(F.xxhash64("probe_day", "label"), F.lit(blocks)).cast("int"))
+                        .withColumn("_norm", norm_of("tx", "x")))
+
+    @pandas_udf("int")
+    def reach(norm: pd.Series, peak: pd.Series) -> pd.Series:
+        return pd.Series(blocks_in_reach(norm.to_numpy(), peak.to_numpy(), largest))
+
+    found = cut_lineage(_best_in_blocks(asked.withColumn("_rb", F.lit(0)), held, series))
+    again = asked.join(found.select("probe_day", "label", "_b.peak"), ["probe_day", "label"]).withColumn("_last", reach("_norm", "peak") - 1)
+    again = again.filter("_last > 0").withColumn("_rb", F.explode(F.sequence(F.lit(1), "_last"))).drop("peak", "_last")
+    best = found.unionByName(_best_in_blocks(again, held, series)).groupBy("probe_day", "label").agg(F.max("_b").alias("_b"))
+    return best.select("probe_day", "label", (-F.col("_b._d")).alias("candidate_day"),
+                       (-F.col("_b._l")).cast("int").alias("lag"), F.col("_b.peak").alias("peak"))
+
+
+def _best_in_blocks(asked: DataFrame, held: DataFrame, series: Callable) -> DataFrame:
+    """(probe_day, label, _b): each probe's best candidate in the blocks ``_rb`` that it asks for."""
+    schema = "probe_day long, label int, peak double, _d long, _l long"
 
     def run(pl: pd.DataFrame, cd: pd.DataFrame) -> pd.DataFrame:
-        if pl.empty or cd.empty:
-            return pd.DataFrame(columns=cols)
         rows = []
-        ys = [(int(r.candidate_day), np.nan_to_num(_dense(np.asarray(r.ty), np.asarray(r.y, dtype=np.float64))))
-              for r in cd.itertuples()]
-        for p in pl.itertuples():
-            x = np.nan_to_num(_dense(np.asarray(p.tx), np.asarray(p.x, dtype=np.float64)))
-            best = None
-            for day, y in ys:
+        ys = [(int(r.candidate_day), r.norm, series(r.ty, r.y)) for r in cd.rename(columns={"_norm": "norm"}).itertuples()] if len(pl) else []
+        for p in pl.rename(columns={"_norm": "norm"}).itertuples():
+            x, best = series(p.tx, p.x), None
+            for day, norm, y in ys:
+                if best and p.norm * norm < best[0] * (1 - 1e-9):
+                    continue
                 nfft = 1 << int(np.ceil(np.log2(len(x) + len(y) - 1)))
                 c = np.fft.irfft(np.fft.rfft(y, nfft) * np.conj(np.fft.rfft(x, nfft)), nfft)
                 # lags -(len(x)-1) .. len(y)-1, negative lags wrap to the end
                 full = np.concatenate([c[nfft - (len(x) - 1):], c[:len(y)]]) if len(x) > 1 else c[:len(y)]
                 peak, lag = _exact_peak(x, y, full)
-                cand = (peak, -day, -lag)
-                if best is None or cand > best[0]:
-                    best = (cand, day, lag, peak)
-            rows.append((int(p.probe_day), int(p.label), best[1], best[2], best[3]))
-        return pd.DataFrame(rows, columns=cols)
-
-    per_cell = lp.groupBy("_lb", "_rb").cogroup(rc.groupBy("_lb", "_rb")).applyInPandas(run, schema)
-    best = per_cell.groupBy("probe_day", "label").agg(
-        F.max(F.struct("peak", (-F.col("candidate_day")).alias("_d"), (-F.col("lag")).alias("_l"))).alias("_b"))
-    return best.select("probe_day", "label", (-F.col("_b._d")).alias("candidate_day"),
-                       (-F.col("_b._l")).cast("int").alias("lag"), F.col("_b.peak").alias("peak"))
+                best = max(best or (-np.inf, 0, 0), (peak, -day, -lag))
+            if best:
+                rows.append((int(p.probe_day), int(p.label), *best))
+        return pd.DataFrame(rows, columns=["probe_day", "label", "peak", "_d", "_l"])
+
+    cells = asked.select(F.col("_lb").alias("_probes"), F.col("_rb").alias("_block")).distinct()
+    held = held.join(cells, F.col("_rb") == F.col("_block")).drop("_rb")
+    found = asked.groupBy("_lb", "_rb").cogroup(held.groupBy("_probes", "_block")).applyInPandas(run, schema)
+    return found.groupBy("probe_day", "label").agg(F.max(F.struct("peak", "_d", "_l")).alias("_b"))

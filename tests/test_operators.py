@@ -477,3 +477,47 @@ def test_lines_that_fit_and_lines_that_do_not(spark):
     rows, rejected = text.parse_fields(spark.createDataFrame([(v,) for v in good + bad], "value string"), SCHEMAS["people"])
     assert sorted(tuple(r) for r in rows.collect()) == [(1, "Ann", 30, 4), (2, "", -1, 0), (3, ' B "b"', 7, 8)]
     assert collections.Counter(r.value for r in rejected.collect()) == collections.Counter(bad)
+
+
+def test_nearest_rows_without_most_comparisons(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(0, 10, (40, 6))
+    x = (centres[rng.integers(0, 40, 1200)] + rng.normal(0, 0.5, (1200, 6))).round(1)
+    x[1000:1100] = x[:100]  # equal distances: the smaller key counts
+    rows = [(int(i % 7), i, int(i % 8), v.tolist()) for i, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "day long, seg int, label int, features array<double>").repartition(3)
+    train, test = df.filter("seg % 5 != 0"), df.filter("seg % 5 = 0")
+    got = {(r.day, r.seg): (r.prediction, r.nearest_day, r.nearest_seg) for r in
+           ml.nearest_neighbour(train, test, ["day", "seg"], test_rows=16, train_rows=32, pivots=50).collect()}
+    kept = [r for r in rows if r[1] % 5]
+    for day, seg, _, v in rows:
+        if seg % 5 == 0:
+            _, near_day, near_seg, label = min((np.sqrt(((np.array(r[3]) - v) ** 2).sum()), r[0], r[1], r[2]) for r in kept)
+            assert got[day, seg] == (label, near_day, near_seg)
+    cells = ml.PivotCells(x[:50])
+    home, far = cells.own(x)
+    for c in range(50):
+        inside = far[home == c]
+        cells.near[c], cells.far[c], cells.rows[c] = inside.min(), inside.max(), len(inside)
+    assert cells.others(x, np.full(len(x), 0.8)).mean() < 0.1
+    assert ml.nearest_neighbour(train.limit(0), test, ["day", "seg"]).count() == 0
+
+
+def test_best_correlation_without_most_transforms(spark):
+    rng = np.random.default_rng(9)
+    ys = {d: (rng.normal(3, 1, 60 + d) * 1.15 ** (d % 40)).round(2) for d in range(80)}
+    ys[90] = ys[39].copy()  # a tie: the smaller day wins
+    xs = {(1, k): rng.normal(k - 1, 1, 20).round(2) for k in range(4)} | {(2, 0): np.zeros(20), (2, 1): np.full(20, -1.0)}
+    probes = spark.createDataFrame([(*k, list(range(20)), x.tolist()) for k, x in xs.items()],
+                                   "probe_day long, label int, tx array<int>, x array<double>")
+    cands = spark.createDataFrame([(d, list(range(len(y))), y.tolist()) for d, y in ys.items()],
+                                  "candidate_day long, ty array<int>, y array<double>")
+    got = {(r.probe_day, r.label): (r.candidate_day, r.lag, r.peak) for r in spectra.best_xcorr(probes, cands, 2, 4).collect()}
+    for key, x in xs.items():
+        peaks = {(d, lag - 19): c for d, y in ys.items() for lag, c in enumerate(np.correlate(y, x, "full"))}
+        top = max(peaks.values())
+        day, lag = min(k for k, c in peaks.items() if c >= top - 1e-6)
+        assert got[key][:2] == (day, lag) and np.isclose(got[key][2], top)
+    norms = np.sort([spectra.window_norm(y, 20) for y in ys.values()])[::-1][::4]
+    asked = spectra.blocks_in_reach(np.array([np.linalg.norm(xs[1, 3])]), np.array([got[1, 3][2]]), norms)
+    assert asked[0] < 0.2 * len(norms)
