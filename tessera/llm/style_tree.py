@@ -50,6 +50,10 @@ NOT_ARTICLE = set("""ad ads advert advertisement adverts banner breadcrumb bread
 disqus footer login menu nav navbar navigation newsletter notice notices pagination popup promo promoted related reply replies share
 sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 
+# Elements that hold text themselves: their ids are link targets and don't name a part of the page.
+TEXT_BLOCKS = set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+WHOLE_PAGE = {"html", "body", "main"}
+
 
 class Page(HTMLParser):
     """Text blocks of a page in order, each with the path of elements it stands in."""
@@ -77,7 +81,7 @@ class Page(HTMLParser):
                 break
             if self.tags[depth] in CONTAINERS:
                 break
-        marks = [v for k, v in attrs if k in ("class", "id") and v]
+        marks = [v for k, v in attrs if v and (k == "class" or k == "id" and tag not in TEXT_BLOCKS)]
         parent = self.path[-1] if self.path else ""
         self.looks.setdefault(parent, []).append(tag)
         if tag in BLOCKS:
@@ -106,13 +110,24 @@ class Page(HTMLParser):
         return [(path, text) for path, parts in self.blocks if (text := " ".join("".join(parts).split()))]
 
 
+def _name_of_other_part(tag: str, mark: str) -> bool:
+    """Whether a class or id names a part around the article.
+
+    What wraps the page or the article often has classes that tell what it contains or lacks
+    ("no-sidebar", "comments-open"): there only the whole name counts, or none at all.
+    """
+    if tag in WHOLE_PAGE:
+        return False
+    return mark in NOT_ARTICLE or tag != "article" and bool(NOT_ARTICLE & set(re.split(r"[^a-z]+", mark)))
+
+
 @lru_cache(100_000)
 def named_apart(path: str) -> bool:
     """Whether a tag or class on the path says that the text isn't part of an article."""
     inside = False
     for step in path.split("/"):
         tag, *marks = step.split(".")
-        if tag in NOT_TEXT or tag == "header" and not inside or any(NOT_ARTICLE & set(re.split(r"[^a-z]+", m)) for m in marks):
+        if tag in NOT_TEXT or tag == "header" and not inside or any(_name_of_other_part(tag, m) for m in marks):
             return True
         inside |= tag in ("article", "main")
     return False
@@ -182,7 +197,7 @@ def extract_main_text(df: DataFrame, html: str = "html", url: str = "url", text:
     dull = write_table(dull_branches(df.select(host.alias("host"), F.col(html).alias("html"))), scratch_path(spark, "dull-branches"))
     rest = [c for c in df.columns if c != html and c.lower() != text.lower()]
     pages = df.select(*rest, F.col(html).alias("_html"), host.alias("_host")).join(
-        broadcast_if_small(dull.withColumnRenamed("host", "_host")), "_host", "left").select(*rest, "_html", "dull")
+        broadcast_if_small(dull.select(F.col("host").alias("_host"), F.col("dull").alias("_dull"))), "_host", "left").select(*rest, "_html", "_dull")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

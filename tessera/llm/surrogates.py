@@ -1,6 +1,6 @@
 """Personal data replaced by keyed surrogates of the same kind, format, gender and script.
 
-Addresses, numbers, secrets and names behind an honorific are found in whole texts. Each
+Mail and network addresses, phone, card, bank and security numbers, secrets and names behind a title are found in whole texts. Each
 distinct value gets one surrogate, derived from a secret key, wherever it occurs; a name's
 parts are replaced one by one, so "Mr. Jo Poe" and "Mrs. Poe" still share a surname. The
 parts are then also replaced where they stand without a title in the same text, except those
@@ -15,6 +15,7 @@ the input that is named like the result column ``n_entities`` is overwritten.
 from __future__ import annotations
 
 from hashlib import sha256
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,23 +27,29 @@ from tessera.sources.tables import read_table
 
 KEY_SETTING = "tessera.surrogate.key"
 
-MALE, FEMALE = "Mr|Herr|Monsieur|Señor|Don|господин|κύριος", "Mrs|Ms|Miss|Frau|Madame|Señora|Doña|госпожа|κυρία"
+MALE, FEMALE = "Mr|Herr|Monsieur|Señor|Sr|Don|господин|κύριος", "Mrs|Ms|Miss|Frau|Madame|Señora|Sra|Doña|госпожа|κυρία"
+TITLE = f"{MALE}|{FEMALE}|Dr|Prof|Professor"
 # A name part may have inner capitals and apostrophes (McDonald, O'Brien), but no ending like 's.
 APOSTROPHE = r"['’](?!(?i:s|d|m|t|ll|re|ve)(?!\p{L}))"
 NAME = rf"\p{{Lu}}(?:{APOSTROPHE})?[\p{{L}}\p{{M}}]++(?:{APOSTROPHE}[\p{{L}}\p{{M}}]++)*+"
 PARTICLES = "al bin bint da das de del della den der di do dos du el ibn la las le los ten ter van vom von y zu zum zur".split()
 BEFORE_NAME = rf"(?:(?:{'|'.join(PARTICLES)})[ -]|[dl]['’]|\p{{Lu}}(?:\.[ -]?|[ -])){{0,8}}"
-NO_NAME = rf"(?!(?:Jr|Sr|II|III|IV)(?!\p{{L}})|(?:{MALE}|{FEMALE})(?<!Don)\.? \p{{Lu}})"
+NO_NAME = rf"(?!(?:Jr|Sr|II|III|IV)(?!\p{{L}})|(?:{TITLE})(?<!Don)\.? \p{{Lu}})"
 BARE_NAME = rf"(?<![\p{{L}}\p{{N}}]){NAME}(?!\p{{N}})"
 COMMON_WORDS = PARTICLES + """an and are as at but by for from had has have he her his if in is it my no not of on or our she so that the
 their then there they this to was we were what when who will with you your""".split()
 KINDS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
-    "secret": r"[0-9A-Fa-f]{32,128}+(?![\p{L}\p{N}])",
-    "card": r"(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])",
+    "secret": r"[0-9A-Fa-f]{32,}+(?![\p{L}\p{N}])",
+    "access": r"(?:AKIA|ASIA)[0-9A-Z]{16}(?![\p{L}\p{N}])",
+    "bank": r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![\p{L}\p{N}])",
+    "card": r"(?:(?:[0-9]{4}[ -]?){3}[0-9]{4}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})(?![0-9])",
+    "host": r"(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\p{L}\p{N}:])",
+    "number": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
     "address": r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
-    "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}-)[0-9]{3,4}[ -][0-9]{4}(?![0-9])",
-    "person": rf"(?:{MALE}|{FEMALE})\.? {BEFORE_NAME}{NAME}(?:[ -]{NO_NAME}{BEFORE_NAME}{NAME})*+",
+    "phone": r"(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}-)[0-9]{3,4}[ -][0-9]{4}|\+[0-9]{1,3}(?:[ .-][0-9]{2,5}){2,5}|"
+             r"[0-9]{3}\.[0-9]{3}\.[0-9]{4})(?![0-9])",
+    "person": rf"(?:{TITLE})\.? {BEFORE_NAME}{NAME}(?:[ -]{NO_NAME}{BEFORE_NAME}{NAME})*+",
 }
 ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(KINDS.values()) + ")"
 
@@ -103,7 +110,10 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     octets = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (_draw(seed, i, 254) + 1).cast("string"))
     prefix = F.regexp_extract(value, r"^\+[0-9]+", 0)
     return (F.when(kind == "email", F.concat(F.substring_index(shape, "@", 1), F.lit("@"), host, F.lit(".example."), top))
-            .when(kind == "secret", _same_shape(value, seed, "abcdef"))
+            .when(kind.isin("secret", "host"), _same_shape(value, seed, "abcdef"))
+            .when(kind == "access", F.concat(F.left(value, F.lit(4)), F.substring(shape, 5, 16)))
+            .when(kind == "bank", F.concat(F.left(value, F.lit(2)), F.substring(shape, F.lit(3), F.length(shape))))
+            .when(kind == "number", shape)
             .when(kind == "card", F.concat(F.left(shape, F.length(shape) - 1), last.cast("string")))
             .when(kind == "address", F.array_join(octets, "."))
             .when(kind == "phone", F.concat(prefix, F.substring(shape, F.length(prefix) + 1, F.length(shape))))
@@ -153,7 +163,7 @@ def entity_surrogates(entities: DataFrame, key: str) -> DataFrame:
     title = F.regexp_extract(entity, r"^\P{Z}+ ", 0)
     full_name = F.substring(entity, F.length(title) + 1, F.length(entity))
     names = F.regexp_extract_all(full_name, F.lit(NAME), F.lit(0))
-    given = F.when(entity.rlike(f"^(?:{FEMALE})[. ]"), "woman").otherwise("man")
+    given = F.when(entity.rlike(f"^(?:{FEMALE})[. ]"), "woman").when(entity.rlike(f"^(?:{MALE})[. ]"), "man").otherwise("person")
     parts = F.when(F.col("kind") != "person", F.array(F.struct(F.col("kind"), entity.alias("value")))).otherwise(F.reverse(
         F.transform(F.reverse(names), lambda n, i: F.struct(F.when(i == 0, F.lit("surname")).otherwise(given).alias("kind"), n.alias("value")))))
     split = entities.withColumn("kind", kind).select("entity", F.posexplode(parts).alias("place", "part")).select("entity", "place", "part.*")
@@ -161,7 +171,7 @@ def entity_surrogates(entities: DataFrame, key: str) -> DataFrame:
     drawn = distinct_surrogates(split.select("kind", "value").distinct(), key)
     whole = split.join(drawn, ["kind", "value"]).groupBy("entity").agg(
         F.array_sort(F.collect_list(F.struct("place", "value", "surrogate"))).alias("parts"), F.max("kind").alias("kind"))
-    person = F.col("kind").isin("surname", "man", "woman")
+    person = F.col("kind").isin("surname", "man", "woman", "person")
     between = F.transform(F.split(full_name, NAME), lambda gap: _changed_initials(gap, key))
     renamed = F.zip_with(between, F.col("parts")["surrogate"], lambda gap, put: F.concat(gap, F.coalesce(put, F.lit(""))))
     pairs = F.transform("parts", lambda p: F.struct(p["value"].alias("value"), p["surrogate"].alias("surrogate")))
@@ -209,8 +219,14 @@ def replace_entities(df: DataFrame, key: str, id_col: str = "doc_id", text: str
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret of the session's ``tessera.surrogate.key``; whoever knows it can test guesses."""
-    return spark.conf.get(KEY_SETTING, None) or "unset"
+    """The secret of the session's ``tessera.surrogate.key``; whoever knows it can test guesses.
+
+    Without that setting, the session draws a secret of its own: its surrogates agree with each
+    other, but not with those of other sessions.
+    """
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,3 +34,13 @@ def test_cut_and_broken_pages():
     assert st.main_text("<article><p>a<p class='x", set()) == "a"
     assert st.main_text("</div></p>a < b<article></article>", set()) == "a < b"
     assert st.main_text("<main><table><tr><td>1<td>2<tr><td>3</table>x" + "<div>" * 3000 + "deep", set()).startswith("1\n2\n3\nx\ndeep")
+
+
+def test_names_on_the_article_and_its_text_do_not_remove_it(spark):
+    for html in ('<article><h2 id="login">How to log in</h2><p id="cookies">Bake them</article>',
+                 '<article class="post comments-open"><h2>How to log in</h2><p>Bake them</article>',
+                 '<body class="home no-sidebar"><h2>How to log in</h2><p>Bake them<div class="left-sidebar">More</div>'):
+        assert st.main_text(html, set()) == "How to log in\nBake them"
+    assert st.main_text('<main><p>a</p><article class="comment"><p>b</article></main>', set()) == "a"
+    df = spark.createDataFrame([(1, "https://a.example/", "<p>x", "y")], "page_id long, url string, html string, dull string")
+    assert [(r.text, r.dull) for r in st.extract_main_text(df).collect()] == [("x", "y")]

@@ -1,5 +1,9 @@
 """URL parts, listed rules and mined rules on URLs made up for the tests."""
 
+import collections
+import itertools
+import random
+
 import pytest
 
 from tessera.llm import url_rules as ur
@@ -38,3 +42,40 @@ def test_no_labels_and_no_rows(spark):
     assert [r.verdict for r in ur.judge_urls(df).collect()] == ["allow"]
     assert [r.verdict for r in ur.judge_urls(df, rules={}).collect()] == ["allow"]
     assert ur.judge_urls(df.limit(0)).count() == 0
+
+
+def brute_force(rows, support, confidence, lift):
+    """All token sets that mean "block", from counts over every subset of every row."""
+    count = {}
+    for tokens, rule, label in rows:
+        for k in range(1, len(tokens) + 1):
+            for some in itertools.combinations(sorted(tokens), k):
+                count.setdefault(some, []).append((rule, label))
+    blocked = [r for _, r, label in rows if label == "block"]
+    out = set()
+    for some, found in count.items():
+        by = collections.Counter(rule for rule, label in found if label == "block")
+        often = [r for r, n in by.items() if n >= support * len(rows)]
+        if len(often) >= min(2, len(set(blocked))) and sum(by.values()) >= max(confidence, lift * len(blocked) / len(rows)) * len(found):
+            out.add(some)
+    return out
+
+
+def test_mined_rules_equal_brute_force(spark):
+    rng = random.Random(4)
+    rows = []
+    for _ in range(400):
+        bad = rng.random() < 0.5
+        tokens = {t for t in "abcdef" if rng.random() < 0.4} | ({"v", "w", "x", "y"} if bad and rng.random() < 0.4 else {"x"})
+        rows.append((sorted(tokens), rng.choice(["r1", "r2"]) if bad else "r3", "block" if bad else "allow"))
+    df = spark.createDataFrame(rows, "tokens array<string>, rule string, label string")
+    got = {tuple(r.tokens) for r in ur.mine_rules(df).collect()}
+    assert got == brute_force(rows, ur.SUPPORT, ur.CONFIDENCE, ur.LIFT) and any(len(t) > 3 for t in got)
+
+
+def test_words_of_listed_rules_block_no_other_host(spark):
+    urls = [f"https://{h}/{p}/{i}" for i in range(40) for h, p in
+            [("a.net", "de"), ("a.net", "es"), ("b.example.com", "de"), ("b.example.net", "en"), ("c.org", "de"), ("c.org", "es")]]
+    df = spark.createDataFrame([(u, "x") for u in urls], "url string, mined string")
+    got = {r.verdict for r in ur.judge_urls(df).filter("host = 'c.org'").collect()}
+    assert got == {"allow"}
