@@ -272,3 +272,24 @@ def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tole
                     .groupBy("dst").agg(F.sum(F.col("rank") * F.col("_share")).alias("_in")))
         ranks = cut_lineage(ranks.join(arriving, F.col("id") == F.col("dst"), "left").select(
             "id", "_ends", (F.coalesce("_in", F.lit(0.0)) + F.lit(even)).alias("rank"), F.col("rank").alias("_was")))
+
+
+def triangles(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, n_neighbours, triangles): distinct neighbours of each vertex and how many pairs of them are neighbours.
+
+    Directions, repeats and loops don't count. Each undirected edge points from its end with fewer
+    neighbours to the other one, and only pairs of such out-edges are closed by a third edge: no
+    vertex has more than √(2m) of them, so a vertex linked from everywhere forms no pairs.
+    """
+    pairs = cut_lineage(edges.filter("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct())
+    degree = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n")))
+    ends = [degree.select(F.col("id").alias(k), F.struct("n", F.col("id").alias("id")).alias(f"_{k}")) for k in ("a", "b")]
+    sized = pairs.join(ends[0], "a").join(ends[1], "b")
+    out = cut_lineage(sized.select(F.least("_a", "_b").alias("low"), F.greatest("_a", "_b").alias("high")).select(
+        F.col("low.id").alias("u"), F.col("high.id").alias("v"), F.col("high").alias("order")))
+    second = out.select("u", F.col("v").alias("w"), F.col("order").alias("later"))
+    closing = out.select(F.col("u").alias("v"), F.col("v").alias("w"))
+    found = out.join(second, "u").filter(F.col("order") < F.col("later")).join(closing, ["v", "w"])
+    counts = found.select(F.explode(F.array("u", "v", "w")).alias("id")).groupBy("id").agg(F.count("*").alias("t"))
+    return vertices.select("id").join(degree, "id", "left").join(counts, "id", "left").select(
+        "id", F.coalesce("n", F.lit(0)).alias("n_neighbours"), F.coalesce("t", F.lit(0)).alias("triangles"))

@@ -207,3 +207,23 @@ def hero_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Influence of every hero: more for those whom influential heroes link to."""
     vertices = _vertices(spark, data_dir)
     return vertices.join(graph.page_rank(vertices, _edges(spark, data_dir)), "id").select("id", "name", "rank")
+
+
+def hero_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close-knit each hero's circle is: the pairs of its partners who appear together themselves."""
+    vertices = _vertices(spark, data_dir)
+    counts = graph.triangles(vertices, _edges(spark, data_dir))
+    pairs = F.col("n_neighbours") * (F.col("n_neighbours") - 1) / 2
+    share = F.when(F.col("n_neighbours") > 1, F.col("triangles") / pairs)
+    return vertices.join(counts, "id").select("id", "name", "n_neighbours", "triangles", share.alias("closed_share"))
+
+
+HERO_TRIANGLES_SQL = f"""
+WITH {HERO_GRAPH_CTE},
+n AS (SELECT DISTINCT a, b FROM (SELECT src AS a, dst AS b FROM edges UNION ALL SELECT dst, src FROM edges) WHERE a != b),
+d AS (SELECT a AS id, COUNT(*) AS n FROM n GROUP BY a),
+t AS (SELECT x.a AS id, COUNT(*) // 2 AS t FROM n x JOIN n y ON y.a = x.b JOIN n z ON z.a = y.b AND z.b = x.a GROUP BY x.a)
+SELECT v.id, v.name, COALESCE(d.n, 0) AS n_neighbours, COALESCE(t.t, 0) AS triangles,
+       CASE WHEN d.n > 1 THEN COALESCE(t.t, 0) / (d.n * (d.n - 1) / 2) END AS closed_share
+FROM vertices v LEFT JOIN d USING (id) LEFT JOIN t USING (id)
+"""

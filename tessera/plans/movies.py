@@ -317,6 +317,25 @@ def recommender_cv(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFr
     return recommend.cross_validate(ordered.equal_folds(panel_ratings(spark, data_dir), order, folds), folds)
 
 
+def held_out_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per panel user, how many pairs of held-out movies the factorisation puts in the order of the user's ratings.
+
+    Next to it stands what the movies' mean ratings get right. Users and movies without ratings to
+    learn from are left out. The overall shares go to the table ``held_out_ranking``.
+    """
+    split = cut_lineage(_held_out(panel_ratings(spark, data_dir)))
+    train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
+    means = train.groupBy("item_id").agg(F.avg("rating").alias("mean"))
+    known = test.join(means, "item_id").join(train.select("user_id").distinct(), "user_id", "left_semi")
+    predicted = recommend.fit_als(train).transform(recommend.ratings_for_als(known)).select(
+        F.col("user").cast("long").alias("user_id"), F.col("item").cast("long").alias("item_id"), F.col("prediction").alias("als"))
+    scored = known.join(predicted, ["user_id", "item_id"], "left")
+    found = cut_lineage(recommend.pairs_in_order(scored, ["als", "mean"]))
+    write_table(found.agg(*[(F.sum(f"{s}_right") / F.sum("n_pairs")).alias(f"{s}_share") for s in ("als", "mean")]),
+                output_dir(spark, "held_out_ranking"))
+    return found.select("user_id", "n_pairs", "als_right", "mean_right")
+
+
 # --- splits and ordered aggregates -------------------------------------------
 
 def holdout_per_user(spark: SparkSession, data_dir: str, start: int = 1, stop: int = 10,
@@ -326,7 +345,10 @@ def holdout_per_user(spark: SparkSession, data_dir: str, start: int = 1, stop: i
     With ``max_test > 0`` only the first ``max_test`` candidates in global
     (ts, user_id, item_id) order become test.
     """
-    clean = _clean(spark, data_dir)
+    return _held_out(_clean(spark, data_dir), start, stop, max_test)
+
+
+def _held_out(clean: DataFrame, start: int = 1, stop: int = 10, max_test: int = 0) -> DataFrame:
     first = ordered.top_n_per_group(clean, ["user_id"], [F.col("ts"), F.col("item_id")], stop,
                                     rank="_rank", salt_by=["item_id"])
     cand = first.filter(F.col("_rank") >= start).select("user_id", "item_id", "ts")

@@ -102,3 +102,10 @@ def test_emotion_scores_without_other_days_are_even(spark):
     rows = spark.createDataFrame([(1, 2, 3, [0.5, 0.1])], "rec_day long, label int, seg int, features array<double>")
     got = unseen_days.class_scores(rows.filter(F.lit(False)), rows, 5, 3, 0).first()
     assert got.scores == [0.125] * 8
+
+
+def test_factorisation_orders_held_out_movies_better_than_means(spark, sf001):
+    rows = movies.held_out_ranking(spark, sf001).collect()
+    assert rows and len({r.user_id for r in rows}) == len(rows)
+    assert all(0 < r.n_pairs <= 45 and 0 <= r.als_right <= r.n_pairs and 0 <= r.mean_right <= r.n_pairs for r in rows)
+    assert sum(r.als_right for r in rows) > sum(r.mean_right for r in rows)

@@ -521,3 +521,19 @@ def test_best_correlation_without_most_transforms(spark):
     norms = np.sort([spectra.window_norm(y, 20) for y in ys.values()])[::-1][::4]
     asked = spectra.blocks_in_reach(np.array([np.linalg.norm(xs[1, 3])]), np.array([got[1, 3][2]]), norms)
     assert asked[0] < 0.2 * len(norms)
+
+
+def test_triangles_of_a_dense_graph_with_a_hub(spark):
+    rnd = random.Random(6)
+    edges = [(rnd.randrange(25), rnd.randrange(25)) for _ in range(150)] + [(0, i) for i in range(60)] + [(3, 3)]
+    df = spark.createDataFrame(edges + edges[:9], "src long, dst long")
+    near = {i: {b if a == i else a for a, b in edges if i in (a, b)} - {i} for i in range(62)}
+    want = {i: (len(n), sum(b in near[a] for a, b in itertools.combinations(n, 2))) for i, n in near.items()}
+    got = {r.id: (r.n_neighbours, r.triangles) for r in graph.triangles(spark.range(62), df).collect()}
+    assert got == want and want[0][1] > 0 and want[61] == (0, 0)
+
+
+def test_pairs_in_the_order_of_ratings(spark):
+    rows = [(1, 5, 0.9, 4.0), (1, 3, 0.5, 4.0), (1, 3, 0.7, 1.0), (1, 1, None, 3.0), (2, 4, 1.0, 1.0), (2, 4, 2.0, 2.0)]
+    df = spark.createDataFrame(rows, "user_id long, rating int, a double, b double")
+    assert [tuple(r) for r in recommend.pairs_in_order(df, ["a", "b"]).collect()] == [(1, 5, 2, 3)]
