@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,3 +53,24 @@ def emotion_unseen_days(spark: SparkSession, data_dir: str, folds: int = 6, tree
     hit = (F.col("label") == F.col("prediction")).cast("double")
     write_table(predicted.groupBy("rec_day").agg(F.avg(hit).alias("accuracy")), f"{out}/days")
     return predicted
+
+
+def earlier_and_later_days(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Day matrices of the first half of all recording days (rounded down), and of the others."""
+    days = wide.select("rec_day").distinct()
+    last = days.orderBy("rec_day").limit(days.count() // 2).agg(F.max("rec_day")).first()[0]
+    early = F.col("rec_day") <= F.lit(last) if last is not None else F.lit(False)
+    return wide.filter(early), wide.filter(~early)
+
+
+def save_emotion_model(wide: DataFrame, path: str, trees: int = 200, depth: int = 10, seed: int = 0) -> None:
+    """Fit a forest to the segment features of the day matrices and save it."""
+    features = ml.complete_rows(set_a.feature_rows(wide)).repartition("rec_day").sortWithinPartitions(*KEYS)
+    forest = RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed)
+    forest.fit(ml.with_vector(cut_lineage(features))).write().overwrite().save(path)
+
+
+def predict_emotions(model: RandomForestClassificationModel, wide: DataFrame) -> DataFrame:
+    """(rec_day, label, seg, prediction) of every segment whose features are complete."""
+    features = ml.complete_rows(set_a.feature_rows(wide))
+    return ml.predictions_table(model.transform(ml.with_vector(features)), KEYS)

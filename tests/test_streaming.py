@@ -6,10 +6,13 @@ import os
 import time
 from datetime import datetime, timedelta, timezone
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from tessera.functions.logs import split_parsed
-from tessera.streaming import hashtags, logs
+from tessera.plans import unseen_days
+from tessera.sources.tables import read_table
+from tessera.streaming import emotions, hashtags, logs
 
 # Made-up access-log lines for the test, including lines that do not parse.
 LOG_FILES = {
@@ -142,3 +145,22 @@ def test_closed_endpoint_windows_leave_the_state(spark, tmp_path):
     assert got.agg(F.sum("n")).first()[0] == 3 * 3 * 60  # three closed hours, three windows for each line
     assert got.count() == got.select("window_start", "endpoint").distinct().count()
     assert kept[1] == kept[2] == kept[3]
+
+
+def test_live_emotions_equal_those_of_whole_days(spark, sf001, tmp_path):
+    """Samples of two days arrive mixed, over three files and a restart."""
+    days = read_table(spark, sf001, "physio_days")
+    early, late = unseen_days.earlier_and_later_days(days.join(days.select("rec_day").distinct().orderBy("rec_day").limit(4), "rec_day"))
+    assert early.agg(F.max("rec_day")).first()[0] < late.agg(F.min("rec_day")).first()[0]
+    unseen_days.save_emotion_model(early, str(tmp_path / "model"), trees=20)
+    src = tmp_path / "src"
+    os.makedirs(src)
+    paths = [str(tmp_path / name) for name in ("model", "ck", "samples", "sink")]
+    for i in range(3):
+        late.filter(F.pmod(F.xxhash64("t"), F.lit(3)) == i).coalesce(1).write.parquet(str(tmp_path / f"w{i}"))
+        part = next(f for f in os.listdir(tmp_path / f"w{i}") if f.endswith(".parquet"))
+        os.replace(tmp_path / f"w{i}" / part, src / f"p{i}.parquet")
+        emotions.run_live_emotions(spark, str(src), *paths).awaitTermination()
+    got = sorted(tuple(r) for r in emotions.read_emotions(spark, paths[-1]).collect())
+    model = RandomForestClassificationModel.load(paths[0])
+    assert got == sorted(tuple(r) for r in unseen_days.predict_emotions(model, late).collect()) and len(got) == len(set(got)) > 200
