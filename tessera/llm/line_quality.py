@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,7 @@ TRAINING_DOCUMENTS = 6_000
 HELD_OUT = "pmod(crc32(cast(cast(doc_id AS string) AS binary)), 5) = 0"
 ACCEPTED = 0.3
 ROWS_AT_ONCE = 1_000
+TEXT_AT_ONCE = 1 << 21  # bytes; counting takes many times their space, and a longer text is a batch of its own
 
 # Byte classes that are counted in each line.
 CLASSES = {
@@ -70,12 +72,25 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     from_byte, to_byte = word_spans(data, offsets)
     hashes = word_hashes(data, from_byte, to_byte)
     again = np.concatenate([[0, 0], np.cumsum(hashes[1:] == hashes[:-1])]) if len(hashes) else np.zeros(1, int)
-    stutter = again[np.searchsorted(from_byte, ends)] - again[np.searchsorted(from_byte, starts)]
+    one, end = np.searchsorted(from_byte, starts), np.searchsorted(from_byte, ends)
+    stutter = again[end] - again[np.minimum(one + 1, end)]  # a line's first word has none before it
     own = [*shares, *(np.minimum(s * 8, 1) for s in shares), np.log1p(length), length / words / 10,
            by_class["upper"] / letters, np.isin(last, list(b".!?")), length == 0, np.minimum(length / words / 40, 2), stutter / words]
     return np.stack(own, axis=1).astype(np.float32), length, first
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], at: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded text size in column ``at``."""
+    for whole in batches:
+        sizes = np.cumsum(np.asarray(pc.binary_length(whole.column(at)).fill_null(0), np.int64))
+        start = 0
+        while start < whole.num_rows:
+            done = sizes[start - 1] if start else 0
+            stop = max(start + 1, min(start + ROWS_AT_ONCE, int(np.searchsorted(sizes, done + TEXT_AT_ONCE, "right"))))
+            yield whole.slice(start, stop - start)
+            start = stop
+
+
 def with_neighbours(own: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Features of each line beside those of the lines before and after it in the same text."""
     edge = np.zeros((1, own.shape[1]), own.dtype)
@@ -166,7 +181,7 @@ def train_line_model(labelled: DataFrame, text: str = "text", label: str = "qual
               .orderBy("deal", "label", F.xxhash64(text)).limit(documents).select(text, "label"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             own, _, first = line_features(batch.column(0))
             lines = [own[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(lines, pa.binary()), batch.column(1)], names=["lines", "label"])
@@ -187,17 +202,15 @@ def score_quality(df: DataFrame, model: LineModel, text: str = "text", score: st
     at = df.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(start, ROWS_AT_ONCE)
-                own, length, first = line_features(batch.column(at))
-                if model.prior is None:
-                    good, _, _ = marginals(model.lean(with_neighbours(own, first)), first, model.moves)
-                else:
-                    good = np.full(len(own), model.prior)
-                weight = length + 1.0
-                scores = np.add.reduceat(good * weight, first[:-1]) / np.add.reduceat(weight, first[:-1])
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores.clip(0, 1))], names=[*batch.schema.names, score])
+        for batch in small_batches(batches, at):
+            own, length, first = line_features(batch.column(at))
+            if model.prior is None:
+                good, _, _ = marginals(model.lean(with_neighbours(own, first)), first, model.moves)
+            else:
+                good = np.full(len(own), model.prior)
+            weight = length + 1.0
+            scores = np.add.reduceat(good * weight, first[:-1]) / np.add.reduceat(weight, first[:-1])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores.clip(0, 1))], names=[*batch.schema.names, score])
 
     return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(score, T.DoubleType(), False)]))
 

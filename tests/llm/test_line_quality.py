@@ -55,3 +55,13 @@ def test_odd_rows_and_missing_labels(spark):
     assert len(got) == 5 and all(0 <= r.score <= 1 for r in got)
     assert lq.score_quality(df.limit(0), model).count() == 0
     assert lq.score_quality(df.withColumnRenamed("lang", "Score"), model).columns == ["doc_id", "text", "score"]
+
+
+def test_features_do_not_depend_on_the_batch():
+    texts = pa.array(["a b b c", "c c d", None, "", "d x\nx y y", "long " * 900])
+    whole, _, first = lq.line_features(texts)
+    alone = np.concatenate([lq.line_features(texts[i:i + 1])[0] for i in range(len(texts))])
+    assert np.array_equal(whole, alone) and len(first) == len(texts) + 1
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+    parts = list(lq.small_batches([batch] * 2, 0))
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch] * 2))
