@@ -75,7 +75,7 @@ def band_keys(signatures: np.ndarray, bands: int = BANDS) -> np.ndarray:
 
 
 def sketch(df: DataFrame, id_col: str, text: str, words: int) -> DataFrame:
-    """(id, set_key, n_shingles, bands) of every row; a row without words has no key and no bands."""
+    """(id, set_key, n_shingles, bands, digest) of every row; a row without words has no key and no bands."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
@@ -88,10 +88,10 @@ def sketch(df: DataFrame, id_col: str, text: str, words: int) -> DataFrame:
                 bands = [row if n else None for row, n in zip(band_keys(signatures), sizes, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()),
-                     pa.array(bands, pa.list_(pa.int64()))], names=["id", "set_key", "n_shingles", "bands"])
+                     pa.array(bands, pa.list_(pa.int64())), batch.column(2)], names=["id", "set_key", "n_shingles", "bands", "digest"])
 
-    return df.select(F.col(id_col).cast("long").alias("id"), F.col(text)).mapInArrow(
-        run, "id long, set_key binary, n_shingles long, bands array<long>")
+    return df.select(F.col(id_col).cast("long").alias("id"), F.col(text), F.xxhash64(F.coalesce(text, F.lit(""))).alias("digest")).mapInArrow(
+        run, "id long, set_key binary, n_shingles long, bands array<long>, digest long")
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -143,13 +143,14 @@ def _linked_cells(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
-    """(id_col, n_shingles, component_id, kept) for every row of ``df``.
+    """(id_col, n_shingles, component_id, kept, digest) for every row of ``df``.
 
     Rows are linked when their sets of ``words``-word shingles overlap by ``percent`` or
     more of their union; ``component_id`` is the smallest id reachable over links and
     ``kept`` marks the row that bears it. A text of fewer words is one shingle. Null texts
     and texts without words link with nothing. Rows that repeat an id are one document.
-    Rows without an id link with nothing, have a null component and are kept.
+    Rows without an id link with nothing, have a null component and are kept. ``digest`` is
+    the ``xxhash64`` of the text and tells rows apart that share an id.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -184,10 +185,10 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text: str = "text", w
 
     labels = nodes.select("set_key", "id").join(groups, "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("component"))
-    out = sketches.select("id", "n_shingles", "set_key").join(labels, "set_key", "left")
+    out = sketches.select("id", "n_shingles", "set_key", "digest").join(labels, "set_key", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return out.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-                      F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
+                      F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"), "digest")
 
 
 def _full_sets(df: DataFrame, wanted: DataFrame, id_col: str, text: str, words: int) -> DataFrame:

@@ -1,12 +1,16 @@
 """Main text of web pages by a site style tree.
 
-The pages of a host are merged into one tree whose nodes are element paths (tags with their
-classes). For each node, the entropy of its look (sequence of child elements) and of its
-content over the host's pages gives its importance: menus, notices and footers look and read
-the same on every page, articles differ. Branches of low importance are removed from every
-page, as are elements whose tag or class says that they aren't the article. Plain elements
-of an ``article`` or ``main`` are never judged by importance, so copies of one article on a
-host stay whole.
+The pages of a host are merged into one tree. A node stands for elements with the same tags
+and classes from the root down. Two entropies over the host's pages give the importance of a
+node: that of its look (kinds of child elements), and that of each piece of content (a link,
+list item or paragraph). Content that stands in a node of every page, in whatever order, has
+the greatest entropy and no importance: menus, notices and footers. Pieces of articles stand
+on one page each. Nodes of low importance are removed from every page, as are elements whose
+tag or class says that they aren't the article. Plain elements of an ``article`` or ``main``
+are never judged by importance, so copies of one article on a host stay whole.
+
+Pieces are compared whole, not word by word: on a large host, most words of an article also
+stand in many others.
 
 Null and empty pages have an empty text. Pages without a host form a site of their own.
 Repeated rows are extracted alike. Columns of the input named like the result are overwritten.
@@ -16,8 +20,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -30,8 +34,8 @@ from tessera.session import scratch_path, ship_package
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import read_table
 
-LEAST_PAGES = 5  # a node seen on fewer pages of its host is not judged by importance
-IMPORTANT = 0.3  # share of the greatest possible entropy
+IMPORTANT = 0.3  # least importance of a node that stays, from 0 to 1
+UNSEEN_PAGES = 3  # each piece of content is taken to be missing on so many more pages: a few pages prove little
 ROWS_AT_ONCE = 500
 
 # HTML elements without an end tag, those that start a new block of text, and those closed by the next of their kind.
@@ -53,17 +57,44 @@ sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".spli
 # Elements that hold text themselves: their ids are link targets and don't name a part of the page.
 TEXT_BLOCKS = set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 WHOLE_PAGE = {"html", "body", "main"}
+STATES = set("closed count disabled enabled has hidden no open with without".split())  # "no-sidebar" and "comments-open" name no part
+
+
+class Place(NamedTuple):
+    """Where an element stands in the tree of its site."""
+
+    node: int = 0  # digest of the tags and classes from the root down
+    apart: bool = False  # a tag or class from the root down says that it isn't part of an article
+    article: bool = False  # in an ``article`` or ``main``
+    plain: bool = False  # and without any class from there down
+
+    def child(self, tag: str, marks: list[str]) -> Place:
+        starts = tag in ("article", "main")
+        apart = self.apart or tag in NOT_TEXT or tag == "header" and not self.article or any(_name_of_other_part(tag, m) for m in marks)
+        return Place(_digest(f"{self.node}/{tag} {' '.join(marks)}"), apart, self.article or starts, starts or self.plain and not marks)
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) >> 1
+
+
+def _name_of_other_part(tag: str, mark: str) -> bool:
+    """Whether a class or id names a part around the article; on the article itself, only as a whole name."""
+    if tag in WHOLE_PAGE:
+        return False
+    words = set(re.split(r"[^a-z]+", mark))
+    return mark in NOT_ARTICLE or tag != "article" and bool(NOT_ARTICLE & words) and not STATES & words
 
 
 class Page(HTMLParser):
-    """Text blocks of a page in order, each with the path of elements it stands in."""
+    """Text blocks of a page in order, each with the place of the element it stands in."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.path: list[str] = []  # path of each open element
-        self.tags: list[str] = []
-        self.blocks: list[tuple[str, list[str]]] = []
-        self.looks: dict[str, list[str]] = {}
+        self.tags: list[str] = []  # open elements
+        self.places = [Place()]  # the page's own, then that of each open element
+        self.blocks: list[tuple[Place, list[str]]] = []
+        self.looks: dict[int, set[str]] = {}
         self.fresh = True
         self.feed(re.sub(r"<[A-Za-z/!][^<>]*\Z", "", html))  # a tag that a cut page breaks off in
         self.close()
@@ -71,7 +102,7 @@ class Page(HTMLParser):
     def _leave(self, depth: int) -> None:
         if any(tag in BLOCKS for tag in self.tags[depth:]):
             self.fresh = True
-        del self.tags[depth:], self.path[depth:]
+        del self.tags[depth:], self.places[depth + 1:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         closed = CLOSED_BY_NEXT.get(tag, {"p"} if tag in BLOCKS else set())
@@ -82,22 +113,22 @@ class Page(HTMLParser):
             if self.tags[depth] in CONTAINERS:
                 break
         marks = [v for k, v in attrs if v and (k == "class" or k == "id" and tag not in TEXT_BLOCKS)]
-        parent = self.path[-1] if self.path else ""
-        self.looks.setdefault(parent, []).append(tag)
+        parent = self.places[-1]
+        self.looks.setdefault(parent.node, set()).add(tag)
         if tag in BLOCKS:
             self.fresh = True
         if tag == "br":
             self.handle_data(" ")
         if tag not in VOID:
             self.tags.append(tag)
-            self.path.append(f"{parent}/{tag}" + "".join("." + m for m in sorted(" ".join(marks).lower().split())))
+            self.places.append(parent.child(tag, sorted(" ".join(marks).lower().split())))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self.tags:
             self._leave(len(self.tags) - 1 - self.tags[::-1].index(tag))
 
     def handle_data(self, data: str) -> None:
-        at = self.path[-1] if self.path else ""
+        at = self.places[-1]
         if self.fresh or not self.blocks:
             self.blocks.append((at, []))
             self.fresh = False
@@ -105,88 +136,57 @@ class Page(HTMLParser):
             self.blocks[-1] = (at, self.blocks[-1][1])
         self.blocks[-1][1].append(data)
 
-    def texts(self) -> list[tuple[str, str]]:
-        """(path, text) of each block that has text, white space made single."""
-        return [(path, text) for path, parts in self.blocks if (text := " ".join("".join(parts).split()))]
+    def texts(self) -> list[tuple[Place, str]]:
+        """(place, text) of each block that has text and isn't named apart, white space made single."""
+        return [(at, text) for at, parts in self.blocks if not at.apart and (text := " ".join("".join(parts).split()))]
 
 
-def _name_of_other_part(tag: str, mark: str) -> bool:
-    """Whether a class or id names a part around the article.
+def style_nodes(html: str) -> list[tuple[int, int, int]]:
+    """(node, kind, value) of the nodes of a page that importance may decide on.
 
-    What wraps the page or the article often has classes that tell what it contains or lacks
-    ("no-sidebar", "comments-open"): there only the whole name counts, or none at all.
+    ``value`` is the digest of the node's look (kind 0, once for each node) or of a piece of
+    its content (kind 1, once for each piece). Beside an article, nothing needs a decision.
     """
-    if tag in WHOLE_PAGE:
-        return False
-    return mark in NOT_ARTICLE or tag != "article" and bool(NOT_ARTICLE & set(re.split(r"[^a-z]+", mark)))
-
-
-@lru_cache(100_000)
-def named_apart(path: str) -> bool:
-    """Whether a tag or class on the path says that the text isn't part of an article."""
-    inside = False
-    for step in path.split("/"):
-        tag, *marks = step.split(".")
-        if tag in NOT_TEXT or tag == "header" and not inside or any(_name_of_other_part(tag, m) for m in marks):
-            return True
-        inside |= tag in ("article", "main")
-    return False
-
-
-@lru_cache(100_000)
-def _plain_article(path: str) -> bool:
-    return bool(re.search(r"/(article|main)(\.[^/]*)?(/[^/.]*)*$", path))
+    page = Page(html)
+    texts = page.texts()
+    if any(at.article for at, _ in texts):
+        texts = [(at, text) for at, text in texts if at.article and not at.plain]
+    looks = {(at.node, 0, _digest(" ".join(sorted(page.looks.get(at.node, ()))))) for at, _ in texts}
+    return [*looks, *{(at.node, 1, _digest(text)) for at, text in texts}]
 
 
-@lru_cache(100_000)
-def _above(path: str) -> tuple[str, ...]:
-    """The path itself and the paths of all elements around it."""
-    steps = path.split("/")
-    return tuple("/".join(steps[:k]) for k in range(2, len(steps) + 1))
-
-
-def style_nodes(html: str) -> list[tuple[str, int, int]]:
-    """(path, look, content) digests of the nodes of a page that importance may decide on."""
-    page, content, around = Page(html), {}, set()
-    for path, text in page.texts():
-        for node in _above(path):
-            content.setdefault(node, []).append(text)
-        if _plain_article(path):
-            around.update(_above(path))
-    return [(node, xxhash.xxh64_intdigest(" ".join(page.looks.get(node, []))) >> 1, xxhash.xxh64_intdigest("\n".join(texts)) >> 1)
-            for node, texts in content.items() if node not in around and not named_apart(node)]
-
-
-def main_text(html: str | None, dull: set[str]) -> str:
-    """The blocks of a page outside its ``dull`` and plainly named branches, one a line.
+def main_text(html: str | None, dull: set[int]) -> str:
+    """The blocks of a page outside its ``dull`` nodes and plainly named branches, one a line.
 
     If some of them stand in an ``article`` or ``main``, the others are left out. A page that
-    would lose all its text to dull branches, being a copy of its neighbours, keeps them.
+    would lose all its text to dull nodes, being a copy of its neighbours, keeps them.
     """
     blocks = Page(html or "").texts()
-    blocks = [(path, text) for path, text in blocks if not named_apart(path)]
-    kept = [(path, text) for path, text in blocks if dull.isdisjoint(_above(path))] or blocks
-    article = [text for path, text in kept if re.search(r"/(article|main)[./]|/(article|main)$", path)]
+    kept = [(at, text) for at, text in blocks if at.node not in dull] or blocks
+    article = [text for at, text in kept if at.article]
     return "\n".join(article or [text for _, text in kept])
 
 
-def dull_branches(pages: DataFrame) -> DataFrame:
-    """(host, dull): paths of low importance for each host, from rows of (host, html)."""
+def dull_nodes(pages: DataFrame) -> DataFrame:
+    """(host, dull): nodes of low importance for each host, from rows of (host, html)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(host, *node) for host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True) if html for node in style_nodes(html)]
-            columns = list(zip(*rows, strict=True)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int64()),
-                                              pa.array(columns[3], pa.int64())], names=["host", "path", "look", "content"])
-
-    nodes = pages.select("host", "html").mapInArrow(run, "host string, path string, look long, content long")
-    seen = nodes.select("host", "path", F.posexplode(F.array("look", "content")).alias("kind", "value"))
-    counts = seen.groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n"))
-    entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
-    share = counts.groupBy("host", "path", "kind").agg(F.sum("n").alias("pages"), F.try_divide(entropy, F.log(F.sum("n"))).alias("importance"))
-    low = share.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max("importance").alias("importance")).filter(
-        (F.col("pages") >= LEAST_PAGES) & (F.col("importance") < IMPORTANT))
-    return low.groupBy("host").agg(F.collect_list("path").alias("dull"))
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
+                hosts, htmls = (c.to_pylist() for c in whole.slice(start, ROWS_AT_ONCE).columns)
+                rows = [(host, *node) for host, html in zip(hosts, htmls, strict=True) if html for node in style_nodes(html)]
+                columns = list(zip(*rows, strict=True)) or [[]] * 4
+                kinds = [pa.string(), pa.int64(), pa.int32(), pa.int64()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["host", "node", "kind", "value"])
+
+    seen = pages.select("host", "html").mapInArrow(run, "host string, node long, kind int, value long")
+    counts = seen.groupBy("host", "node", "kind", "value").agg(F.count("*").alias("n"))
+    total = [F.sum(F.when(F.col("kind") == k, F.col("n"))) for k in (0, 1)]  # pages with the node, pieces of content on them
+    spread = [F.sum(F.when(F.col("kind") == k, F.col("n") * F.log("n"))) for k in (0, 1)]
+    most = F.log(total[0] + UNSEEN_PAGES)
+    look = (F.log(total[0]) - spread[0] / total[0]) / most
+    content = 1 - spread[1] / total[1] / most
+    nodes = counts.groupBy("host", "node").agg(F.greatest(look, content).alias("importance"))
+    return nodes.filter(F.col("importance") < IMPORTANT).groupBy("host").agg(F.collect_list("node").alias("dull"))
 
 
 def extract_main_text(df: DataFrame, html: str = "html", url: str = "url", text: str = "text") -> DataFrame:
@@ -194,7 +194,7 @@ def extract_main_text(df: DataFrame, html: str = "html", url: str = "url", text:
     spark = df.sparkSession
     ship_package(spark)
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[^:]*://([^/?#]*)", 1)), F.lit(""))
-    dull = write_table(dull_branches(df.select(host.alias("host"), F.col(html).alias("html"))), scratch_path(spark, "dull-branches"))
+    dull = write_table(dull_nodes(df.select(host.alias("host"), F.col(html).alias("html"))), scratch_path(spark, "dull-nodes"))
     rest = [c for c in df.columns if c != html and c.lower() != text.lower()]
     pages = df.select(*rest, F.col(html).alias("_html"), host.alias("_host")).join(
         broadcast_if_small(dull.select(F.col("host").alias("_host"), F.col("dull").alias("_dull"))), "_host", "left").select(*rest, "_html", "_dull")

@@ -32,3 +32,11 @@ def test_each_stage_takes_effect(spark, data_root):
 def test_odd_tables(spark, data_root):
     out = corpus_pipeline.run(spark, os.path.join(data_root, "odd"))
     assert out.filter("same_text").count() == out.count() > 0
+
+
+def test_one_copy_of_each_group_stays(spark):
+    text, other = " ".join(f"word{i}" for i in range(300)), " ".join(f"term{i}" for i in range(300))
+    rows = [(3, text), (5, text), (5, other), (8, text + " more"), (9, None), (10, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [(3, text), (5, other), (9, ""), (10, "")]

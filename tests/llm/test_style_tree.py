@@ -1,5 +1,8 @@
 """Main text of pages made up for the tests."""
 
+import math
+from collections import Counter, defaultdict
+
 from tessera.llm import style_tree as st
 
 PAGE = """<!DOCTYPE html><html lang="en"><head><title>T {i}</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
@@ -44,3 +47,37 @@ def test_names_on_the_article_and_its_text_do_not_remove_it(spark):
     assert st.main_text('<main><p>a</p><article class="comment"><p>b</article></main>', set()) == "a"
     df = spark.createDataFrame([(1, "https://a.example/", "<p>x", "y")], "page_id long, url string, html string, dull string")
     assert [(r.text, r.dull) for r in st.extract_main_text(df).collect()] == [("x", "y")]
+    assert st.main_text('<div class="post no-sidebar"><p>a</div><div class="site-footer">b</div>', set()) == "a"
+
+
+def test_importance_matches_a_plain_tree(spark):
+    menu = ["Home", "News", "About us", "Contact"]
+    rows = []
+    for i in range(9):
+        turned = menu[i % 4:] + menu[:i % 4]  # the same links in another order on each page
+        links = "".join(f"<li><a href=/{m}>{m}</a>" for m in turned)
+        rows.append((f"h{i % 2}", f"<div class=top><ul>{links}</ul></div><div class=story><p>Story {i}<p>More <b>of</b> {i}</div><div class=end>Edition {i // 4}</div>"))
+    pieces, looks = defaultdict(Counter), defaultdict(Counter)
+    for host, html in rows:
+        page = st.Page(html)
+        for node, text in {(at.node, text) for at, text in page.texts()}:
+            pieces[host, node][text] += 1
+        for node in {at.node for at, _ in page.texts()}:
+            looks[host, node][frozenset(page.looks.get(node, ()))] += 1
+    want = set()
+    for key, seen in looks.items():
+        pages = sum(seen.values())
+        most = math.log(pages + st.UNSEEN_PAGES)
+        look = -sum(n / pages * math.log(n / pages) for n in seen.values()) / most
+        content = sum(n * (1 - math.log(n) / most) for n in pieces[key].values()) / sum(pieces[key].values())
+        if max(look, content) < st.IMPORTANT:
+            want.add(key)
+    got = {r.host: set(r.dull) for r in st.dull_nodes(spark.createDataFrame(rows, "host string, html string")).collect()}
+    assert {(host, node) for host, nodes in got.items() for node in nodes} == want
+    assert st.main_text(rows[3][1], got["h1"]) == "Story 3\nMore of 3\nEdition 0"
+
+
+def test_deep_pages_need_memory_in_proportion():
+    html = "".join(f"<div class=c{i}>text {i}" for i in range(3000))
+    assert len(st.style_nodes(html)) == 6000
+    assert st.main_text(html, set()).count("\n") == 2999
