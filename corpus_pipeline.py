@@ -20,6 +20,13 @@ from tessera.sources.sinks import write_table
 from tessera.sources.tables import read_table
 
 
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents that aren't in ``found`` with both their id and the digest of their text, as an id may repeat."""
+    found = found.select(F.col("doc_id").alias("_id"), "digest").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("digest"))
+    return docs.join(broadcast_if_small(found), same, "left_anti")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the line-quality chain accepts; it learns from the labelled ones among them."""
     model = line_quality.train_line_model(line_quality.labelled_documents(docs, read_table(spark, data_dir, "labels")))
@@ -29,16 +36,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(broadcast_if_small(groups.filter("NOT kept").select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    copies = near_duplicates.near_duplicates(docs).filter("NOT kept")
+    return _without(docs, copies)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any phrase of the benchmark."""
     found = phrase_index.contamination(docs, read_table(spark, data_dir, "benchmark")).filter("contaminated")
-    found = found.select(F.col("doc_id").alias("_id"), "digest").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("digest"))
-    return docs.join(broadcast_if_small(found), same, "left_anti")
+    return _without(docs, found)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
