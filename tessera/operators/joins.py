@@ -4,23 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest number of rows a side may have to be shipped whole to every task.
+# Most rows and bytes a side may have to be shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it.
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring it.
 
     A side whose size grows with the data is broadcast only while it is proven
-    small; beyond ``max_rows`` it is returned unmarked and Spark plans a
-    shuffle join (with AQE free to convert it later from real sizes).
+    small; beyond ``max_rows`` or ``max_bytes`` it is returned unmarked and Spark
+    plans a shuffle join (with AQE free to convert it later from real sizes).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    sizes = df.select(sum((_bytes(f) for f in df.schema.fields), F.lit(0)).alias("_bytes"))
+    rows, size = sizes.limit(max_rows + 1).agg(F.count("*"), F.sum("_bytes")).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
+
+
+def _bytes(field: T.StructField) -> Column:
+    """About the bytes of a value: 8, and what text, binary data and lists hold beyond that."""
+    value, kind = F.col(f"`{field.name}`"), field.dataType
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        held = F.octet_length(value)
+    elif isinstance(kind, T.ArrayType) and not isinstance(kind.elementType, (T.StringType, T.BinaryType, T.ArrayType, T.StructType, T.MapType)):
+        held = 8 * F.size(value)
+    elif isinstance(kind, (T.ArrayType, T.StructType, T.MapType)):
+        held = F.octet_length(value.cast("string"))
+    else:
+        return F.lit(8)
+    return 8 + F.greatest(F.coalesce(held, F.lit(0)), F.lit(0)).cast("long")
 
 
 def range_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str], point: str,

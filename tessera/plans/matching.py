@@ -30,8 +30,9 @@ def match_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     probes = probe_series(spark, data_dir).filter((F.col("t") == PROBE_T) & F.col("value").isNotNull())
     probes = probes.select("probe_day", "label", F.col("value").alias("_v"))
     cands = candidate_series(spark, data_dir).filter(F.col("value").isNotNull())
+    cands = cands.groupBy("candidate_day", "value").agg(F.count(F.lit(1)).alias("_n"))  # a frequent value meets the probes once a day
     hits = cands.join(probes, cands["value"] == probes["_v"])
-    return hits.groupBy("probe_day", "label", "candidate_day").agg(F.count(F.lit(1)).alias("hits"))
+    return hits.groupBy("probe_day", "label", "candidate_day").agg(F.sum("_n").alias("hits"))
 
 
 MATCH_BY_VALUE_SQL = """

@@ -537,3 +537,14 @@ def test_pairs_in_the_order_of_ratings(spark):
     rows = [(1, 5, 0.9, 4.0), (1, 3, 0.5, 4.0), (1, 3, 0.7, 1.0), (1, 1, None, 3.0), (2, 4, 1.0, 1.0), (2, 4, 2.0, 2.0)]
     df = spark.createDataFrame(rows, "user_id long, rating int, a double, b double")
     assert [tuple(r) for r in recommend.pairs_in_order(df, ["a", "b"]).collect()] == [(1, 5, 2, 3)]
+
+
+def test_broadcast_needs_few_rows_and_few_bytes(spark):
+    from tessera.operators.joins import broadcast_if_small
+
+    def marked(df, **limits):
+        return "broadcast" in broadcast_if_small(df, **limits)._jdf.queryExecution().analyzed().toString().lower()
+
+    df = spark.range(100).selectExpr("id", "repeat('x', 50) AS `a.b`", "array(id, id) AS ids", "array(struct('yyyyyyyy' AS s)) AS deep", "CAST(NULL AS binary) AS none")
+    assert marked(df) and not marked(df, max_rows=99) and not marked(df, max_bytes=5_000)
+    assert marked(df.limit(0), max_rows=0, max_bytes=0)
