@@ -3,10 +3,11 @@
 Pages are written as gzipped records, one member each, into archive files of bounded size.
 Pages with equal payloads share one response record; the others become revisit records that
 refer to it. The index sorts captures by reversed-host key into compressed blocks. A sparse
-directory holds the first and last key of each block: a lookup binary-searches the
-directory, then the block, and reads only the ranges of the archives that it names.
+directory holds the first and last key of each block, in one file for each part of the index:
+a lookup binary-searches the directory, then the block, and reads only the ranges of the
+archives that it names. The driver sees nothing but the key range of each part.
 
-Archives are written and read by tasks through ``pyarrow.fs``, which knows local paths and
+Archives and directory files are written and read by tasks through ``pyarrow.fs``, which knows local paths and
 the common object stores and file systems. A task that runs twice leaves a file that no
 index entry names.
 
@@ -36,11 +37,15 @@ from tessera.sources.tables import read_table
 
 ARCHIVE_BYTES = 64_000_000
 BLOCK_LINES = 1_000
-DIRECTORY_BLOCKS = 500_000  # blocks whose keys are sent to all tasks at once
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = "key string, page_id long, file string, offset long, length long"
 
 
+def open_folder(folder: str) -> tuple[FileSystem, str]:
+    """The file system and path of a folder; Spark's names for S3 addresses are accepted."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", folder))
+
+
 def capture_key(url: str | None) -> str:
     """Sort key of a URL: its host reversed, then the rest, as in ``org,example,www)/path``."""
     rest = re.sub(r"^[A-Za-z][\w+.-]*://", "", url or "")
@@ -99,7 +104,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
     rows = rows.join(first, "digest", "left").select("page_id", "url", F.encode("html", "UTF-8").alias("html"), "first")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = FileSystem.from_uri(folder)
+        store, root = open_folder(folder)
         store.create_dir(root)
         out = None
         for batch in batches:
@@ -127,52 +132,77 @@ def _batch(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.
 
 
 def build_index(captures: DataFrame) -> DataFrame:
-    """(block, first, last, lines): captures in key order, compressed in blocks of ``BLOCK_LINES``.
+    """(part, block, first, last, lines): captures in key order, compressed in blocks of ``BLOCK_LINES``.
 
     A key with very many captures spreads over blocks and partitions, since ids break its ties.
+    ``part`` is the address of the directory file of the partition that holds the block.
     """
+    spark = captures.sparkSession
+    folder = scratch_path(spark, "capture-directory")
+    names, kinds = ["part", "block", "first", "last", "lines"], [pa.string(), pa.string(), pa.string(), pa.string(), pa.binary()]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
+        directory: list[tuple] = []
+        part = f"{folder}/{uuid.uuid4().hex}.arrow"
 
         def packed(lines: list[tuple]) -> tuple:
             text = "\n".join("\t".join([k.encode("unicode_escape").decode(), *map(str, rest)]) for k, *rest in lines)
-            return uuid.uuid4().hex, lines[0][0], lines[-1][0], zlib.compress(text.encode())
+            directory.append((uuid.uuid4().hex, lines[0][0], lines[-1][0]))
+            return part, *directory[-1], zlib.compress(text.encode())
 
-        kinds = [pa.string(), pa.string(), pa.string(), pa.binary()]
         for batch in batches:
             held += zip(*(c.to_pylist() for c in batch.columns), strict=True)
             full = len(held) // BLOCK_LINES * BLOCK_LINES
-            yield _batch([packed(held[i:i + BLOCK_LINES]) for i in range(0, full, BLOCK_LINES)], ["block", "first", "last", "lines"], kinds)
+            yield _batch([packed(held[i:i + BLOCK_LINES]) for i in range(0, full, BLOCK_LINES)], names, kinds)
             held = held[full:]
         if held:
-            yield _batch([packed(held)], ["block", "first", "last", "lines"], kinds)
+            yield _batch([packed(held)], names, kinds)
+        if directory:
+            store, root = open_folder(folder)
+            store.create_dir(root)
+            table = _batch(directory, names[1:4], kinds[1:4])
+            with store.open_output_stream(f"{root}/{part.rsplit('/', 1)[1]}") as out, pa.ipc.new_file(out, table.schema) as file:
+                file.write_batch(table)
 
     ordered = captures.select("key", "page_id", "file", "offset", "length").orderBy("key", "page_id", "file", "offset")
-    return write_table(ordered.mapInArrow(run, "block string, first string, last string, lines binary"), scratch_path(captures.sparkSession, "capture-index"))
+    return write_table(ordered.mapInArrow(run, "part string, block string, first string, last string, lines binary"), scratch_path(spark, "capture-index"))
+
+
+def _touched(firsts: list[str], lasts: list[str], key: str) -> range:
+    """Numbers of the ranges, sorted and at most touching each other, that may hold ``key``."""
+    return range(bisect_left(lasts, key), bisect_right(firsts, key))
 
 
 def look_up(index: DataFrame, urls: DataFrame, url: str = "url") -> DataFrame:
     """Captures of the distinct ``urls``: binary search in the directory, then in the blocks it names.
 
-    The directory is sent to the tasks in slices of bounded size, one pass for each.
+    Keys are dealt to tasks in their order, so a task reads few directory files, one at a time.
     """
-    asked = urls.select(url).distinct()
-    directory = index.select("block", "first", "last")
-    slices = max(1, -(-directory.count() // DIRECTORY_BLOCKS))
-    found = None
-    for k in range(slices):
-        part = directory if slices == 1 else directory.filter(F.pmod(F.xxhash64("block"), F.lit(slices)) == k)
-        rows = sorted((r.first, r.last, r.block) for r in part.toLocalIterator())
-        firsts, lasts, blocks = [r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows]
-
-        def run(batches: Iterator[pa.RecordBatch], firsts=firsts, lasts=lasts, blocks=blocks) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keys = {capture_key(u) for u in batch.column(0).to_pylist()}
-                hits = [(blocks[i], key) for key in keys for i in range(bisect_left(lasts, key), bisect_right(firsts, key))]
-                yield _batch(hits, ["block", "key"], [pa.string(), pa.string()])
-
-        hits = asked.mapInArrow(run, "block string, key string")
-        found = hits if found is None else found.unionByName(hits)
+    parts = sorted(tuple(r) for r in index.groupBy("part").agg(F.min("first"), F.max("last")).select("min(first)", "max(last)", "part").collect())
+    firsts, lasts, files = [p[0] for p in parts], [p[1] for p in parts], [p[2] for p in parts]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = {capture_key(u) for u in batch.column(0).to_pylist()}
+            yield _batch([(i, key) for key in keys for i in _touched(firsts, lasts, key)], ["part", "key"], [pa.int32(), pa.string()])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, blocks, starts, ends = None, [], [], []
+        for batch in batches:
+            hits = []
+            for part, key in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if part != now:
+                    folder, name = files[part].rsplit("/", 1)
+                    store, root = open_folder(folder)
+                    with store.open_input_file(f"{root}/{name}") as source:
+                        blocks, starts, ends = (c.to_pylist() for c in pa.ipc.open_file(source).read_all().columns)
+                    now = part
+                hits += [(blocks[i], key) for i in _touched(starts, ends, key)]
+            yield _batch(hits, ["block", "key"], [pa.string(), pa.string()])
+
+    dealt = urls.select(url).distinct().mapInArrow(deal, "part int, key string")
+    found = dealt.repartitionByRange("part", "key").sortWithinPartitions("part").mapInArrow(find, "block string, key string")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,7 +226,7 @@ def read_captures(captures: DataFrame, folder: str) -> DataFrame:
     kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = FileSystem.from_uri(folder)
+        store, root = open_folder(folder)
         name, source = None, None
         for whole in batches:
             for start in range(0, whole.num_rows, 500):

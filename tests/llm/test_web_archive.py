@@ -21,7 +21,6 @@ def expected(rows, least=0):
 
 def test_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(wa, "BLOCK_LINES", 7)
-    monkeypatch.setattr(wa, "DIRECTORY_BLOCKS", 5)
     rows = [(i, f"http://{'abc'[i % 3]}.Example.org/{i % 11}?q= é\t{i % 2}", f"<p>\r\n\r\nWARC/1.1 é {i % 40}</p>" * (i % 5)) for i in range(90)]
     rows += [(200, None, None), (201, "", ""), (201, "", ""), (None, "http://x/", "<p>"), (202, "http://x/", "<p>"), (203, "x", "a" * 300_000)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
@@ -46,3 +45,11 @@ def test_empty_table(spark, tmp_path):
 
 def test_keys():
     assert wa.capture_key("https://WWW.Example.org/A?b") == "org,example,www)/A?b" and wa.capture_key(None) == ""
+
+
+def test_addresses_of_object_stores(monkeypatch):
+    class Known:
+        from_uri = staticmethod(lambda uri: uri)
+
+    monkeypatch.setattr(wa, "FileSystem", Known)
+    assert [wa.open_folder(f"{kind}://b/s3a://c") for kind in ("s3a", "s3n", "s3", "gs")] == ["s3://b/s3a://c"] * 3 + ["gs://b/s3a://c"]
