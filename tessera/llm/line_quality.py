@@ -18,11 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.batches import small_batches
 from tessera.llm.shingles import text_buffer, word_hashes, word_spans
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
@@ -30,8 +30,6 @@ from tessera.sources.tables import read_table
 TRAINING_DOCUMENTS = 6_000
 HELD_OUT = "pmod(crc32(cast(cast(doc_id AS string) AS binary)), 5) = 0"
 ACCEPTED = 0.3
-ROWS_AT_ONCE = 1_000
-TEXT_AT_ONCE = 1 << 21  # bytes; counting takes many times their space, and a longer text is a batch of its own
 
 # Byte classes that are counted in each line.
 CLASSES = {
@@ -79,18 +77,6 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.stack(own, axis=1).astype(np.float32), length, first
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], at: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of bounded text size in column ``at``."""
-    for whole in batches:
-        sizes = np.cumsum(np.asarray(pc.binary_length(whole.column(at)).fill_null(0), np.int64))
-        start = 0
-        while start < whole.num_rows:
-            done = sizes[start - 1] if start else 0
-            stop = max(start + 1, min(start + ROWS_AT_ONCE, int(np.searchsorted(sizes, done + TEXT_AT_ONCE, "right"))))
-            yield whole.slice(start, stop - start)
-            start = stop
-
-
 def with_neighbours(own: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Features of each line beside those of the lines before and after it in the same text."""
     edge = np.zeros((1, own.shape[1]), own.dtype)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.batches import small_batches
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
@@ -37,7 +38,6 @@ UNKNOWN_SURFACE = " ⁇ "
 REPLACEMENT = "�"
 CACHED_WORDS = 1_000_000  # about 200 MB in a Python worker
 CACHED_LENGTH = 64
-OUTPUT_ROWS = 1_000
 
 
 class MergeVocabulary:
@@ -192,20 +192,18 @@ def encode_pieces(df: DataFrame, model: bytes, text: str = "text", ids: str = "i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model)
-        for whole in batches:
-            for start in range(0, whole.num_rows, OUTPUT_ROWS):
-                batch = whole.slice(start, OUTPUT_ROWS)
-                found = vocabulary.encode(batch.column(at).to_pylist())
-                flat, ends = array("i"), array("i", [0])
-                for x in found:
-                    flat.extend(x)
-                    ends.append(len(flat))
-                lists = pa.ListArray.from_arrays(pa.array(memoryview(ends), pa.int32()),
-                                                 pa.Array.from_buffers(pa.int32(), len(flat), [None, pa.py_buffer(flat)]))
-                out = [*batch.columns, lists]
-                if decoded:
-                    out.append(pa.array([vocabulary.decode(x) for x in found], pa.string()))
-                yield pa.RecordBatch.from_arrays(out, names=[*batch.schema.names, *added])
+        for batch in small_batches(batches, at):
+            found = vocabulary.encode(batch.column(at).to_pylist())
+            flat, ends = array("i"), array("i", [0])
+            for x in found:
+                flat.extend(x)
+                ends.append(len(flat))
+            lists = pa.ListArray.from_arrays(pa.array(memoryview(ends), pa.int32()),
+                                             pa.Array.from_buffers(pa.int32(), len(flat), [None, pa.py_buffer(flat)]))
+            out = [*batch.columns, lists]
+            if decoded:
+                out.append(pa.array([vocabulary.decode(x) for x in found], pa.string()))
+            yield pa.RecordBatch.from_arrays(out, names=[*batch.schema.names, *added])
 
     return df.mapInArrow(run, schema)
 
