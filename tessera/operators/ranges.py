@@ -147,4 +147,5 @@ def rectangle_sums(cells: DataFrame, rects: DataFrame, key: str | Sequence[str],
         F.struct(row.alias(r), column.alias(c), F.lit(sign).alias("_sign"))
         for row, column, sign in [(F.col("r1"), F.col("c1"), 1), (F.col("r0") - 1, F.col("c1"), -1),
                                   (F.col("r1"), F.col("c0") - 1, -1), (F.col("r0") - 1, F.col("c0") - 1, 1)]])))
-    return corners.join(table, [*keys, r, c]).groupBy(*keys, "rect_id").agg(F.sum(F.col("_s") * F.col("_sign")).alias("total"))
+    # Rectangles made from few rows look small to the planner, so their corners would be broadcast whole.
+    return corners.hint("merge").join(table, [*keys, r, c]).groupBy(*keys, "rect_id").agg(F.sum(F.col("_s") * F.col("_sign")).alias("total"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import itertools
 import random
+import re
 from datetime import datetime, timezone
 
 import numpy as np
@@ -318,6 +319,15 @@ def test_rectangle_sums(spark, block):
     assert got == {i: grid[r0:r1 + 1, c0:c1 + 1].sum() for _, i, r0, r1, c0, c1 in rects}
 
 
+def test_corners_of_many_rectangles_are_not_broadcast(spark):
+    cells = spark.createDataFrame([(1, r, r, 1.0) for r in range(4)], "k long, r int, c int, v double")
+    rects = cells.select("k").distinct().select("k", F.explode(F.sequence(F.lit(0), F.lit(999))).alias("rect_id"), *[
+        F.lit(x).alias(n) for n, x in {"r0": 0, "r1": 2, "c0": 1, "c1": 3}.items()])
+    sums = ranges.rectangle_sums(cells, rects, "k")
+    last_join = re.search(r"\w+Join", sums._jdf.queryExecution().executedPlan().toString())[0]
+    assert last_join == "SortMergeJoin" and [tuple(r) for r in sums.groupBy("total").count().collect()] == [(2.0, 1000)]
+
+
 def test_readers_and_small_functions(spark, tmp_path):
     from tessera.functions.arrays import argmax_class
     from tessera.operators.udf import apply_scalar_udf
