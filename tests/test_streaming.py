@@ -68,6 +68,16 @@ def test_status_counts_and_windows_survive_restart(spark, tmp_path):
     assert windows[(x_start, "/x")] == 3
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    _release(src, list(LOG_FILES))
+    paths = [str(tmp_path / name) for name in ("ck", "t", "q")]
+    logs.run_ingest(spark, src, *paths).awaitTermination()
+    assert [name for name in os.listdir(paths[1]) if name.startswith("batch_id=")] == ["batch_id=0"]
+    assert logs.read_ingested(spark, paths[1]).count() == 5 and spark.read.parquet(paths[2]).count() == 2
+
+
 def test_ingest_is_exactly_once(spark, tmp_path):
     src = str(tmp_path / "src")
     os.makedirs(src)
