@@ -109,3 +109,17 @@ def test_factorisation_orders_held_out_movies_better_than_means(spark, sf001):
     assert rows and len({r.user_id for r in rows}) == len(rows)
     assert all(0 < r.n_pairs <= 45 and 0 <= r.als_right <= r.n_pairs and 0 <= r.mean_right <= r.n_pairs for r in rows)
     assert sum(r.als_right for r in rows) > sum(r.mean_right for r in rows)
+
+
+def _shuffle_keys(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(" in line]
+
+
+def test_votes_for_unseen_movies_are_added_up_without_a_shuffle(spark):
+    # Made-up ratings: user 1 rated movies 1 and 2, user 2 rated all three.
+    clean = spark.createDataFrame([(1, 1, 4), (1, 2, 5), (2, 1, 1), (2, 2, 2), (2, 3, 3)], "user_id long, item_id long, rating int")
+    near = spark.createDataFrame([(1, 3, 0.5), (3, 1, 0.5), (2, 3, 1.0), (3, 2, 1.0)], "item_id long, partner_id long, score double")
+    found = recommend.unseen_candidates(clean, near)
+    assert [tuple(r) for r in found.collect()] == [(1, 3, 7.0)]
+    assert not any("user_id" in keys and "partner_id" in keys for keys in _shuffle_keys(found))
