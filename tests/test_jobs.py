@@ -123,3 +123,21 @@ def test_votes_for_unseen_movies_are_added_up_without_a_shuffle(spark):
     found = recommend.unseen_candidates(clean, near)
     assert [tuple(r) for r in found.collect()] == [(1, 3, 7.0)]
     assert not any("user_id" in keys and "partner_id" in keys for keys in _shuffle_keys(found))
+
+
+FAR = 1 << 40  # ids from here on don't fit in 32 bits
+
+
+def _far_ratings(spark, folder, table):
+    """Made-up ratings of 12 users and 15 movies; every movie is good or bad for everyone."""
+    rows = [(FAR + u, FAR + i, 1 + (i + (u * i) % 2) % 5, u * 100 + (i * 7) % 15) for u in range(12) for i in range(15)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating int, s long")
+    df.select("user_id", "item_id", "rating", F.timestamp_seconds("s").alias("ts")).write.parquet(f"{folder}/{table}.parquet")
+    return rows
+
+
+def test_cross_validation_takes_ids_beyond_32_bits(spark, tmp_path):
+    rows = _far_ratings(spark, tmp_path, "panel_ratings")
+    got = movies.recommender_cv(spark, str(tmp_path)).collect()
+    assert sorted(r.fold for r in got) == list(range(5)) and sum(r.n for r in got) == len(rows)
+    assert all((r.rmse is None) == (r.n == r.n_cold) for r in got)
