@@ -141,3 +141,12 @@ def test_cross_validation_takes_ids_beyond_32_bits(spark, tmp_path):
     got = movies.recommender_cv(spark, str(tmp_path)).collect()
     assert sorted(r.fold for r in got) == list(range(5)) and sum(r.n for r in got) == len(rows)
     assert all((r.rmse is None) == (r.n == r.n_cold) for r in got)
+
+
+def test_recommendations_take_ids_beyond_32_bits(spark, tmp_path):
+    _far_ratings(spark, tmp_path, "ratings")
+    names = spark.createDataFrame([(FAR + 3, " Three ", None, "Drama")], "item_id long, title string, release_date date, genres string")
+    names.write.parquet(f"{tmp_path}/movies.parquet")
+    got = movies.als_recommendations(spark, str(tmp_path)).collect()
+    assert {(r.user_id, r["rank"]) for r in got} == {(FAR + u, k) for u in range(12) for k in range(1, 11)} and len(got) == 120
+    assert all(FAR <= r.item_id < FAR + 15 and r.title == ("Three" if r.item_id == FAR + 3 else None) for r in got)
