@@ -150,3 +150,9 @@ def test_recommendations_take_ids_beyond_32_bits(spark, tmp_path):
     got = movies.als_recommendations(spark, str(tmp_path)).collect()
     assert {(r.user_id, r["rank"]) for r in got} == {(FAR + u, k) for u in range(12) for k in range(1, 11)} and len(got) == 120
     assert all(FAR <= r.item_id < FAR + 15 and r.title == ("Three" if r.item_id == FAR + 3 else None) for r in got)
+
+
+def test_held_out_movies_may_have_ids_beyond_32_bits(spark, tmp_path):
+    _far_ratings(spark, tmp_path, "panel_ratings")
+    got = movies.held_out_ranking(spark, str(tmp_path)).collect()
+    assert {r.user_id for r in got} == {FAR + u for u in range(12)} and sum(r.als_right for r in got) > 0
