@@ -81,8 +81,7 @@ def neighbourhood_sums(wide: DataFrame, k: int = 2) -> DataFrame:
 
 # --- segmenting and statistics ------------------------------------------------------
 
-def segment(signals: DataFrame, series: Sequence[str], length_s: float, overlap_s: float, rate: int = 20,
-            overlap_col: str | None = None) -> DataFrame:
+def segment(signals: DataFrame, series: Sequence[str], length_s: float, overlap_s: float, rate: int = 20) -> DataFrame:
     """Adds (seg, pos) and the lagged values: each sample appears once per full window covering it.
 
     W = length·rate samples every S = (length − overlap)·rate. Window seg holds
@@ -94,14 +93,16 @@ def segment(signals: DataFrame, series: Sequence[str], length_s: float, overlap_
         raise ValueError("overlap must satisfy 0 <= overlap < length")
     w = int(round(length_s * rate))
     s = int(round((length_s - overlap_s) * rate))
-    return _segment_expr(signals, series, F.lit(w), F.lit(s), overlap_col)
+    return _segment_expr(signals, series, F.lit(w), F.lit(s))
 
 
 def _segment_expr(signals: DataFrame, series: Sequence[str], w: Column, s: Column,
-                  overlap_col: str | None = None) -> DataFrame:
-    # Earlier samples are looked up once per series, before its samples are copied into windows.
+                  overlap_col: str | None = None, overlaps: Sequence[int] = ()) -> DataFrame:
+    # Earlier samples are looked up once per series, before its samples are copied for overlaps and into windows.
     earlier = with_lagged(signals, series, "t", LAGS)
     staged = earlier.withColumn("_n", F.max("t").over(Window.partitionBy(*series)) + 1)
+    if overlap_col:
+        staged = staged.withColumn(overlap_col, F.explode(F.array(*[F.lit(o) for o in overlaps])))
     first = F.greatest(F.lit(0), F.ceil((F.col("t") - w + 1) / s))
     last = F.least(F.floor(F.col("t") / s), F.floor((F.col("_n") - w) / s))
     staged = staged.withColumn("_first", first.cast("int")).withColumn("_last", last.cast("int"))

@@ -146,9 +146,8 @@ def segment_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emotion_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature tables for overlaps 0..9 s in one pass, written partitioned by overlap and reloaded."""
-    long = long_signals(spark, data_dir).withColumn("overlap", F.explode(F.array(*[F.lit(o) for o in OVERLAPS])))
     step = ((F.lit(LENGTH_S) - F.col("overlap")) * F.lit(RATE)).cast("int")
-    seg = sg._segment_expr(long, [*SERIES, "overlap"], F.lit(LENGTH_S * RATE), step)
+    seg = sg._segment_expr(long_signals(spark, data_dir), SERIES, F.lit(LENGTH_S * RATE), step, "overlap", OVERLAPS)
     feats = sg.segment_feature_table(seg, ["overlap", *RECORDING])
     feats = feats.select(F.col("overlap").cast("int"), "rec_day", "label", "seg", "features")
     return write_table(feats, output_dir(spark, "emotion_features"), ["overlap"])

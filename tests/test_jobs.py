@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators import graph, recommend
+from tessera.operators import graph, recommend, signals
 from tessera.plans import emotion_ml, heroes, movies, unseen_days
 from tessera.sources.sinks import write_delimited
 from tessera.sources.text import read_delimited
@@ -125,6 +125,15 @@ def test_votes_for_unseen_movies_are_added_up_without_a_shuffle(spark):
     assert not any("user_id" in keys and "partner_id" in keys for keys in _shuffle_keys(found))
 
 
+def test_samples_are_shuffled_once_for_all_overlaps(spark):
+    rows = [(1, 0, c, t, float(t % 7)) for c in range(4) for t in range(40)]
+    long = spark.createDataFrame(rows, "rec_day long, label int, channel int, t long, value double")
+    step = ((F.lit(2) - F.col("overlap")) * 10).cast("int")
+    cut = signals._segment_expr(long, ["rec_day", "label", "channel"], F.lit(20), step, "overlap", [0, 1])
+    assert {(r.overlap, r.seg) for r in cut.collect()} == {(0, 0), (0, 1), (1, 0), (1, 1), (1, 2)}
+    assert _shuffle_keys(cut) and not any("overlap" in keys for keys in _shuffle_keys(cut))
+
+
 FAR = 1 << 40  # ids from here on don't fit in 32 bits
 
 
