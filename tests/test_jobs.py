@@ -139,7 +139,7 @@ FAR = 1 << 40  # ids from here on don't fit in 32 bits
 
 def _far_ratings(spark, folder, table):
     """Made-up ratings of 12 users and 15 movies; every movie is good or bad for everyone."""
-    rows = [(FAR + u, FAR + i, 1 + (i + (u * i) % 2) % 5, u * 100 + (i * 7) % 15) for u in range(12) for i in range(15)]
+    rows = [(FAR + u, FAR + i, 1 + (i + (u * i) % 2) % 5, u * 100 + (i * 7 + u) % 15) for u in range(12) for i in range(15)]
     df = spark.createDataFrame(rows, "user_id long, item_id long, rating int, s long")
     df.select("user_id", "item_id", "rating", F.timestamp_seconds("s").alias("ts")).write.parquet(f"{folder}/{table}.parquet")
     return rows
