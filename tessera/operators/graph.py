@@ -255,6 +255,7 @@ def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tole
 
     The rest, and what vertices without a leaving edge would hand on, goes to all vertices
     alike; ranks sum to 1. Steps repeat until none changes a rank by more than ``tolerance`` of it.
+    Joins are merged, since a broadcast would collect all ranks on the driver in every step.
     """
     leaving = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     shares = cut_lineage(edges.join(leaving, "src").select("src", "dst", (F.lit(damping) / F.col("_out")).alias("_share")))
@@ -268,9 +269,9 @@ def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tole
         if state["change"] is None or state["change"] <= tolerance:
             return ranks.select("id", "rank")
         even = (1.0 - damping + damping * (state["ended"] or 0.0)) / total
-        arriving = (shares.join(ranks, F.col("src") == F.col("id"))
+        arriving = (shares.join(ranks.hint("merge"), F.col("src") == F.col("id"))
                     .groupBy("dst").agg(F.sum(F.col("rank") * F.col("_share")).alias("_in")))
-        ranks = cut_lineage(ranks.join(arriving, F.col("id") == F.col("dst"), "left").select(
+        ranks = cut_lineage(ranks.join(arriving.hint("merge"), F.col("id") == F.col("dst"), "left").select(
             "id", "_ends", (F.coalesce("_in", F.lit(0.0)) + F.lit(even)).alias("rank"), F.col("rank").alias("_was")))
 
 

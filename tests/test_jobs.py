@@ -39,6 +39,21 @@ def test_page_rank_with_loops_ends_and_lone_vertices(spark):
     assert graph.page_rank(vertices.limit(0), edges.limit(0)).count() == 0
 
 
+def test_page_rank_never_collects_the_ranks_to_broadcast_them(spark, monkeypatch):
+    plans, cut = [], graph.cut_lineage
+
+    def cut_and_note(df):
+        done = cut(df)
+        plans.append(df._jdf.queryExecution().toString())  # as it ran, since joins may change on the way
+        return done
+
+    monkeypatch.setattr(graph, "cut_lineage", cut_and_note)
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src long, dst long")
+    assert graph.page_rank(spark.range(1, 5), edges).count() == 4
+    steps = plans[2:]  # after the tables of edges and vertices
+    assert steps and not any("Broadcast" in p for p in steps)
+
+
 def test_cross_validation_counts_cold_ratings_and_beats_the_mean(spark, sf001):
     # Made-up ratings: user 9 and movie 90 have ratings in one fold only.
     rows = [(u, i, 1 + (u * i) % 5, (u + i) % 2) for u in range(8) for i in range(8)] + [(9, 1, 3, 0), (9, 2, 4, 0), (1, 90, 2, 1)]
