@@ -7,11 +7,13 @@ columns, so they do not depend on partitioning or row order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HASH_BUCKETS = 1_000_000
@@ -339,31 +341,92 @@ class KernelMap:
         return df.withColumn(out, array_to_vector(phi(F.col(features))))
 
 
-def sum_partials(parts: DataFrame, keys: Sequence[str], col: str = "v", fan_in: int = 16) -> dict:
+def sum_partials(parts: DataFrame, keys: Sequence[str], col: str = "v", fan_in: int = 16, tasks: int | None = None,
+                 finish: Callable[..., np.ndarray] | None = None) -> dict:
     """Element-wise sums of array partials per key, as NumPy arrays on the driver.
 
-    Partials come one per task and key. In rounds, ever fewer tasks each add up those of about
-    ``fan_in`` others, so neither a task nor the driver holds more, however many partitions there are.
+    Partials come one per task and key, a key's from up to ``tasks`` tasks (default: all). In rounds,
+    ever fewer tasks each add up those of about ``fan_in`` others; at last one task has all that is left
+    of a key, so the driver gets one array for each. ``finish(*key, sums)`` turns a sum into what the
+    driver needs of it, still in that task.
     """
-    def add(total: dict, rows) -> dict:
-        for *key, values in rows:
-            values = np.asarray(values, dtype=np.float64)
-            total[tuple(key)] = total[tuple(key)] + values if tuple(key) in total else values
-        return total
-
-    def run(batches):
+    def run(batches, last=False):
         total: dict = {}
         for batch in batches:
-            add(total, batch.itertuples(index=False, name=None))
-        yield pd.DataFrame([(*key, values) for key, values in total.items()], columns=[*keys, col])
-
-    parts, tasks = parts.select(*keys, col), parts.rdd.getNumPartitions()
+            for *key, values in batch[[*keys, col]].itertuples(index=False, name=None):
+                values = np.asarray(values, dtype=np.float64)
+                total[tuple(key)] = total[tuple(key)] + values if tuple(key) in total else values
+        rows = [(*key, finish(*key, values) if last and finish else values) for key, values in total.items()]
+        yield pd.DataFrame(rows, columns=[*keys, col])
+
+    parts, tasks = parts.select(*keys, col), tasks or parts.rdd.getNumPartitions()
+    schema = parts.schema
     while tasks > fan_in:
         tasks = -(-tasks // fan_in)
-        parts = parts.repartition(tasks).mapInPandas(run, parts.schema)
+        parts = parts.repartition(tasks).mapInPandas(run, schema)
+    if tasks > 1:  # in a fixed order, as the last digits depend on it
+        parts = parts.withColumn("_from", F.spark_partition_id()).repartition(*keys).sortWithinPartitions(*keys, "_from")
+    if tasks > 1 or finish:
+        parts = parts.mapInPandas(lambda batches: run(batches, last=True), schema)
     table = parts.toArrow()
     values = (v.values.to_numpy() for v in table[col])
-    return add({}, zip(*[table[k].to_pylist() for k in keys], values, strict=True))
+    return dict(zip(zip(*[table[k].to_pylist() for k in keys]), values, strict=True))
+
+
+BLOCK_ROWS = 4096  # that a task should have at least: what it returns for a model is as large as the model
+
+
+@dataclass
+class RowBlocks:
+    """Rows packed into matrices, for many passes that add up something for each of many models.
+
+    There are at most as many tasks as cores. Few rows are not split further; instead the models are
+    dealt to ``shares``, each of which reads all ``tasks`` partitions of the rows.
+    """
+
+    rows: DataFrame
+    tasks: int
+    shares: int
+
+    def add_up(self, models: Sequence[int], partial: Callable[..., np.ndarray], finish: Callable[..., np.ndarray] | None = None) -> dict:
+        """Per model, the sum of ``partial(models, x, numbers...)`` over all blocks: it returns a row for each model given."""
+        models, shares = list(models), self.shares
+
+        def run(batches):
+            total: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for share, width, x, *numbers in batch.itertuples(index=False, name=None):
+                    mine = models[share::shares]
+                    if mine:
+                        found = partial(mine, np.frombuffer(x).reshape(-1, width), *[np.frombuffer(v) for v in numbers])
+                        total[share] = total[share] + found if share in total else found
+            for share, found in total.items():
+                yield pd.DataFrame({"k": models[share::shares], "v": list(found)})
+
+        parts = self.rows.mapInPandas(run, "k long, v array<double>")
+        return {k: v for (k,), v in sum_partials(parts, ["k"], tasks=self.tasks, finish=finish).items()}
+
+
+def row_blocks(df: DataFrame, models: int, features: str, *numbers: Column) -> RowBlocks:
+    """``df`` as :class:`RowBlocks` for up to ``models`` models: its feature arrays and some numbers of each row."""
+    from tessera.session import cut_lineage
+
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, df.count() // BLOCK_ROWS))
+    shares = max(1, min(models, cores // tasks))
+    names = [f"n{i}" for i in range(len(numbers))]
+
+    def pack(batches):
+        for b in batches:
+            if len(b):
+                x = np.stack(b["x"].to_numpy()).astype(np.float64)
+                yield pd.DataFrame({"width": [x.shape[1]], "x": [x.tobytes()], **{n: [b[n].to_numpy(np.float64).tobytes()] for n in names}})
+
+    rows = df.select(F.col(features).alias("x"), *[v.cast("double").alias(n) for v, n in zip(numbers, names)])
+    rows = rows.coalesce(1) if tasks == 1 else rows.repartition(tasks).sortWithinPartitions(*names, "x")
+    packed = cut_lineage(rows.mapInPandas(pack, ", ".join(["width int", "x binary", *[f"{n} binary" for n in names]])))
+    shared = [packed.select(F.lit(i).alias("share"), "*") for i in range(shares)]
+    return RowBlocks(reduce(DataFrame.unionAll, shared), tasks, shares)
 
 
 def ridge_solve(gram: np.ndarray, rhs: np.ndarray, c: float) -> np.ndarray:
@@ -398,36 +461,49 @@ def kernel_predict(df: DataFrame, kernel: KernelMap, weights: dict, features: st
     return df.withColumn("prediction", predict(F.col(features), key))
 
 
+def _margin_sums(rows: RowBlocks, kernel: KernelMap, weights: np.ndarray, columns: Sequence[int], classes: np.ndarray,
+                 left_out: np.ndarray, finish: Callable[..., tuple]) -> dict:
+    """Per listed column of ``weights``: what ``finish(column, loss, ΦᵀΦ, Φᵀy)`` makes of its sums, still in a task. One pass."""
+    landmarks, gamma, proj = kernel.landmarks, kernel.gamma, kernel.proj
+    dim = len(weights)
+    upper = np.triu(np.ones((dim, dim), bool))  # the matrices are symmetric
+
+    def partial(models: list[int], x: np.ndarray, label: np.ndarray, fold: np.ndarray) -> np.ndarray:
+        phi = np.hstack([_rbf(x, landmarks, gamma) @ proj, np.ones((len(x), 1))])
+        out = np.empty((len(models), 1 + dim * (dim + 1) // 2 + dim))
+        for row, k in zip(out, models):
+            y = np.where(label == classes[k], 1.0, -1.0)
+            short = np.where(fold == left_out[k], 0.0, 1.0 - y * (phi @ weights[:, k]))
+            inside, near = phi[short > 0], y[short > 0]
+            row[:] = np.concatenate([[(short[short > 0] ** 2).sum()], (inside.T @ inside)[upper], inside.T @ near])
+        return out
+
+    def whole(k: int, sums: np.ndarray) -> np.ndarray:
+        gram = np.zeros((dim, dim))
+        gram[upper] = sums[1:-dim]
+        return np.concatenate([np.ravel(v) for v in finish(k, sums[0], gram + np.triu(gram, 1).T, sums[-dim:])])
+
+    return rows.add_up(columns, partial, whole)
+
+
 def margin_moments(df: DataFrame, kernel: KernelMap, weights: np.ndarray, classes: np.ndarray, left_out: np.ndarray,
                    features: str = "features", label: str = "label", fold: str | None = None) -> dict:
     """Per column of ``weights``: squared hinge loss, and ΦᵀΦ and Φᵀy over the rows inside its margin. One pass.
 
     Column k tells class ``classes[k]`` from the rest and doesn't see the rows of fold ``left_out[k]``.
     """
-    from tessera.session import ship_package
-
-    ship_package(df.sparkSession)
-    landmarks, gamma, proj = kernel.landmarks, kernel.gamma, kernel.proj
     dim, count = weights.shape
+    rows = row_blocks(df, count, features, F.col(label), F.col(fold) if fold else F.lit(-1))
+    sums = _margin_sums(rows, kernel, weights, range(count), classes, left_out, lambda k, *moments: moments)
+    return {k: (v[0], v[1:-dim].reshape(dim, dim), v[-dim:]) for k, v in sums.items()}
 
-    def partials(batches):
-        total = np.zeros((count, 1 + dim * dim + dim))
-        for b in batches:
-            if b.empty:
-                continue
-            x = np.stack(b["_x"].to_numpy()).astype(np.float64)
-            phi = np.hstack([_rbf(x, landmarks, gamma) @ proj, np.ones((len(x), 1))])
-            margins = phi @ weights
-            for k in range(count):
-                y = np.where(b["_y"].to_numpy() == classes[k], 1.0, -1.0)
-                short = np.where(b["_f"].to_numpy() == left_out[k], 0.0, 1.0 - y * margins[:, k])
-                inside, near = phi[short > 0], y[short > 0]
-                total[k] += np.concatenate([[(short[short > 0] ** 2).sum()], (inside.T @ inside).ravel(), inside.T @ near])
-        yield pd.DataFrame({"k": range(count), "v": list(total)})
-
-    rows = df.select(F.col(label).alias("_y"), F.col(features).alias("_x"), (F.col(fold) if fold else F.lit(-1)).alias("_f"))
-    sums = sum_partials(rows.mapInPandas(partials, "k long, v array<double>"), ["k"])
-    return {k: (v[0], v[1:-dim].reshape(dim, dim), v[-dim:]) for (k,), v in sums.items()}
+
+def newton_steps(rows: RowBlocks, kernel: KernelMap, weights: np.ndarray, columns: Sequence[int], c: np.ndarray,
+                 classes: np.ndarray, left_out: np.ndarray) -> dict:
+    """Per listed column of ``weights``: its loss and the weights that a Newton step leads to (see :func:`margin_moments`)."""
+    steps = _margin_sums(rows, kernel, weights, columns, classes, left_out,
+                         lambda k, loss, gram, rhs: (loss, ridge_solve(gram, rhs, 2 * c[k])))
+    return {k: (v[0], v[1:]) for k, v in steps.items()}
 
 
 def fit_kernel_svms(train: DataFrame, kernel: KernelMap, settings: Sequence[tuple[float, int | None]], label: str = "label",
@@ -439,30 +515,30 @@ def fit_kernel_svms(train: DataFrame, kernel: KernelMap, settings: Sequence[tupl
     each margin, and a step that raises its objective is halved. Models leave the passes when they gain
     no more than ``tolerance`` of their objective.
     """
+    from tessera.session import ship_package
+
+    ship_package(train.sparkSession)
     c = np.repeat([s[0] for s in settings], classes)
     left_out = np.repeat([-2 if s[1] is None else s[1] for s in settings], classes)
     target = np.tile(np.arange(classes), len(settings))
     tried = np.zeros((kernel.proj.shape[1] + 1, len(c)))
     best, lowest, moving = tried.copy(), np.full(len(c), np.inf), np.arange(len(c))
-    at_once = max(1, MOMENTS_AT_ONCE // len(tried) ** 2)
-    # A task returns a matrix for each model, so it should add up more rows than the matrix has.
-    train = train.coalesce(max(1, train.count() // (4 * len(tried))))
+    rows = row_blocks(train, len(c), "features", F.col(label), F.col(fold) if fold else F.lit(-1))
+    at_once = max(1, MOMENTS_AT_ONCE // len(tried) ** 2) * rows.shares
     while len(moving):
-        moments: dict = {}
+        steps: dict = {}
         for start in range(0, len(moving), at_once):
-            part = moving[start:start + at_once]
-            found = margin_moments(train, kernel, tried[:, part], target[part], left_out[part], label=label, fold=fold)
-            moments |= {part[k]: v for k, v in found.items()}
-        if not moments:
+            steps |= newton_steps(rows, kernel, tried, moving[start:start + at_once].tolist(), c, target, left_out)
+        if not steps:
             break
         left = []
         for k in moving:
-            loss, gram, rhs = moments[k]
+            loss, further = steps[k]
             value = 0.5 * (tried[:-1, k] ** 2).sum() + c[k] * loss
             if value < lowest[k]:
                 done = lowest[k] - value <= tolerance * value
                 best[:, k], lowest[k] = tried[:, k], value
-                tried[:, k] = ridge_solve(gram, rhs, 2 * c[k])
+                tried[:, k] = further
             else:
                 tried[:, k] = (tried[:, k] + best[:, k]) / 2
                 done = np.allclose(tried[:, k], best[:, k], rtol=tolerance, atol=tolerance)

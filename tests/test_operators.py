@@ -460,6 +460,23 @@ def test_partials_of_many_tasks_add_up(spark):
     assert {k[0]: v.tolist() for k, v in got.items()} == {k: [float(sum(range(k, 90, 3))), 30.0] for k in range(3)}
 
 
+def _fetched(spark, monkeypatch) -> list:
+    """The tables that the driver fetches from now on."""
+    frame = type(spark.range(0))
+    tables, fetch = [], frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda self: tables.append(fetch(self)) or tables[-1])
+    return tables
+
+
+def test_kernel_machines_send_weights_instead_of_matrices(spark, monkeypatch):
+    df = _rings(spark).repartition(40, "id")
+    alone = ml.fit_rbf_svm(df, ["id"], 10.0, 1.0, classes=3)[1]
+    monkeypatch.setattr(ml, "BLOCK_ROWS", 60)
+    tables = _fetched(spark, monkeypatch)
+    assert np.allclose(ml.fit_rbf_svm(df, ["id"], 10.0, 1.0, classes=3)[1], alone, atol=1e-6 * np.abs(alone).max())
+    assert tables and all(t.num_rows <= 3 and len(v) == len(alone) + 1 for t in tables for v in t["v"])
+
+
 # Names made up for the test, to hold whatever text fields may hold.
 ODD_NAMES = ["Ann", "", " Bo ", 'Cy "C"', 'a,"b"', "x\ny", "r\rs", "é\\", '"', "007", "null", "\t"]
 
