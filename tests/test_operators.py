@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.logs import split_parsed
 from tessera.functions.text import hashtags, word_tokens
-from tessera.operators import graph, ml, ordered, ranges, recommend, signals, spectra
+from tessera.operators import graph, ml, nets, ordered, ranges, recommend, signals, spectra
 from tessera.operators.joins import range_join
 from tessera.plans import people
 from tessera.sources import text
@@ -477,6 +477,16 @@ def test_kernel_machines_send_weights_instead_of_matrices(spark, monkeypatch):
     assert tables and all(t.num_rows <= 3 and len(v) == len(alone) + 1 for t in tables for v in t["v"])
 
 
+def test_an_epoch_sends_one_gradient_for_each_network(spark, monkeypatch):
+    df = _rings(spark).repartition(40, "id").selectExpr("features", "label", "if(fold = 0, 'valid', 'fit') AS role")
+    alone = nets.train(df, {0: nets.Net([2, 8, 3], 0.01)}, 3)[0].epochs
+    monkeypatch.setattr(ml, "BLOCK_ROWS", 60)
+    tables = _fetched(spark, monkeypatch)
+    found = nets.train(df, {i: nets.Net([2, 8 + i, 3], 0.01) for i in range(3)}, 3)
+    assert np.allclose(found[0].epochs, alone)
+    assert [t.num_rows for t in tables] == [3] * 4
+
+
 # Names made up for the test, to hold whatever text fields may hold.
 ODD_NAMES = ["Ann", "", " Bo ", 'Cy "C"', 'a,"b"', "x\ny", "r\rs", "é\\", '"', "007", "null", "\t"]
 
