@@ -36,8 +36,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 LETTER = r"[^\W\d_²³¹¼½¾]"
 UNKNOWN_SURFACE = " ⁇ "
 REPLACEMENT = "�"
-CACHED_WORDS = 1_000_000  # about 200 MB in a Python worker
+CACHED_WORDS = 400_000  # about 90 MB in a Python worker
 CACHED_LENGTH = 64
+TEXT_AT_ONCE = 1 << 19  # bytes; its words and their ids take about 50 MB while they are encoded
 
 
 class MergeVocabulary:
@@ -63,6 +64,7 @@ class MergeVocabulary:
         self.byte_ids = set(self.bytes)
         self.words = re.compile(self._word_pattern())
         self.cache: dict[str, bytes] = {}  # the ids of a word as the bytes of an array
+        self.older: dict[str, bytes] = {}  # the cache before it was last full: words met again move back
 
     def _word_pattern(self) -> str:
         """Cut where no piece spans the cut: before space marks, around line breaks and behind letters."""
@@ -120,15 +122,17 @@ class MergeVocabulary:
     def encode(self, texts: list[str | None]) -> list[array]:
         """Ids of each text, as the library's ``encode`` gives them."""
         split = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = {w for words in split for w in words if w not in self.cache}
+        missing = {w for words in split for w in words if w not in self.cache}
+        new = missing - self.older.keys()
+        self.cache.update({w: self.older[w] for w in missing - new})
         if new:
             self.cache.update(self._learn(sorted(new)))
         out = [array("i", b"".join(map(self.cache.__getitem__, words))) for words in split]
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
         for w in new:
             if len(w) > CACHED_LENGTH:
-                self.cache.pop(w, None)
+                del self.cache[w]
+        if len(self.cache) > CACHED_WORDS // 2:
+            self.cache, self.older = {}, self.cache
         return out
 
     def decode(self, ids: array | list[int]) -> str:
@@ -192,7 +196,7 @@ def encode_pieces(df: DataFrame, model: bytes, text: str = "text", ids: str = "i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model)
-        for batch in small_batches(batches, at):
+        for batch in small_batches(batches, at, TEXT_AT_ONCE):
             found = vocabulary.encode(batch.column(at).to_pylist())
             flat, ends = array("i"), array("i", [0])
             for x in found:

@@ -6,6 +6,7 @@ import random
 import pytest
 import sentencepiece
 
+from tessera.llm import pieces
 from tessera.llm.pieces import MODEL_FILE, MergeVocabulary, encode_pieces, read_model
 
 TEXTS = ["", " ", "  ", "a", "  two  spaces ", "line\nbreak\n\n end", "\n", "\t tab\r\n", "▁marked", "x ▁ y",
@@ -46,3 +47,14 @@ def test_rows_with_nulls_repeats_and_extra_columns(spark, model):
     assert [r.back for r in got if r.doc_id == 3] == ["z " * 20000]
     assert encode_pieces(df.limit(0), model).count() == 0
     assert encode_pieces(df.withColumnRenamed("lang", "IDS"), model).columns == ["doc_id", "text", "ids"]
+
+
+def test_cache_stays_small_and_keeps_recurring_words(model, monkeypatch):
+    monkeypatch.setattr(pieces, "CACHED_WORDS", 100)
+    own, learned = MergeVocabulary(model), []
+    learn = own._learn
+    monkeypatch.setattr(own, "_learn", lambda words: learned.extend(words) or learn(words))
+    for i in range(40):
+        own.encode([f"common {' '.join('abcdefghijklmnopqrst'[k] + 'xyz'[i % 3] * (i + 2) for k in range(20))}"])
+        assert len(own.cache) + len(own.older) <= 140
+    assert learned.count("▁common") == 1
