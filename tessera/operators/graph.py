@@ -194,10 +194,10 @@ def _propagate_min(labels: DataFrame, edges: DataFrame) -> DataFrame:
     ``labels`` is (id, color); ``edges`` must only join vertices of one group.
     """
     while True:
-        pushed = edges.join(labels, edges["src"] == labels["id"]).select(F.col("dst").alias("id"), F.col("color"))
+        pushed = edges.join(labels.hint("merge"), edges["src"] == labels["id"]).select(F.col("dst").alias("id"), F.col("color"))
         old = labels.select("id", F.col("color").alias("_old"))
         new = labels.unionByName(pushed).groupBy("id").agg(F.min("color").alias("color"))
-        new = cut_lineage(new.join(old, "id"))
+        new = cut_lineage(new.join(old.hint("merge"), "id"))
         labels = new.select("id", "color")
         if new.filter("color != _old").isEmpty():
             return labels
@@ -209,9 +209,9 @@ def _trim_ends(edges: DataFrame) -> DataFrame:
     Such a vertex lies on no cycle, so it is a component of its own.
     """
     while True:
-        both = edges.select(F.col("src").alias("id")).distinct().join(edges.select(F.col("dst").alias("id")).distinct(), "id")
-        inner = cut_lineage(edges.join(both.withColumnRenamed("id", "src"), "src", "left_semi")
-                            .join(both.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+        both = edges.select(F.col("src").alias("id")).distinct().join(edges.select(F.col("dst").alias("id")).distinct().hint("merge"), "id")
+        inner = cut_lineage(edges.join(both.withColumnRenamed("id", "src").hint("merge"), "src", "left_semi")
+                            .join(both.withColumnRenamed("id", "dst").hint("merge"), "dst", "left_semi"))
         if inner.count() == edges.count():
             return inner
         edges = inner
@@ -225,6 +225,7 @@ def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     a colour that reach the root backwards form the root's component. Assigned vertices leave
     the graph, edges between colours are dropped since they cannot lie inside a component,
     and the steps repeat until no edge is left. A component that spans n hops takes n rounds.
+    Joins are merged, since a broadcast would collect all labels on the driver in every round.
     """
     ids = cut_lineage(vertices.select("id").distinct())
     e = _trim_ends(cut_lineage(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct()))
@@ -234,20 +235,21 @@ def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         colors = _propagate_min(cut_lineage(inside.select("id", F.col("id").alias("color"))), e)
         src_c = colors.select(F.col("id").alias("src"), F.col("color").alias("_cs"))
         dst_c = colors.select(F.col("id").alias("dst"), F.col("color").alias("_cd"))
-        same = cut_lineage(e.join(src_c, "src").join(dst_c, "dst").filter(F.col("_cs") == F.col("_cd"))
+        same = cut_lineage(e.join(src_c.hint("merge"), "src").join(dst_c.hint("merge"), "dst").filter(F.col("_cs") == F.col("_cd"))
                            .select("src", "dst", F.col("_cs").alias("color")))
         marked = fresh = colors.filter(F.col("id") == F.col("color"))
         while not fresh.isEmpty():
-            back = same.join(fresh.withColumnRenamed("id", "dst"), ["dst", "color"]).select(F.col("src").alias("id"), "color").distinct()
-            fresh = cut_lineage(back.join(marked, ["id", "color"], "left_anti"))
+            reached = fresh.withColumnRenamed("id", "dst").hint("merge")
+            back = same.join(reached, ["dst", "color"]).select(F.col("src").alias("id"), "color").distinct()
+            fresh = cut_lineage(back.join(marked.hint("merge"), ["id", "color"], "left_anti"))
             marked = cut_lineage(marked.select("id", "color").unionByName(fresh.select("id", "color")))
         found = marked.select("id", F.col("color").alias("component"))
         done = found if done is None else cut_lineage(done.unionByName(found))
-        e = _trim_ends(cut_lineage(same.select("src", "dst").join(found.select(F.col("id").alias("src")), "src", "left_anti")
-                                   .join(found.select(F.col("id").alias("dst")), "dst", "left_anti")))
+        e = _trim_ends(cut_lineage(same.select("src", "dst").join(found.select(F.col("id").alias("src")).hint("merge"), "src", "left_anti")
+                                   .join(found.select(F.col("id").alias("dst")).hint("merge"), "dst", "left_anti")))
     if done is None:
         return ids.select("id", F.col("id").alias("component"))
-    return ids.join(done, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    return ids.join(done.hint("merge"), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:

@@ -585,3 +585,21 @@ def test_broadcast_needs_few_rows_and_few_bytes(spark):
     df = spark.range(100).selectExpr("id", "repeat('x', 50) AS `a.b`", "array(id, id) AS ids", "array(struct('yyyyyyyy' AS s)) AS deep", "CAST(NULL AS binary) AS none")
     assert marked(df) and not marked(df, max_rows=99) and not marked(df, max_bytes=5_000)
     assert marked(df.limit(0), max_rows=0, max_bytes=0)
+
+
+def test_strong_components_broadcast_no_labels(spark, monkeypatch):
+    """A broadcast would send a table as long as the graph to the driver in every round."""
+    from tessera.operators import graph
+
+    plans, cut = [], graph.cut_lineage
+
+    def cut_and_note(df):
+        done = cut(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())  # as it ran: joins may become broadcasts meanwhile
+        return done
+
+    monkeypatch.setattr(graph, "cut_lineage", cut_and_note)
+    df = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 4)], "src long, dst long")
+    got = {r.id: r.component for r in graph.strong_components(spark.range(1, 7), df).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6}
+    assert plans and not any("BroadcastExchange" in plan.split("Initial Plan")[0] for plan in plans)
